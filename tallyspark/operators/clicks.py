@@ -29,11 +29,14 @@ EVENT_STREAMS = {
 def first_deliveries(clicks: DataFrame) -> DataFrame:
     """One row per event_id: the earliest ingest_ts, then ts, then least event_type, product_id, page_url.
 
-    Remaining ties are exact copies. A partial aggregate keeps one candidate
-    per event id and map task before the shuffle.
+    Rows still tied are ordered by their remaining columns (nulls first), so
+    the pick is deterministic even when such rows are not exact copies. A
+    partial aggregate keeps one candidate per event id and map task before
+    the shuffle.
     """
     rec = F.struct(*CLICK_COLUMNS)
-    order = F.struct("ingest_ts", "ts", "event_type", "product_id", "page_url")
+    order = F.struct("ingest_ts", "ts", "event_type", "product_id", "page_url", "user_id", "quantity", "price",
+                     "device", "search_query")
     g = clicks.groupBy("event_id").agg(F.min_by(rec, order).alias("r"))
     return g.select(*[F.col(f"r.{c}").alias(c) for c in CLICK_COLUMNS])
 
@@ -236,13 +239,14 @@ def processing_latency(clicks: DataFrame) -> DataFrame:
         "hour_start", "latency",
         F.row_number().over(hour.orderBy("latency")).alias("_r"),
         F.count(F.lit(1)).over(hour).alias("_n"),
-        F.avg(F.col("latency").cast("decimal(38,6)")).over(hour).alias("_mean"),
+        (F.sum(F.col("latency").cast("decimal(38,6)")).over(hour).cast("double")
+         / F.count(F.lit(1)).over(hour)).alias("_mean"),
         F.max("latency").over(hour).alias("_max"))
     ranked = ranked.select("*", _rank_weight(0.5, F.col("_r"), F.col("_n")).alias("_w50"),
                            _rank_weight(0.95, F.col("_r"), F.col("_n")).alias("_w95"))
     near = ranked.filter((F.col("_w50") > 0) | (F.col("_w95") > 0) | (F.col("_r") == 1))
     return near.groupBy("hour_start").agg(
-        F.max("_n").alias("events"), F.max("_mean").cast("double").alias("mean_s"),
+        F.max("_n").alias("events"), F.max("_mean").alias("mean_s"),
         F.sum(F.col("latency") * F.col("_w50")).alias("p50_s"),
         F.sum(F.col("latency") * F.col("_w95")).alias("p95_s"),
         F.max("_max").alias("max_s"))
@@ -252,7 +256,8 @@ def processing_latency_approx(clicks: DataFrame, accuracy: int = 10000) -> DataF
     """The latency report with bounded-memory percentile sketches (rank error about 1/accuracy)."""
     x = _latency(clicks)
     return x.groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("events"), F.avg(F.col("latency").cast("decimal(38,6)")).cast("double").alias("mean_s"),
+        F.count(F.lit(1)).alias("events"),
+        (F.sum(F.col("latency").cast("decimal(38,6)")).cast("double") / F.count(F.lit(1))).alias("mean_s"),
         F.percentile_approx("latency", 0.5, accuracy).alias("p50_s"),
         F.percentile_approx("latency", 0.95, accuracy).alias("p95_s"), F.max("latency").alias("max_s"))
 

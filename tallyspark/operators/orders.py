@@ -26,7 +26,8 @@ def order_metrics(lines: DataFrame) -> DataFrame:
     gross = exact("unit_price") * F.col("quantity")
     discount = F.coalesce(exact("discount"), F.lit(0))
     net = gross - discount
-    tax = net * exact("tax_rate")
+    # Narrower decimals for the product keep its digits (decimal(38,18) × decimal(38,18) keeps only six places).
+    tax = net.cast("decimal(28,10)") * F.col("tax_rate").try_cast("decimal(10,8)")
     cost = exact("unit_cost") * F.col("quantity")
     g = d.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("long").alias("item_count"),
@@ -54,7 +55,7 @@ def avg_order_value_by_segment(lines: DataFrame, shoppers: DataFrame) -> DataFra
     o = _orders(lines).join(shoppers.select("customer_id", "segment"), "customer_id", "left")
     g = o.groupBy("segment").agg(F.count(F.lit(1)).alias("orders"), F.sum("value").alias("_rev"))
     return g.select("segment", "orders", F.col("_rev").cast("double").alias("revenue"),
-                    (F.col("_rev") / F.col("orders")).cast("double").alias("avg_order_value"))
+                    (F.col("_rev").cast("double") / F.col("orders")).alias("avg_order_value"))
 
 
 def order_documents(lines: DataFrame, shoppers: DataFrame) -> DataFrame:

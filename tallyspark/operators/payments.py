@@ -100,10 +100,10 @@ def transaction_outliers(payments: DataFrame, z: float = 3.0) -> DataFrame:
     """
     p = payments.filter(F.col("merchant_id").isNotNull() & F.col("amount").isNotNull())
     stats = p.groupBy("merchant_id").agg(
-        F.avg(exact("amount")).alias("_mean_exact"), F.avg("amount").alias("_mean_approx"),
+        F.sum(exact("amount")).alias("_sum_exact"),
         F.stddev_samp("amount").alias("stddev_amount"), F.count(F.lit(1)).alias("_n"))
     x = p.join(stats, "merchant_id")
-    mean = F.col("_mean_exact").cast("double")
+    mean = F.col("_sum_exact").cast("double") / F.col("_n")
     std = F.when(F.col("_n") >= 2, F.col("stddev_amount"))
     zscore = F.when(std.isNotNull() & (std != 0), (F.col("amount") - mean) / std)
     return x.select("partition", "offset", "transaction_id", "merchant_id", "amount",
@@ -129,12 +129,13 @@ def anomaly_messages(outliers: DataFrame, topic: str = "transaction_anomalies")
 def compact_topic(envelope: DataFrame) -> DataFrame:
     """The latest message per key (byte-exact), as log compaction or an upsert target converges to it.
 
-    Latest is the greatest timestamp, then partition, then offset, so the result
-    does not depend on read order.
+    Latest is the greatest timestamp, then partition, then offset; the value
+    bytes break any remaining tie (null lowest), so the result does not depend
+    on read order.
     """
     rec = F.struct("partition", "offset", "timestamp", "value")
     g = (envelope.filter(F.col("key").isNotNull())
-         .groupBy("key").agg(F.max_by(rec, F.struct("timestamp", "partition", "offset")).alias("m")))
+         .groupBy("key").agg(F.max_by(rec, F.struct("timestamp", "partition", "offset", "value")).alias("m")))
     return g.select(F.col("key").cast("string").alias("key"), "m.partition", "m.offset", "m.timestamp", "m.value")
 
 

@@ -54,9 +54,10 @@ def month_end_projection(daily: DataFrame) -> DataFrame:
     j = x.join(prev, "prev_month", "left").groupBy("transaction_date", "_mtd", "dom", "days_in_month").agg(
         F.sum(F.when(F.col("pdom") <= F.least(F.col("dom"), prev_len), F.col("amt"))).alias("_upto"),
         F.sum("amt").alias("_ptotal"))
+    # Ratios are taken in double: decimal division would keep only six places.
     prev_share = F.when(F.col("_ptotal").isNotNull() & (F.col("_ptotal") != 0),
-                        F.coalesce(F.col("_upto"), F.lit(0)) / F.col("_ptotal"))
-    mtd = F.col("_mtd")
+                        F.coalesce(F.col("_upto"), F.lit(0)).cast("double") / F.col("_ptotal").cast("double"))
+    mtd = F.col("_mtd").cast("double")
     run_rate = mtd / F.col("dom") * F.col("days_in_month")
     historical = F.when(prev_share != 0, mtd / prev_share)
     return j.select(F.col("transaction_date").alias("day"), mtd.cast("double").alias("mtd_sales"),

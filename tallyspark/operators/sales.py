@@ -279,7 +279,7 @@ def regional_performance(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
                                                    F.count(F.lit(1)).alias("sales_count"))
     region = Window.partitionBy("region")
     region_total = F.sum("revenue_exact").over(region)
-    share = F.round(F.try_divide(F.col("revenue_exact"), region_total).cast("double"), 6)
+    share = F.round(F.try_divide(F.col("revenue_exact").cast("double"), region_total.cast("double")), 6)
     return per_nation.select(
         "region", "nation", F.col("revenue_exact").cast("double").alias("revenue"), "sales_count",
         F.when(region_total != 0, share).alias("share"),
@@ -302,7 +302,7 @@ def sliding_window_metrics(sales: DataFrame, size: str = "5 minutes", slide: str
         F.count(F.lit(1)).alias("sales_count"), F.sum("amount").alias("total"))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sales_count",
                     F.col("total").cast("double").alias("total_amount"),
-                    (F.col("total") / F.col("sales_count")).cast("double").alias("mean_amount"))
+                    (F.col("total").cast("double") / F.col("sales_count")).alias("mean_amount"))
 
 
 def _winning_promotions(promotions: DataFrame) -> DataFrame:

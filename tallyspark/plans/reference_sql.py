@@ -1,11 +1,352 @@
 """DuckDB SQL stating what some reports return, over the tables registered as views by name.
 
-Each constant is an independent statement of a report's result, used by the
-tests to check the Spark plan against a second engine.
+Each statement is written independently of the Spark code, in a second
+engine, and the tests compare the two. The session time zone must be UTC.
 """
 
 from __future__ import annotations
 
+# Decodable sale messages: one JSON object, only the twelve sale keys, each of an allowed JSON type.
+DECODED_SALES = r"""
+WITH raw AS (
+  SELECT "partition", "offset", "timestamp", key, value, try(decode(value)) AS text FROM sale_messages
+), valid AS (
+  SELECT *, CASE WHEN json_valid(text) THEN text END AS t FROM raw
+), obj AS (
+  SELECT *, coalesce(json_type(t) = 'OBJECT' AND rtrim(t) LIKE '%}', false) AS is_obj FROM valid
+), typed AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_keys(t) END AS keys,
+    CASE WHEN is_obj THEN json_type(t, '$.transactionId') END AS j_id,
+    CASE WHEN is_obj THEN json_type(t, '$.productId') END AS j_pid,
+    CASE WHEN is_obj THEN json_type(t, '$.productName') END AS j_pname,
+    CASE WHEN is_obj THEN json_type(t, '$.productCategory') END AS j_cat,
+    CASE WHEN is_obj THEN json_type(t, '$.productPrice') END AS j_price,
+    CASE WHEN is_obj THEN json_type(t, '$.productQuantity') END AS j_qty,
+    CASE WHEN is_obj THEN json_type(t, '$.productBrand') END AS j_brand,
+    CASE WHEN is_obj THEN json_type(t, '$.totalAmount') END AS j_total,
+    CASE WHEN is_obj THEN json_type(t, '$.currency') END AS j_cur,
+    CASE WHEN is_obj THEN json_type(t, '$.customerId') END AS j_cust,
+    CASE WHEN is_obj THEN json_type(t, '$.transactionDate') END AS j_date,
+    CASE WHEN is_obj THEN json_type(t, '$.paymentMethod') END AS j_pay
+  FROM obj
+), judged AS (
+  SELECT *,
+    CASE
+      WHEN NOT is_obj THEN 'not_json'
+      WHEN len(list_filter(keys, lambda k: NOT list_contains(['transactionId', 'productId', 'productName',
+           'productCategory', 'productPrice', 'productQuantity', 'productBrand', 'totalAmount', 'currency',
+           'customerId', 'transactionDate', 'paymentMethod'], k))) > 0 THEN 'unknown_field'
+      WHEN NOT (coalesce(j_id, 'NULL') IN ('VARCHAR', 'NULL') AND coalesce(j_pid, 'NULL') IN ('VARCHAR', 'NULL')
+            AND coalesce(j_pname, 'NULL') IN ('VARCHAR', 'NULL') AND coalesce(j_cat, 'NULL') IN ('VARCHAR', 'NULL')
+            AND coalesce(j_brand, 'NULL') IN ('VARCHAR', 'NULL') AND coalesce(j_cur, 'NULL') IN ('VARCHAR', 'NULL')
+            AND coalesce(j_cust, 'NULL') IN ('VARCHAR', 'NULL') AND coalesce(j_pay, 'NULL') IN ('VARCHAR', 'NULL')
+            AND coalesce(j_price, 'NULL') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'NULL')
+            AND coalesce(j_total, 'NULL') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'NULL')
+            AND coalesce(j_qty, 'NULL') IN ('UBIGINT', 'BIGINT', 'NULL')
+            AND coalesce(j_date, 'NULL') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT', 'NULL')) THEN 'type_mismatch'
+    END AS reason
+  FROM typed
+), fields AS (
+  SELECT "partition", "offset", "timestamp", key, value, reason,
+    CASE WHEN j_id = 'VARCHAR' THEN json_extract_string(t, '$.transactionId') END AS transaction_id,
+    CASE WHEN j_cat = 'VARCHAR' THEN json_extract_string(t, '$.productCategory') END AS product_category,
+    CASE WHEN j_brand = 'VARCHAR' THEN json_extract_string(t, '$.productBrand') END AS product_brand,
+    CASE WHEN j_cust = 'VARCHAR' THEN json_extract_string(t, '$.customerId') END AS customer_id,
+    CASE WHEN j_price IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.productPrice')::DOUBLE END AS product_price,
+    CASE WHEN j_qty IN ('UBIGINT', 'BIGINT') THEN json_extract(t, '$.productQuantity')::INTEGER END AS product_quantity,
+    CASE WHEN j_total IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.totalAmount')::DOUBLE END AS total_amount,
+    CASE WHEN j_date = 'VARCHAR' THEN json_extract_string(t, '$.transactionDate') END AS date_text,
+    CASE WHEN j_date IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.transactionDate')::DOUBLE END AS date_ms
+  FROM judged
+), sales AS (
+  SELECT *,
+    coalesce(
+      CASE WHEN regexp_full_match(date_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?')
+           THEN TRY_CAST(date_text AS TIMESTAMPTZ) END,
+      CASE WHEN date_ms IS NOT NULL THEN make_timestamp(floor(date_ms * 1000)::BIGINT)::TIMESTAMPTZ END,
+      CASE WHEN regexp_matches(date_text, '^\d{4}-\d{2}-\d{2}T\d{2}')
+           THEN try_strptime(substr(date_text, 1, 13), '%Y-%m-%dT%H')::TIMESTAMPTZ END) AS transaction_date
+  FROM fields WHERE reason IS NULL
+), counted AS (
+  SELECT *, CAST(transaction_date AS DATE) AS sale_date FROM sales
+  WHERE transaction_date IS NOT NULL AND total_amount IS NOT NULL
+)
+"""
+
+SALES_PER_DAY = DECODED_SALES + """
+SELECT sale_date AS transaction_date, sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_sales
+FROM counted GROUP BY 1
+"""
+
+SALES_PER_CATEGORY = DECODED_SALES + """
+SELECT sale_date AS transaction_date, product_category AS category,
+       sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_sales
+FROM counted GROUP BY 1, 2
+"""
+
+SALES_PER_MONTH = DECODED_SALES + """
+SELECT year(sale_date)::INTEGER AS year, month(sale_date)::INTEGER AS month,
+       sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_sales
+FROM counted GROUP BY 1, 2
+"""
+
+SALES_QUARANTINE = DECODED_SALES.replace("FROM fields WHERE reason IS NULL", "FROM fields") + """
+SELECT "partition", "offset", decode(key) AS key, value, reason FROM fields WHERE reason IS NOT NULL
+"""
+
+SALES_PER_DAY_BY_ARRIVAL = DECODED_SALES + """
+SELECT CAST("timestamp" AS DATE) AS arrival_date, sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_sales,
+       count(*) AS sales_count
+FROM sales GROUP BY 1
+"""
+
+REGIONAL_PERFORMANCE = DECODED_SALES + """
+, per_nation AS (
+  SELECT s.region, s.nation, sum(c.total_amount::DECIMAL(38,18)) AS revenue, count(*) AS sales_count
+  FROM counted c LEFT JOIN shoppers s ON s.customer_id = c.customer_id GROUP BY 1, 2
+)
+SELECT region, nation, revenue::DOUBLE AS revenue, sales_count,
+       CASE WHEN sum(revenue) OVER (PARTITION BY region) <> 0
+            THEN round((revenue / sum(revenue) OVER (PARTITION BY region))::DOUBLE, 6) END AS share,
+       (rank() OVER (PARTITION BY region ORDER BY revenue DESC))::INTEGER AS rank
+FROM per_nation
+"""
+
+# Payments in all three spellings; the first non-null alias of each column wins.
+NORMALIZED_PAYMENTS = r"""
+WITH raw AS (
+  SELECT "partition", "offset", try(decode(value)) AS text FROM payment_messages
+), valid AS (
+  SELECT "partition", "offset", CASE WHEN json_valid(text) THEN text END AS t FROM raw
+), obj AS (
+  SELECT "partition", "offset", CASE WHEN json_type(t) = 'OBJECT' AND rtrim(t) LIKE '%}' THEN t END AS t FROM valid
+), payments AS (
+  SELECT "partition", "offset",
+    coalesce(CASE WHEN json_type(t, '$.merchantId') = 'VARCHAR' THEN json_extract_string(t, '$.merchantId') END,
+             CASE WHEN json_type(t, '$.merchant_id') = 'VARCHAR' THEN json_extract_string(t, '$.merchant_id') END) AS merchant_id,
+    CASE WHEN json_type(t, '$.amount') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.amount')::DOUBLE END AS amount,
+    coalesce(CASE WHEN json_type(t, '$.currency') = 'VARCHAR' THEN json_extract_string(t, '$.currency') END) AS currency,
+    coalesce(CASE WHEN json_type(t, '$.transactionType') = 'VARCHAR' THEN json_extract_string(t, '$.transactionType') END,
+             CASE WHEN json_type(t, '$.transaction_type') = 'VARCHAR' THEN json_extract_string(t, '$.transaction_type') END) AS transaction_type
+  FROM obj
+)
+"""
+
+MERCHANT_TOTALS = NORMALIZED_PAYMENTS + """
+SELECT merchant_id, sum(amount::DECIMAL(38,18))::DOUBLE AS total_amount, count(*) AS transaction_count
+FROM payments GROUP BY 1
+"""
+
+MERCHANT_CURRENCY_TOTALS = NORMALIZED_PAYMENTS + """
+SELECT merchant_id, currency, transaction_type, sum(amount::DECIMAL(38,18))::DOUBLE AS total_amount,
+       count(*) AS transaction_count
+FROM payments GROUP BY 1, 2, 3
+"""
+
+TOPIC_COMPACTION = """
+SELECT decode(key) AS key, "partition", "offset", "timestamp", value FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC,
+                                                      value DESC NULLS LAST) AS rn
+  FROM payment_messages WHERE key IS NOT NULL)
+WHERE rn = 1
+"""
+
+MESSAGE_THROUGHPUT = """
+WITH m AS (
+  SELECT topic, date_trunc('minute', "timestamp") AS minute_start, count(*) AS records
+  FROM (SELECT topic, "timestamp" FROM sale_messages UNION ALL SELECT topic, "timestamp" FROM payment_messages)
+  GROUP BY 1, 2
+)
+SELECT topic, minute_start, records, records / 60.0 AS records_per_second,
+       sum(records) OVER (PARTITION BY topic ORDER BY minute_start)::BIGINT AS cumulative_records
+FROM m
+"""
+
+# One row per event id: earliest ingest_ts, then ts, then least type, product and page, then the
+# remaining columns (nulls first), so even rows that tie on all of those pick one row.
+FIRST_CLICKS = """
+WITH clicks AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts, ts, event_type NULLS FIRST,
+                                 product_id NULLS FIRST, page_url NULLS FIRST, user_id NULLS FIRST,
+                                 quantity NULLS FIRST, price NULLS FIRST, device NULLS FIRST,
+                                 search_query NULLS FIRST) AS rn
+    FROM click_events) WHERE rn = 1
+)
+"""
+
+EVENT_DEDUPE = FIRST_CLICKS + "SELECT * FROM clicks"
+
+PRODUCT_PERFORMANCE = FIRST_CLICKS + """
+SELECT product_id, count(*) FILTER (WHERE event_type = 'product_view') AS views,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'product_view') > 0
+            THEN round(count(*) FILTER (WHERE event_type = 'purchase')
+                       / count(*) FILTER (WHERE event_type = 'product_view'), 6) END AS view_to_purchase
+FROM clicks WHERE product_id IS NOT NULL GROUP BY 1
+"""
+
+CONVERSION_BY_CATEGORY = FIRST_CLICKS + """
+SELECT p.category, count(DISTINCT c.user_id) AS users,
+       count(DISTINCT c.user_id) FILTER (WHERE c.event_type = 'purchase') AS purchasers,
+       round(count(DISTINCT c.user_id) FILTER (WHERE c.event_type = 'purchase') / count(DISTINCT c.user_id), 6)
+         AS conversion_rate
+FROM clicks c JOIN products p ON p.product_id = c.product_id
+WHERE c.user_id IS NOT NULL GROUP BY 1
+"""
+
+USER_SESSIONS = FIRST_CLICKS + """
+, gaps AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
+  FROM clicks WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)
+), numbered AS (
+  SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS sid FROM gaps
+)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS event_count,
+       coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::DECIMAL(38,18) * quantity END), 0)::DOUBLE AS revenue
+FROM numbered GROUP BY user_id, sid
+"""
+
+USER_STATE = FIRST_CLICKS + """
+, gaps AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 1 HOUR THEN 1 ELSE 0 END AS brk
+  FROM clicks WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)
+), numbered AS (
+  SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS sid FROM gaps
+)
+SELECT event_id, user_id, ts,
+       count(*) OVER s AS state_count,
+       coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::DECIMAL(38,18) * quantity END) OVER s, 0)::DOUBLE
+         AS state_spend
+FROM numbered
+WINDOW s AS (PARTITION BY user_id, sid ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CART_ABANDONMENT = FIRST_CLICKS + """
+, carts AS (
+  SELECT event_id, user_id, product_id, ts FROM clicks
+  WHERE event_type = 'add_to_cart' AND user_id IS NOT NULL AND product_id IS NOT NULL
+), judged AS (
+  SELECT c.*, EXISTS (SELECT 1 FROM clicks b WHERE b.event_type = 'purchase' AND b.user_id = c.user_id
+                      AND b.product_id = c.product_id AND b.ts > c.ts AND b.ts <= c.ts + INTERVAL 24 HOUR) AS bought
+  FROM carts c
+)
+SELECT CAST(ts AS DATE) AS cart_date, count(*) AS carts, count(*) FILTER (WHERE NOT bought) AS abandoned,
+       round(count(*) FILTER (WHERE NOT bought) / count(*), 6) AS abandonment_rate
+FROM judged GROUP BY 1
+"""
+
+CONVERSION_FUNNEL = FIRST_CLICKS + """
+, e AS (SELECT user_id, event_type, ts FROM clicks WHERE user_id IS NOT NULL)
+, s1 AS (SELECT user_id, min(ts) AS t1 FROM e WHERE event_type = 'product_view' GROUP BY 1)
+, s2 AS (SELECT s1.user_id, s1.t1, min(e.ts) AS t FROM s1 JOIN e ON e.user_id = s1.user_id
+         AND e.event_type = 'add_to_cart' AND e.ts >= s1.t1 AND e.ts <= s1.t1 + INTERVAL 24 HOUR GROUP BY 1, 2)
+, s3 AS (SELECT s2.user_id, s2.t1, min(e.ts) AS t FROM s2 JOIN e ON e.user_id = s2.user_id
+         AND e.event_type = 'checkout_start' AND e.ts >= s2.t AND e.ts <= s2.t1 + INTERVAL 24 HOUR GROUP BY 1, 2)
+, s4 AS (SELECT s3.user_id, s3.t1, min(e.ts) AS t FROM s3 JOIN e ON e.user_id = s3.user_id
+         AND e.event_type = 'purchase' AND e.ts >= s3.t AND e.ts <= s3.t1 + INTERVAL 24 HOUR GROUP BY 1, 2)
+, counts AS (
+  SELECT 1 AS step_no, 'product_view' AS event_type, (SELECT count(*) FROM s1) AS users
+  UNION ALL SELECT 2, 'add_to_cart', (SELECT count(*) FROM s2)
+  UNION ALL SELECT 3, 'checkout_start', (SELECT count(*) FROM s3)
+  UNION ALL SELECT 4, 'purchase', (SELECT count(*) FROM s4)
+)
+SELECT step_no::INTEGER AS step_no, event_type, users,
+       coalesce(lag(users) OVER (ORDER BY step_no) - users, 0) AS drop_off,
+       CASE WHEN first(users) OVER (ORDER BY step_no) > 0
+            THEN round(users / first(users) OVER (ORDER BY step_no), 6) END AS rate_from_start
+FROM counts
+"""
+
+ORDER_METRICS = """
+WITH l AS (SELECT DISTINCT ON (order_id, line_no) * FROM order_lines)
+SELECT order_id, count(*) AS line_count, sum(quantity)::BIGINT AS item_count,
+  sum(unit_price::DECIMAL(38,18) * quantity)::DOUBLE AS gross,
+  sum(coalesce(discount::DECIMAL(38,18), 0))::DOUBLE AS discount,
+  sum((unit_price::DECIMAL(38,18) * quantity - coalesce(discount::DECIMAL(38,18), 0))::DECIMAL(28,10) * tax_rate::DECIMAL(10,8))::DOUBLE AS tax,
+  sum(shipping_fee::DECIMAL(38,18))::DOUBLE AS shipping,
+  (sum(unit_price::DECIMAL(38,18) * quantity - coalesce(discount::DECIMAL(38,18), 0))
+   + sum((unit_price::DECIMAL(38,18) * quantity - coalesce(discount::DECIMAL(38,18), 0))::DECIMAL(28,10) * tax_rate::DECIMAL(10,8))
+   + sum(shipping_fee::DECIMAL(38,18)))::DOUBLE AS total,
+  CASE WHEN count(*) FILTER (WHERE unit_cost IS NULL) = 0 THEN sum(unit_cost::DECIMAL(38,18) * quantity)::DOUBLE END AS cost,
+  CASE WHEN count(*) FILTER (WHERE unit_cost IS NULL) = 0
+       THEN (sum(unit_price::DECIMAL(38,18) * quantity - coalesce(discount::DECIMAL(38,18), 0))
+             - sum(unit_cost::DECIMAL(38,18) * quantity))::DOUBLE END AS margin
+FROM l GROUP BY 1
+"""
+
+AVG_ORDER_VALUE_BY_SEGMENT = """
+WITH l AS (SELECT DISTINCT ON (order_id, line_no) * FROM order_lines),
+o AS (SELECT order_id, min(customer_id) AS customer_id,
+             sum(unit_price::DECIMAL(38,18) * quantity - coalesce(discount::DECIMAL(38,18), 0)) AS value
+      FROM l GROUP BY 1)
+SELECT s.segment, count(*) AS orders, sum(o.value)::DOUBLE AS revenue, (sum(o.value) / count(*))::DOUBLE AS avg_order_value
+FROM o LEFT JOIN shoppers s ON s.customer_id = o.customer_id GROUP BY 1
+"""
+
+LOG_RECORD_ASSEMBLY = """
+WITH l AS (SELECT DISTINCT ON (file, line_no) file, line_no, line FROM broker_logs),
+k AS (SELECT *, max(CASE WHEN starts_with(line, '[') THEN line_no END)
+                  OVER (PARTITION BY file ORDER BY line_no) AS rec FROM l)
+SELECT file, min(line_no)::INTEGER AS line_no, count(*)::INTEGER AS n_lines,
+       string_agg(line, chr(10) ORDER BY line_no) AS record
+FROM k GROUP BY file, coalesce(rec, -1)
+"""
+
+METRIC_RATES = """
+WITH s AS (
+  SELECT DISTINCT ON (instance, bean, ts) instance, bean, ts, value FROM metric_samples
+  WHERE ends_with(bean, '><>Count')
+), v AS (SELECT * FROM s WHERE value IS NOT NULL AND NOT isnan(value)),
+p AS (SELECT *, lag(ts) OVER w AS pts, lag(value) OVER w AS pv FROM v
+      WINDOW w AS (PARTITION BY instance, bean ORDER BY ts))
+SELECT instance, bean, ts,
+       CASE WHEN epoch_us(ts) - epoch_us(pts) <> 0 THEN
+         (CASE WHEN value < pv THEN value ELSE value - pv END) / ((epoch_us(ts) - epoch_us(pts)) / 1e6) END AS rate
+FROM p WHERE pts IS NOT NULL
+"""
+
+PERIOD_COMPARISON = SALES_PER_DAY.replace("SELECT sale_date AS transaction_date", ", daily AS (SELECT sale_date AS transaction_date", 1) + """)
+SELECT d.transaction_date, d.total_sales, a.total_sales AS prev_day_sales, b.total_sales AS prev_week_sales,
+       c.total_sales AS prev_year_sales,
+       (d.total_sales::DECIMAL(38,18) - a.total_sales::DECIMAL(38,18))::DOUBLE AS day_diff,
+       (d.total_sales::DECIMAL(38,18) - b.total_sales::DECIMAL(38,18))::DOUBLE AS week_diff,
+       (d.total_sales::DECIMAL(38,18) - c.total_sales::DECIMAL(38,18))::DOUBLE AS year_diff,
+       CASE WHEN a.total_sales <> 0 THEN round(d.total_sales / a.total_sales, 6) END AS day_ratio,
+       CASE WHEN b.total_sales <> 0 THEN round(d.total_sales / b.total_sales, 6) END AS week_ratio,
+       CASE WHEN c.total_sales <> 0 THEN round(d.total_sales / c.total_sales, 6) END AS year_ratio
+FROM daily d
+LEFT JOIN daily a ON a.transaction_date = d.transaction_date - INTERVAL 1 DAY
+LEFT JOIN daily b ON b.transaction_date = d.transaction_date - INTERVAL 7 DAY
+LEFT JOIN daily c ON c.transaction_date = d.transaction_date - INTERVAL 12 MONTH
+"""
+
 
 def all_sql() -> dict[str, str]:
-    return {}
+    """Reference SQL by report name."""
+    return {
+        "sales_per_day": SALES_PER_DAY,
+        "sales_per_category": SALES_PER_CATEGORY,
+        "sales_per_month": SALES_PER_MONTH,
+        "sales_quarantine": SALES_QUARANTINE,
+        "sales_per_day_by_arrival": SALES_PER_DAY_BY_ARRIVAL,
+        "regional_performance": REGIONAL_PERFORMANCE,
+        "period_comparison": PERIOD_COMPARISON,
+        "merchant_totals": MERCHANT_TOTALS,
+        "merchant_currency_totals": MERCHANT_CURRENCY_TOTALS,
+        "topic_compaction": TOPIC_COMPACTION,
+        "message_throughput": MESSAGE_THROUGHPUT,
+        "event_dedupe": EVENT_DEDUPE,
+        "product_performance": PRODUCT_PERFORMANCE,
+        "conversion_by_category": CONVERSION_BY_CATEGORY,
+        "conversion_funnel": CONVERSION_FUNNEL,
+        "user_sessions": USER_SESSIONS,
+        "user_state": USER_STATE,
+        "cart_abandonment": CART_ABANDONMENT,
+        "order_metrics": ORDER_METRICS,
+        "avg_order_value_by_segment": AVG_ORDER_VALUE_BY_SEGMENT,
+        "log_record_assembly": LOG_RECORD_ASSEMBLY,
+        "metric_rates": METRIC_RATES,
+    }
