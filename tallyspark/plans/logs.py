@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.operators import logs as L
 from tallyspark.operators import metrics as M
 from tallyspark.plans.common import table
+from tallyspark.session import new_state_dir, use_utc
+from tallyspark.sinks.documents import console_tap, write_daily_index
+from tallyspark.sources.logs import read_log_files
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +47,30 @@ def metric_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.sustained_alerts(table(spark, tables_dir, "metric_samples"))
+
+
+def ship_logs(spark: SparkSession, lines: DataFrame, index_root: str, tap_rows: int = 0) -> DataFrame:
+    """The log shipping flow over (file, line_no, line) rows.
+
+    Assemble multi-line records, parse time, level, component and attributes,
+    write each record into the folder of its daily index under ``index_root``
+    and return the indexed records as written. ``tap_rows`` > 0 also prints
+    that many records, as a console tap.
+    """
+    use_utc(spark)
+    records = L.index_records(L.parse_records(L.assemble_records(lines)))
+    write_daily_index(records, index_root)
+    shipped = spark.read.parquet(index_root).select(*records.columns)
+    if tap_rows:
+        console_tap(shipped, tap_rows)
+    return shipped
+
+
+def ship_log_files(spark: SparkSession, globs: list[str], index_root: str, tap_rows: int = 0) -> DataFrame:
+    """Ship closed log files matched by ``globs`` (for example one per log folder), read whole."""
+    return ship_logs(spark, read_log_files(spark, globs), index_root, tap_rows)
+
+
+def broker_log_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shipping flow over the broker_logs lines table, indexed under a fresh state folder."""
+    return ship_logs(spark, table(spark, tables_dir, "broker_logs"), f"{new_state_dir(spark, 'broker-logs')}/indexes")

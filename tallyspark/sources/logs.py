@@ -15,10 +15,10 @@ def read_log_files(spark: SparkSession, globs: list[str]) -> DataFrame:
     """
     df = None
     for pattern in globs:
-        part = (spark.read.option("wholetext", "true").text(pattern)
+        part = (spark.read.text(pattern, wholetext=True)
                 .select(F.col("_metadata.file_path").alias("file"), F.col("value")))
         df = part if df is None else df.unionByName(part)
     lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)
-    return (df.select("file", F.posexplode(lines).alias("pos", "line"))
-            .select("file", (F.col("pos") + 1).cast("int").alias("line_no"),
-                    F.regexp_replace("line", r"\r$", "").alias("line")))
+    numbered = F.transform(lines, lambda line, i: F.struct((i + 1).cast("int").alias("line_no"),
+                                                            F.regexp_replace(line, r"\r$", "").alias("line")))
+    return df.select("file", F.inline(numbered))
