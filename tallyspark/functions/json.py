@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 # JSON type names as schema_of_variant reports them, grouped by what a field may hold.
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-_NUMBER_PATTERN = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
+_FLOAT_TYPES = ["DOUBLE", "FLOAT"]
+
+
+def _is_number(jtype: Column) -> Column:
+    return jtype.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | jtype.startswith("DECIMAL")
 
 KINDS = ("text", "number", "integer", "boolean", "time")
 
@@ -37,13 +41,13 @@ def kind_allows(kind: str, jtype: Column) -> Column:
     if kind == "text":
         return is_null | (jtype == "STRING")
     if kind == "number":
-        return is_null | jtype.rlike(_NUMBER_PATTERN)
+        return is_null | _is_number(jtype)
     if kind == "integer":
         return is_null | jtype.isin(*_INTEGER_TYPES)
     if kind == "boolean":
         return is_null | (jtype == "BOOLEAN")
     if kind == "time":
-        return is_null | (jtype == "STRING") | jtype.rlike(_NUMBER_PATTERN)
+        return is_null | (jtype == "STRING") | _is_number(jtype)
     raise ValueError(f"unknown field kind {kind!r}")
 
 
@@ -96,7 +100,7 @@ class JsonObjects:
 
     def number(self, name: str, spark_type: str = "double") -> Column:
         """A JSON number field cast to ``spark_type``; null for any other JSON type."""
-        return F.when(self.type(name).rlike(_NUMBER_PATTERN), F.try_variant_get(self.raw(name), "$", spark_type))
+        return F.when(_is_number(self.type(name)), F.try_variant_get(self.raw(name), "$", spark_type))
 
     def integer(self, name: str, spark_type: str = "int") -> Column:
         """A JSON integer field; null for fractions and other JSON types."""

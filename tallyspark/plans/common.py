@@ -8,7 +8,7 @@ from tallyspark.operators import clicks as C
 from tallyspark.operators import payments as P
 from tallyspark.operators import sales as S
 from tallyspark.session import use_utc
-from tallyspark.sources.tables import read_table
+from tallyspark.sources.tables import read_table, spread
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,12 +18,12 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable sale messages with typed fields."""
-    return S.decoded_sales(table(spark, tables_dir, "sale_messages"))
+    return S.decoded_sales(spread(table(spark, tables_dir, "sale_messages")))
 
 
 def payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment messages in all three spellings, normalized."""
-    return P.normalize_payments(table(spark, tables_dir, "payment_messages"))
+    return P.normalize_payments(spread(table(spark, tables_dir, "payment_messages")))
 
 
 def clicks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import payments as P
 from tallyspark.plans.common import payments, table
+from tallyspark.sources.tables import spread
 
 
 def payments_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.decode_payments(table(spark, tables_dir, "payment_messages"))
+    return P.decode_payments(spread(table(spark, tables_dir, "payment_messages")))
 
 
 def payments_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import reporting as R
 from tallyspark.operators import sales as S
 from tallyspark.plans.common import sales, table
+from tallyspark.sources.tables import spread
 
 
 def sales_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ def sales_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecodable sale messages, raw, with the reason."""
-    return S.quarantined_sales(table(spark, tables_dir, "sale_messages"))
+    return S.quarantined_sales(spread(table(spark, tables_dir, "sale_messages")))
 
 
 def sales_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
