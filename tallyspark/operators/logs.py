@@ -65,7 +65,10 @@ def parse_records(records: DataFrame) -> DataFrame:
                     F.when(has_bracket, component).alias("component"),
                     F.when(has_bracket, F.nullif(attrs, F.lit(""))).alias("attributes"),
                     message.alias("message"),
-                    logger.alias("logger"))
+                    logger.alias("logger"), "record")
+
+
+PARSED_COLUMNS = ["file", "line_no", "event_ts", "level", "component", "attributes", "message", "logger"]
 
 
 def attribute_map(attributes) -> F.Column:
@@ -95,11 +98,17 @@ def log_volume(parsed: DataFrame) -> DataFrame:
 
 def index_records(parsed: DataFrame, prefix: str = "broker-logs-", log_type: str = "broker",
                   drop: list[str] | None = None) -> DataFrame:
-    """Shape records for a daily index: index_name by UTC day, constant log_type, named fields dropped."""
+    """Shape records for a daily index: index_name by UTC day, constant log_type, named fields dropped.
+
+    A record without a valid time and level does not match the layout: it is
+    kept whole as its message, with no component or attributes.
+    """
     day = F.date_format("event_ts", "yyyy.MM.dd")
+    matched = F.col("event_ts").isNotNull()
     out = parsed.select("file", "line_no",
-                        F.when(F.col("event_ts").isNotNull(), F.concat(F.lit(prefix), day))
-                        .otherwise(F.lit(prefix + "unparsed")).alias("index_name"),
-                        "event_ts", "level", "component", attribute_map(F.col("attributes")).alias("metadata"),
-                        "message", F.lit(log_type).alias("log_type"))
+                        F.when(matched, F.concat(F.lit(prefix), day)).otherwise(F.lit(prefix + "unparsed")).alias("index_name"),
+                        "event_ts", "level", F.when(matched, F.col("component")).alias("component"),
+                        F.when(matched, attribute_map(F.col("attributes"))).alias("metadata"),
+                        F.when(matched, F.col("message")).otherwise(F.col("record")).alias("message"),
+                        F.lit(log_type).alias("log_type"))
     return out.drop(*[c for c in (drop or []) if c in out.columns])

@@ -83,9 +83,10 @@ def order_documents(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
 def incremental_extract(lines: DataFrame, after) -> DataFrame:
     """Rows newer than the cursor ``after`` and the new high-water mark in every row.
 
-    The cursor filter is pushed into the scan. Running again with the returned
-    high-water mark returns nothing.
+    The cursor filter is pushed into the scan, and the mark is a scalar
+    subquery over the same filtered rows (a partial max per task). Running
+    again with the returned high-water mark returns nothing.
     """
     newer = lines.filter(F.col("order_ts") > F.lit(after).cast("timestamp"))
-    mark = newer.agg(F.max("order_ts").alias("high_water"))
-    return newer.crossJoin(F.broadcast(mark)).select(*ORDER_LINE_COLUMNS, "high_water")
+    mark = newer.select(F.max("order_ts")).scalar()
+    return newer.select(*ORDER_LINE_COLUMNS, mark.alias("high_water"))

@@ -88,7 +88,7 @@ def period_comparison(daily: DataFrame) -> DataFrame:
 def search_facets(products: DataFrame, terms: list[str] | None = None) -> DataFrame:
     """Products whose lower-cased name has a whitespace token equal to every term, counted per category and brand."""
     terms = ["compact"] if terms is None else terms
-    tokens = F.split(F.lower(F.col("product_name")), r"\s+")
+    tokens = F.split(F.lower(F.col("product_name")), r"(?U)\s+")
     match = F.lit(True)
     for t in terms:
         match = match & F.array_contains(tokens, F.lit(t.lower()))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import clicks as C
 from tallyspark.plans.common import clicks, table
+from tallyspark.session import new_state_dir
+from tallyspark.sinks.documents import write_daily_index
 
 
 def click_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,6 +72,10 @@ def executive_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_daily_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click documents written into one folder per daily index (a fresh state folder), read back."""
     enriched = C.enrich_clicks(clicks(spark, tables_dir), table(spark, tables_dir, "products"),
                                table(spark, tables_dir, "shoppers"))
-    return C.click_documents(enriched)
+    docs = C.click_documents(enriched)
+    path = f"{new_state_dir(spark, 'click-index')}/indexes"
+    write_daily_index(docs, path)
+    return spark.read.parquet(path).select(*docs.columns)

@@ -21,7 +21,7 @@ def log_record_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parsed(spark, tables_dir)
+    return _parsed(spark, tables_dir).select(*L.PARSED_COLUMNS)
 
 
 def log_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import orders as O
 from tallyspark.plans.common import table
+from tallyspark.session import new_state_dir
+from tallyspark.sinks.documents import index_table
 
 DEFAULT_EXTRACT_CURSOR = "2024-12-01 00:00:00"
 
@@ -19,7 +21,11 @@ def avg_order_value_by_segment(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return O.order_documents(table(spark, tables_dir, "order_lines"), table(spark, tables_dir, "shoppers"))
+    """Order documents upserted into an index keyed by order id (a fresh state folder), read back."""
+    docs = O.order_documents(table(spark, tables_dir, "order_lines"), table(spark, tables_dir, "shoppers"))
+    index = index_table(f"{new_state_dir(spark, 'order-index')}/orders", "order_id")
+    index.write(docs, 0)
+    return index.current(spark)
 
 
 def incremental_extract(spark: SparkSession, tables_dir: str, after: str = DEFAULT_EXTRACT_CURSOR) -> DataFrame:

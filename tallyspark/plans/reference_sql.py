@@ -323,6 +323,166 @@ LEFT JOIN daily b ON b.transaction_date = d.transaction_date - INTERVAL 7 DAY
 LEFT JOIN daily c ON c.transaction_date = d.transaction_date - INTERVAL 12 MONTH
 """
 
+SALES_PER_CATEGORY_CUMULATIVE = DECODED_SALES + """
+, daily AS (SELECT sale_date, product_category, sum(total_amount::DECIMAL(38,18)) AS amt FROM counted GROUP BY 1, 2)
+SELECT sale_date AS transaction_date, product_category AS category,
+       (sum(amt) OVER (PARTITION BY product_category ORDER BY sale_date))::DOUBLE AS cumulative_sales
+FROM daily
+"""
+
+CATEGORY_RUNNING_TOTAL = DECODED_SALES + """
+SELECT "partition", "offset", product_category AS category, transaction_date, total_amount,
+       (sum(total_amount::DECIMAL(38,18)) OVER (PARTITION BY product_category
+            ORDER BY transaction_date, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE
+         AS running_total
+FROM counted
+"""
+
+DAILY_SALES_BY_DIMENSION = DECODED_SALES + """
+, x AS (SELECT c.sale_date, c.product_category, s.region, s.segment, c.total_amount::DECIMAL(38,18) AS amt
+        FROM counted c LEFT JOIN shoppers s ON s.customer_id = c.customer_id)
+SELECT sale_date AS transaction_date, 'category' AS dimension, product_category AS value,
+       sum(amt)::DOUBLE AS total_sales, count(*) AS sales_count FROM x GROUP BY 1, 3
+UNION ALL
+SELECT sale_date, 'region', region, sum(amt)::DOUBLE, count(*) FROM x GROUP BY 1, 3
+UNION ALL
+SELECT sale_date, 'segment', segment, sum(amt)::DOUBLE, count(*) FROM x GROUP BY 1, 3
+"""
+
+FISCAL_SALES = DECODED_SALES + """
+, f AS (SELECT (sale_date - INTERVAL 3 MONTH) AS shifted, total_amount::DECIMAL(38,18) AS amt FROM counted)
+SELECT year(shifted)::INTEGER AS fiscal_year, ((month(shifted) - 1) // 3 + 1)::INTEGER AS fiscal_quarter,
+       month(shifted)::INTEGER AS fiscal_period, sum(amt)::DOUBLE AS total_sales, count(*) AS sales_count
+FROM f GROUP BY 1, 2, 3
+"""
+
+SALES_HIERARCHY = DECODED_SALES + """
+, x AS (SELECT year(c.sale_date)::INTEGER AS year, month(c.sale_date)::INTEGER AS month, c.product_category,
+               c.product_brand, s.region, s.nation, c.total_amount::DECIMAL(38,18) AS amt
+        FROM counted c LEFT JOIN shoppers s ON s.customer_id = c.customer_id)
+SELECT year, month, 'all' AS hierarchy, 0 AS depth, NULL::VARCHAR AS level1, NULL::VARCHAR AS level2,
+       sum(amt)::DOUBLE AS total_sales FROM x GROUP BY 1, 2
+UNION ALL SELECT year, month, 'product', 1, product_category, NULL, sum(amt)::DOUBLE FROM x GROUP BY 1, 2, 5
+UNION ALL SELECT year, month, 'product', 2, product_category, product_brand, sum(amt)::DOUBLE FROM x GROUP BY 1, 2, 5, 6
+UNION ALL SELECT year, month, 'geography', 1, region, NULL, sum(amt)::DOUBLE FROM x GROUP BY 1, 2, 5
+UNION ALL SELECT year, month, 'geography', 2, region, nation, sum(amt)::DOUBLE FROM x GROUP BY 1, 2, 5, 6
+"""
+
+BUSINESS_DAY_SALES = DECODED_SALES + """
+SELECT CAST((transaction_date AT TIME ZONE 'America/New_York') - INTERVAL 6 HOUR AS DATE) AS business_day,
+       sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_sales, count(*) AS sales_count
+FROM counted GROUP BY 1
+"""
+
+SLIDING_WINDOW_METRICS = DECODED_SALES + """
+, w AS (SELECT date_trunc('minute', transaction_date) - to_minutes(k) AS window_start, total_amount
+        FROM counted, range(5) t(k))
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS sales_count,
+       sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_amount,
+       sum(total_amount::DECIMAL(38,18))::DOUBLE / count(*) AS mean_amount
+FROM w GROUP BY 1
+"""
+
+SALES_LATENESS_REPORT = DECODED_SALES + """
+, l AS (SELECT CAST(transaction_date AS DATE) AS event_date,
+               (epoch_us("timestamp") - epoch_us(transaction_date)) / 1e6 AS lag FROM sales
+        WHERE transaction_date IS NOT NULL)
+SELECT event_date, count(*) AS messages, count(*) FILTER (WHERE lag > 3600) AS late_1h,
+       count(*) FILTER (WHERE lag > 86400) AS late_1d, max(lag) AS max_lag_s
+FROM l GROUP BY 1
+"""
+
+PROMOTION_ATTRIBUTION = DECODED_SALES + """
+, t AS (SELECT "partition", "offset", transaction_id, product_category AS category, transaction_date FROM sales
+        WHERE transaction_date IS NOT NULL),
+m AS (SELECT t.*, p.promo_id, p.discount_pct, p.starts_at FROM t LEFT JOIN promotions p
+      ON p.category = t.category AND p.starts_at <= t.transaction_date AND t.transaction_date < p.ends_at),
+r AS (SELECT *, row_number() OVER (PARTITION BY "partition", "offset" ORDER BY starts_at DESC NULLS LAST, promo_id) AS rn
+      FROM m)
+SELECT "partition", "offset", transaction_id, category, transaction_date, promo_id, discount_pct FROM r WHERE rn = 1
+"""
+
+DAILY = SALES_PER_DAY.replace("SELECT sale_date AS transaction_date", ", daily AS (SELECT sale_date AS transaction_date", 1) + ")"
+
+DAILY_TARGET_VARIANCE = DAILY + """
+SELECT coalesce(d.transaction_date, t.target_date) AS day, coalesce(d.total_sales, 0.0) AS actual,
+       t.target_amount AS target,
+       (coalesce(d.total_sales, 0.0)::DECIMAL(38,18) - t.target_amount::DECIMAL(38,18))::DOUBLE AS variance,
+       CASE WHEN t.target_amount <> 0 THEN round(coalesce(d.total_sales, 0.0) / t.target_amount, 6) END AS attainment
+FROM daily d FULL OUTER JOIN daily_targets t ON t.target_date = d.transaction_date
+"""
+
+MONTH_TO_DATE = DAILY + """
+, m AS (SELECT transaction_date,
+               sum(total_sales::DECIMAL(38,18)) OVER (PARTITION BY year(transaction_date), month(transaction_date)
+                                                      ORDER BY transaction_date) AS mtd
+        FROM daily),
+b AS (SELECT DISTINCT ON (year, month) year, month, budget, forecast FROM monthly_budgets)
+SELECT m.transaction_date AS day, m.mtd::DOUBLE AS mtd_sales, b.budget, b.forecast,
+       CASE WHEN b.budget <> 0 THEN round(m.mtd::DOUBLE / b.budget, 6) END AS budget_share,
+       CASE WHEN b.forecast <> 0 THEN round(m.mtd::DOUBLE / b.forecast, 6) END AS forecast_share
+FROM m LEFT JOIN b ON b.year = year(m.transaction_date) AND b.month = month(m.transaction_date)
+"""
+
+MONTH_END_PROJECTION = DAILY + """
+, m AS (SELECT transaction_date AS day,
+               sum(total_sales::DECIMAL(38,18)) OVER (PARTITION BY year(transaction_date), month(transaction_date)
+                                                      ORDER BY transaction_date) AS mtd
+        FROM daily),
+x AS (SELECT day, mtd, day(day) AS dom, day(last_day(day)) AS dim,
+             date_trunc('month', day) - INTERVAL 1 MONTH AS pm FROM m),
+p AS (SELECT x.day, sum(d.total_sales::DECIMAL(38,18)) FILTER (WHERE day(d.transaction_date) <= least(x.dom, day(last_day(x.pm)))) AS upto,
+             sum(d.total_sales::DECIMAL(38,18)) AS ptotal
+      FROM x LEFT JOIN daily d ON date_trunc('month', d.transaction_date) = x.pm GROUP BY 1)
+SELECT x.day, x.mtd::DOUBLE AS mtd_sales, x.dim::INTEGER AS days_in_month, x.mtd::DOUBLE / x.dom * x.dim AS run_rate,
+       CASE WHEN p.ptotal IS NOT NULL AND p.ptotal <> 0 THEN coalesce(p.upto, 0)::DOUBLE / p.ptotal::DOUBLE END AS prev_share,
+       CASE WHEN p.ptotal IS NOT NULL AND p.ptotal <> 0 AND coalesce(p.upto, 0) <> 0
+            THEN x.mtd::DOUBLE / (p.upto::DOUBLE / p.ptotal::DOUBLE) END AS historical
+FROM x JOIN p ON p.day = x.day
+"""
+
+EXECUTIVE_KPIS = FIRST_CLICKS + """
+, d AS (SELECT CAST(ts AS DATE) AS day,
+               coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::DECIMAL(38,18) * quantity END), 0) AS rev,
+               count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+               count(*) FILTER (WHERE event_type = 'product_view') AS views
+        FROM clicks GROUP BY 1)
+SELECT a.day, a.rev::DOUBLE AS revenue, a.purchases, a.views,
+       CASE WHEN a.views > 0 THEN round(a.purchases / a.views, 6) END AS conversion_rate,
+       (SELECT sum(b.rev) FROM d b WHERE b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day)::DOUBLE AS revenue_7d
+FROM d a
+"""
+
+PEAK_HOURS = FIRST_CLICKS + """
+SELECT isodow(ts)::INTEGER AS weekday, hour(ts)::INTEGER AS hour, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::DECIMAL(38,18) * quantity END), 0)::DOUBLE AS revenue
+FROM clicks GROUP BY 1, 2
+"""
+
+PROCESSING_LATENCY = FIRST_CLICKS + """
+, l AS (SELECT date_trunc('hour', ts) AS hour_start, (epoch_us(ingest_ts) - epoch_us(ts)) / 1e6 AS latency FROM clicks)
+SELECT hour_start, count(*) AS events, sum(latency::DECIMAL(38,6))::DOUBLE / count(*) AS mean_s,
+       quantile_cont(latency, 0.5) AS p50_s, quantile_cont(latency, 0.95) AS p95_s, max(latency) AS max_s
+FROM l GROUP BY 1
+"""
+
+TRANSACTION_OUTLIERS = NORMALIZED_PAYMENTS.replace(
+    "coalesce(CASE WHEN json_type(t, '$.currency')",
+    """coalesce(CASE WHEN json_type(t, '$.transactionId') = 'VARCHAR' THEN json_extract_string(t, '$.transactionId') END,
+             CASE WHEN json_type(t, '$.transaction_id') = 'VARCHAR' THEN json_extract_string(t, '$.transaction_id') END) AS transaction_id,
+    coalesce(CASE WHEN json_type(t, '$.currency')""") + """
+, c AS (SELECT * FROM payments WHERE merchant_id IS NOT NULL AND amount IS NOT NULL),
+s AS (SELECT merchant_id, sum(amount::DECIMAL(38,18))::DOUBLE / count(*) AS mean_amount,
+             CASE WHEN count(*) >= 2 THEN stddev_samp(amount) END AS stddev_amount FROM c GROUP BY 1)
+SELECT c."partition", c."offset", c.transaction_id, c.merchant_id, c.amount, s.mean_amount, s.stddev_amount,
+       CASE WHEN s.stddev_amount IS NOT NULL AND s.stddev_amount <> 0 THEN (c.amount - s.mean_amount) / s.stddev_amount END
+         AS z_score,
+       coalesce(abs(CASE WHEN s.stddev_amount IS NOT NULL AND s.stddev_amount <> 0
+                         THEN (c.amount - s.mean_amount) / s.stddev_amount END) > 3.0, false) AS is_outlier
+FROM c JOIN s ON s.merchant_id = c.merchant_id
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Reference SQL by report name."""
@@ -349,4 +509,20 @@ def all_sql() -> dict[str, str]:
         "avg_order_value_by_segment": AVG_ORDER_VALUE_BY_SEGMENT,
         "log_record_assembly": LOG_RECORD_ASSEMBLY,
         "metric_rates": METRIC_RATES,
+        "sales_per_category_cumulative": SALES_PER_CATEGORY_CUMULATIVE,
+        "category_running_total": CATEGORY_RUNNING_TOTAL,
+        "daily_sales_by_dimension": DAILY_SALES_BY_DIMENSION,
+        "fiscal_sales": FISCAL_SALES,
+        "sales_hierarchy": SALES_HIERARCHY,
+        "business_day_sales": BUSINESS_DAY_SALES,
+        "sliding_window_metrics": SLIDING_WINDOW_METRICS,
+        "sales_lateness_report": SALES_LATENESS_REPORT,
+        "promotion_attribution": PROMOTION_ATTRIBUTION,
+        "daily_target_variance": DAILY_TARGET_VARIANCE,
+        "month_to_date": MONTH_TO_DATE,
+        "month_end_projection": MONTH_END_PROJECTION,
+        "executive_kpis": EXECUTIVE_KPIS,
+        "peak_hours": PEAK_HOURS,
+        "processing_latency": PROCESSING_LATENCY,
+        "transaction_outliers": TRANSACTION_OUTLIERS,
     }
