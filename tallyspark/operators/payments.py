@@ -44,13 +44,20 @@ JOB_FIELDS = {
 }
 
 
-def decode_payments(envelope: DataFrame) -> DataFrame:
-    """The job's fixed, case-sensitive schema; every field as text except amount and time."""
-    js = J.JsonObjects(envelope.select("partition", "offset", "value"), "value", list(JOB_FIELDS.values()))
-    cols = {c: js.text(n) for c, n in JOB_FIELDS.items()}
-    cols["amount"] = js.number("amount", "double")
-    cols["transaction_time"] = J.epoch_to_timestamp(js.number("transactionTime", "decimal(38,6)"))
-    return J.settle(js.df.select("partition", "offset", *[cols[c].alias(c) for c in PAYMENT_COLUMNS]))
+def decode_payments(envelope: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The job's fixed, case-sensitive schema; every field as text except amount and time.
+
+    ``columns`` limits the decoded columns (later projections cannot prune
+    through the decoder).
+    """
+    columns = PAYMENT_COLUMNS if columns is None else [c for c in PAYMENT_COLUMNS if c in columns]
+    js = J.JsonObjects(envelope.select("partition", "offset", "value"), "value", [JOB_FIELDS[c] for c in columns])
+    cols = {c: js.text(JOB_FIELDS[c]) for c in columns if c not in ("amount", "transaction_time")}
+    if "amount" in columns:
+        cols["amount"] = js.number("amount", "double")
+    if "transaction_time" in columns:
+        cols["transaction_time"] = J.epoch_to_timestamp(js.number("transactionTime", "decimal(38,6)"))
+    return J.settle(js.df.select("partition", "offset", *[cols[c].alias(c) for c in columns]))
 
 
 def merchant_amounts(envelope: DataFrame) -> DataFrame:
@@ -66,18 +73,25 @@ def _flag(js: J.JsonObjects, name: str) -> Column:
     return F.coalesce(js.boolean(name), F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False)))
 
 
-def normalize_payments(envelope: DataFrame) -> DataFrame:
-    """All three spellings into one typed schema; the first non-null alias wins."""
-    names = [n for aliases in PAYMENT_ALIASES.values() for n in aliases]
-    js = J.JsonObjects(envelope.select("partition", "offset", "value"), "value", names)
+def normalize_payments(envelope: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """All three spellings into one typed schema; the first non-null alias wins.
+
+    ``columns`` limits the decoded columns, so a report reads only the aliases
+    it needs.
+    """
+    columns = PAYMENT_COLUMNS if columns is None else [c for c in PAYMENT_COLUMNS if c in columns]
     a = PAYMENT_ALIASES
-    epoch = F.coalesce(*[js.number(n, "decimal(38,6)") for n in a["transaction_time"]])
-    cols = {c: F.coalesce(*[js.text(n) for n in a[c]]) for c in
-            ["transaction_id", "user_id", "merchant_id", "transaction_type", "location", "payment_method", "currency"]}
-    cols["amount"] = js.number("amount", "double")
-    cols["transaction_time"] = J.epoch_to_timestamp(epoch, epoch >= EPOCH_SECONDS_LIMIT)
-    cols["is_international"] = F.coalesce(*[_flag(js, n) for n in a["is_international"]])
-    return J.settle(js.df.select("partition", "offset", *[cols[c].alias(c) for c in PAYMENT_COLUMNS]))
+    js = J.JsonObjects(envelope.select("partition", "offset", "value"), "value", [n for c in columns for n in a[c]])
+    cols = {c: F.coalesce(*[js.text(n) for n in a[c]]) for c in columns
+            if c not in ("amount", "transaction_time", "is_international")}
+    if "amount" in columns:
+        cols["amount"] = js.number("amount", "double")
+    if "transaction_time" in columns:
+        epoch = F.coalesce(*[js.number(n, "decimal(38,6)") for n in a["transaction_time"]])
+        cols["transaction_time"] = J.epoch_to_timestamp(epoch, epoch >= EPOCH_SECONDS_LIMIT)
+    if "is_international" in columns:
+        cols["is_international"] = F.coalesce(*[_flag(js, n) for n in a["is_international"]])
+    return J.settle(js.df.select("partition", "offset", *[cols[c].alias(c) for c in columns]))
 
 
 def merchant_totals(payments: DataFrame, by: list[str] | None = None) -> DataFrame:

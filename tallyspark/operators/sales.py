@@ -61,13 +61,23 @@ def sale_event_time(js: J.JsonObjects) -> tuple[Column, Column, Column]:
     return js.as_text("transactionDate"), ts, exact_ts.isNull()
 
 
-def decode_sales(envelope: DataFrame) -> DataFrame:
+ENVELOPE_KEEP = ("key", "value", "topic", "partition", "offset", "timestamp")
+DECODED_EXTRA = ("time_flagged", "raw_time")
+
+
+def decode_sales(envelope: DataFrame, columns: list[str] | None = None,
+                 keep: tuple[str, ...] = ENVELOPE_KEEP) -> DataFrame:
     """All messages with their decoded fields and ``reject_reason`` (null when decodable).
 
-    Keeps the envelope columns. Decodable means UTF-8 text holding one JSON
-    object whose keys are all sale fields, each of an allowed JSON type.
+    Decodable means UTF-8 text holding one JSON object whose keys are all sale
+    fields, each of an allowed JSON type. ``columns`` limits which sale columns
+    (and time_flagged, raw_time) are extracted and ``keep`` which envelope
+    columns are carried: later projections cannot prune through the decoder,
+    so callers name what they use.
     """
-    js = J.JsonObjects(envelope.select("key", "value", "topic", "partition", "offset", "timestamp"), "value",
+    wanted = set(columns) if columns is not None else set(SALE_COLUMNS) | set(DECODED_EXTRA)
+    keep = tuple(c for c in keep if c != "value") + (("value",) if "value" in keep else ())
+    js = J.JsonObjects(envelope.select(*dict.fromkeys(keep + ("value",))), "value",
                        [n for n, _, _ in SALE_FIELDS], with_keys=True)
     allowed = F.array(*[F.lit(n) for n, _, _ in SALE_FIELDS])
     unknown = F.size(F.array_except(js.keys, allowed)) > 0
@@ -78,21 +88,21 @@ def decode_sales(envelope: DataFrame) -> DataFrame:
               .when(unknown, F.lit("unknown_field"))
               .when(~types_ok, F.lit("type_mismatch")))
     raw_time, ts, flagged = sale_event_time(js)
-    fields = [(_read_field(js, n, k) if k != "time" else ts).alias(c) for n, c, k in SALE_FIELDS]
-    return J.settle(js.df.select("key", "value", "topic", "partition", "offset", "timestamp",
-                                 *fields, flagged.alias("time_flagged"), raw_time.alias("raw_time"),
-                                 reason.alias("reject_reason")))
+    fields = [(_read_field(js, n, k) if k != "time" else ts).alias(c) for n, c, k in SALE_FIELDS if c in wanted]
+    extra = [col.alias(name) for name, col in (("time_flagged", flagged), ("raw_time", raw_time)) if name in wanted]
+    return J.settle(js.df.select(*keep, *fields, *extra, reason.alias("reject_reason")))
 
 
-def decoded_sales(envelope: DataFrame) -> DataFrame:
-    """Decodable messages: the twelve sale columns, time_flagged, and the envelope's partition, offset and timestamp."""
-    d = decode_sales(envelope).filter(F.col("reject_reason").isNull())
-    return d.select(*SALE_COLUMNS, "time_flagged", "partition", "offset", "timestamp", "raw_time")
+def decoded_sales(envelope: DataFrame, columns: list[str] | None = None,
+                  keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
+    """Decodable messages: the sale columns (all twelve, time_flagged and raw_time by default) and ``keep``."""
+    d = decode_sales(envelope, columns, keep).filter(F.col("reject_reason").isNull())
+    return d.drop("reject_reason")
 
 
 def quarantined_sales(envelope: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, kept raw with the first reason that applies."""
-    d = decode_sales(envelope).filter(F.col("reject_reason").isNotNull())
+    d = decode_sales(envelope, [], ("key", "value", "partition", "offset")).filter(F.col("reject_reason").isNotNull())
     return d.select("partition", "offset", F.col("key").cast("string").alias("key"), "value",
                     F.col("reject_reason").alias("reason"))
 

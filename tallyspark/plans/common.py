@@ -16,14 +16,15 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decodable sale messages with typed fields."""
-    return S.decoded_sales(spread(table(spark, tables_dir, "sale_messages")))
+def sales(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
+          keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
+    """Decodable sale messages with the named typed fields (all by default) and envelope columns."""
+    return S.decoded_sales(spread(table(spark, tables_dir, "sale_messages")), columns, keep)
 
 
-def payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payment messages in all three spellings, normalized."""
-    return P.normalize_payments(spread(table(spark, tables_dir, "payment_messages")))
+def payments(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Payment messages in all three spellings, normalized to the named columns (all by default)."""
+    return P.normalize_payments(spread(table(spark, tables_dir, "payment_messages")), columns)
 
 
 def clicks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from tallyspark.operators import payments as P
 from tallyspark.plans.common import payments, table
 from tallyspark.sources.tables import spread
 
+OUTLIER_COLUMNS = ["transaction_id", "merchant_id", "amount"]
+
 
 def payments_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.decode_payments(spread(table(spark, tables_dir, "payment_messages")))
@@ -18,20 +20,21 @@ def payments_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merchant_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.merchant_totals(payments(spark, tables_dir))
+    return P.merchant_totals(payments(spark, tables_dir, ["merchant_id", "amount"]))
 
 
 def merchant_currency_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = P.merchant_totals(payments(spark, tables_dir), by=["currency", "transaction_type"])
+    cols = ["merchant_id", "amount", "currency", "transaction_type"]
+    t = P.merchant_totals(payments(spark, tables_dir, cols), by=["currency", "transaction_type"])
     return t.select("merchant_id", "currency", "transaction_type", "total_amount", "transaction_count")
 
 
 def transaction_outliers(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
-    return P.transaction_outliers(payments(spark, tables_dir), z)
+    return P.transaction_outliers(payments(spark, tables_dir, OUTLIER_COLUMNS), z)
 
 
 def payment_anomaly_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    a = P.anomaly_messages(P.transaction_outliers(payments(spark, tables_dir)))
+    a = P.anomaly_messages(P.transaction_outliers(payments(spark, tables_dir, OUTLIER_COLUMNS)))
     return a.select("topic", "key", "transaction_id", "merchant_id", "amount", "z_score")
 
 

@@ -10,10 +10,14 @@ from tallyspark.operators import sales as S
 from tallyspark.plans.common import sales, table
 from tallyspark.sources.tables import spread
 
+# The sale fields that the totals read.
+TOTALS = ["product_category", "total_amount", "transaction_date"]
+
 
 def sales_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable sale messages as twelve typed fields with parsed event time."""
-    return sales(spark, tables_dir).select(*S.SALE_COLUMNS, "time_flagged", "partition", "offset")
+    return sales(spark, tables_dir, S.SALE_COLUMNS + ["time_flagged"], ("partition", "offset")).select(
+        *S.SALE_COLUMNS, "time_flagged", "partition", "offset")
 
 
 def sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,88 +27,93 @@ def sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business-rule check of every decoded sale."""
-    v = S.validate_sales(sales(spark, tables_dir))
+    v = S.validate_sales(sales(spark, tables_dir, S.SALE_COLUMNS, ("partition", "offset")))
     return v.select("partition", "offset", "transaction_id", "failed_rules", "valid")
 
 
 def sale_time_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sale_time_normalize(sales(spark, tables_dir))
+    return S.sale_time_normalize(sales(spark, tables_dir, ["transaction_date", "time_flagged", "raw_time"],
+                                     ("partition", "offset")))
 
 
 def sales_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_per_day(sales(spark, tables_dir))
+    return S.sales_per_day(sales(spark, tables_dir, TOTALS, ()))
 
 
 def sales_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_per_category(sales(spark, tables_dir))
+    return S.sales_per_category(sales(spark, tables_dir, TOTALS, ()))
 
 
 def sales_per_category_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_per_category_cumulative(sales(spark, tables_dir))
+    return S.sales_per_category_cumulative(sales(spark, tables_dir, TOTALS, ()))
 
 
 def sales_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_per_month(sales(spark, tables_dir))
+    return S.sales_per_month(sales(spark, tables_dir, TOTALS, ()))
 
 
 def category_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.category_running_total(sales(spark, tables_dir))
+    return S.category_running_total(sales(spark, tables_dir, TOTALS, ("partition", "offset")))
 
 
 def sales_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows the three keyed total tables hold: grain, keys and complete total."""
-    return S.sales_totals_by_grain(sales(spark, tables_dir))
+    return S.sales_totals_by_grain(sales(spark, tables_dir, TOTALS, ()))
 
 
 def sales_per_day_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_per_day_by_arrival(sales(spark, tables_dir))
+    return S.sales_per_day_by_arrival(sales(spark, tables_dir, ["total_amount"], ("timestamp",)))
 
 
 def sales_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_lateness_report(sales(spark, tables_dir))
+    return S.sales_lateness_report(sales(spark, tables_dir, ["transaction_date"], ("timestamp",)))
 
 
 def daily_sales_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.daily_sales_by_dimension(sales(spark, tables_dir), table(spark, tables_dir, "shoppers"))
+    return S.daily_sales_by_dimension(sales(spark, tables_dir, TOTALS + ["customer_id"], ()),
+                                      table(spark, tables_dir, "shoppers"))
 
 
 def fiscal_sales(spark: SparkSession, tables_dir: str, start_month: int = 4) -> DataFrame:
-    return S.fiscal_sales(sales(spark, tables_dir), start_month)
+    return S.fiscal_sales(sales(spark, tables_dir, TOTALS, ()), start_month)
 
 
 def sales_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_hierarchy(sales(spark, tables_dir), table(spark, tables_dir, "shoppers"))
+    return S.sales_hierarchy(sales(spark, tables_dir, TOTALS + ["product_brand", "customer_id"], ()),
+                             table(spark, tables_dir, "shoppers"))
 
 
 def regional_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.regional_performance(sales(spark, tables_dir), table(spark, tables_dir, "shoppers"))
+    return S.regional_performance(sales(spark, tables_dir, TOTALS + ["customer_id"], ()),
+                                  table(spark, tables_dir, "shoppers"))
 
 
 def business_day_sales(spark: SparkSession, tables_dir: str, zone: str = "America/New_York",
                        day_start: int = 6) -> DataFrame:
-    return S.business_day_sales(sales(spark, tables_dir), zone, day_start)
+    return S.business_day_sales(sales(spark, tables_dir, TOTALS, ()), zone, day_start)
 
 
 def sliding_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sliding_window_metrics(sales(spark, tables_dir))
+    return S.sliding_window_metrics(sales(spark, tables_dir, TOTALS, ()))
 
 
 def promotion_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.promotion_attribution(sales(spark, tables_dir), table(spark, tables_dir, "promotions"))
+    return S.promotion_attribution(sales(spark, tables_dir, ["transaction_id", "product_category", "transaction_date"],
+                                         ("partition", "offset")), table(spark, tables_dir, "promotions"))
 
 
 def transaction_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One search document per transaction id, from its latest message."""
-    return S.sale_documents(S.latest_transactions(sales(spark, tables_dir)))
+    return S.sale_documents(S.latest_transactions(sales(spark, tables_dir, S.SALE_COLUMNS)))
 
 
 def transactions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed transactions table as the upsert sink converges to it, computed in batch."""
-    return S.latest_transactions(sales(spark, tables_dir))
+    return S.latest_transactions(sales(spark, tables_dir, S.SALE_COLUMNS))
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_per_day(sales(spark, tables_dir))
+    return S.sales_per_day(sales(spark, tables_dir, TOTALS, ()))
 
 
 def daily_target_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
