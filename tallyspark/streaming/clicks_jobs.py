@@ -31,9 +31,13 @@ def sessions_stream(clicks: DataFrame, gap: str = "30 minutes", lateness: str =
                     F.coalesce(F.col("rev").cast("double"), F.lit(0.0)).alias("revenue"))
 
 
-def dedupe_stream(clicks: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """Drop redelivered events; each event id is remembered only within the watermark's lateness."""
-    return clicks.withWatermark("ingest_ts", lateness).dropDuplicatesWithinWatermark(["event_id"])
+def dedupe_stream(clicks: DataFrame, lateness: str | None = "1 day", time_col: str = "ingest_ts") -> DataFrame:
+    """Drop redelivered events; each event id is remembered only within the watermark's lateness.
+
+    Pass ``lateness=None`` when the stream already carries a watermark.
+    """
+    watermarked = clicks.withWatermark(time_col, lateness) if lateness else clicks
+    return watermarked.dropDuplicatesWithinWatermark(["event_id"])
 
 
 def abandoned_carts_stream(clicks: DataFrame, horizon_hours: int = 24, lateness: str = "1 hour") -> DataFrame:
@@ -96,15 +100,16 @@ def _user_state_step(ttl_seconds: int):
     return step
 
 
-def user_state_stream(clicks: DataFrame, ttl_seconds: int = 3600, lateness: str = "1 hour") -> DataFrame:
+def user_state_stream(clicks: DataFrame, ttl_seconds: int = 3600, lateness: str | None = "1 hour") -> DataFrame:
     """Per-user running count and spend kept in the state store, expiring after event-time inactivity.
 
     A user's rows arrive in chunks and unsorted, so each call sorts them; the
     result matches the batch report when micro-batches arrive in event-time order.
     """
     e = (clicks.filter(F.col("user_id").isNotNull())
-         .select("event_id", "user_id", "event_type", "ts", "price", "quantity")
-         .withWatermark("ts", lateness))
+         .select("event_id", "user_id", "event_type", "ts", "price", "quantity"))
+    if lateness:
+        e = e.withWatermark("ts", lateness)
     return e.groupBy("user_id").applyInPandasWithState(
         _user_state_step(ttl_seconds), USER_STATE_OUTPUT, USER_STATE_STORE, "append",
         GroupStateTimeout.EventTimeTimeout)

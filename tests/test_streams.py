@@ -86,3 +86,14 @@ def test_click_enrichment_stream_equals_batch(spark, data_root):
     want = click_enrichment(spark, folder).collect()
     ok, msg = rows_equal([tuple(r) for r in got], [tuple(r) for r in want])
     assert ok, msg
+
+
+def test_user_state_stream_equals_batch(spark, data_root):
+    from tallyspark.plans.clicks import user_state
+    from tallyspark.plans.streams import user_state_stream
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = user_state_stream(spark, folder).collect()
+    want = user_state(spark, folder).collect()
+    ok, msg = rows_equal([tuple(r) for r in got], [tuple(r) for r in want])
+    assert ok, msg
