@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import payments as P
 from tallyspark.plans.common import payments, table
+from tallyspark.session import new_state_dir
+from tallyspark.sinks.topics import TopicSink
 from tallyspark.sources.tables import spread
 
 OUTLIER_COLUMNS = ["transaction_id", "merchant_id", "amount"]
@@ -34,7 +36,14 @@ def transaction_outliers(spark: SparkSession, tables_dir: str, z: float = 3.0) -
 
 
 def payment_anomaly_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlier payments published as messages to their own anomalies topic (offline: a fresh topic folder).
+
+    Returns the routed rows; the published (key, value) messages are in the topic folder.
+    """
     a = P.anomaly_messages(P.transaction_outliers(payments(spark, tables_dir, OUTLIER_COLUMNS)))
+    sink = TopicSink({"format": "files", "path": f"{new_state_dir(spark, 'anomalies')}/topics",
+                      "topic": "transaction_anomalies"})
+    sink.write(a.select("key", "value"), 0)
     return a.select("topic", "key", "transaction_id", "merchant_id", "amount", "z_score")
 
 

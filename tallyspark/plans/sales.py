@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tallyspark.operators import reporting as R
 from tallyspark.operators import sales as S
 from tallyspark.plans.common import sales, table
+from tallyspark.session import new_state_dir
+from tallyspark.sinks.documents import index_table
 from tallyspark.sources.tables import spread
+from tallyspark.streaming.sales_job import GRAIN_TABLE, SalesTables, write_totals
 
 # The sale fields that the totals read.
 TOTALS = ["product_category", "total_amount", "transaction_date"]
@@ -21,14 +24,21 @@ def sales_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Undecodable sale messages, raw, with the reason."""
-    return S.quarantined_sales(spread(table(spark, tables_dir, "sale_messages")))
+    """Undecodable sale messages, raw, with the reason, written to a quarantine folder of their own."""
+    bad = S.quarantined_sales(spread(table(spark, tables_dir, "sale_messages")))
+    path = f"{new_state_dir(spark, 'sales-quarantine')}/quarantine"
+    bad.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def sales_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Business-rule check of every decoded sale."""
+    """Business-rule check of every decoded sale; valid and rejected sales are written apart (valid=true/false)."""
     v = S.validate_sales(sales(spark, tables_dir, S.SALE_COLUMNS, ("partition", "offset")))
-    return v.select("partition", "offset", "transaction_id", "failed_rules", "valid")
+    out = v.select("partition", "offset", "transaction_id", "failed_rules", "valid")
+    path = f"{new_state_dir(spark, 'sales-validation')}/checked"
+    out.write.partitionBy("valid").parquet(path)
+    back = spark.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
+    return back.select(*out.columns)
 
 
 def sale_time_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +67,20 @@ def category_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows the three keyed total tables hold: grain, keys and complete total."""
-    return S.sales_totals_by_grain(sales(spark, tables_dir, TOTALS, ()))
+    """Upsert the three keyed total tables (created first if absent) and return what they hold, by grain."""
+    totals = S.sales_totals_by_grain(sales(spark, tables_dir, TOTALS, ()))
+    tables = SalesTables(f"{new_state_dir(spark, 'sales-totals')}/tables")
+    tables.ensure(spark)
+    write_totals(tables, totals, 0)
+    rows = None
+    for grain, name in GRAIN_TABLE.items():
+        cur = tables.totals[name].current(spark)
+        part = cur.select(F.lit(grain).alias("grain"), *[
+            (F.col(c) if c in cur.columns else F.lit(None).cast(t)).alias(c)
+            for c, t in (("transaction_date", "date"), ("category", "string"), ("year", "int"), ("month", "int"))],
+            "total_sales")
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
 
 
 def sales_per_day_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +125,11 @@ def promotion_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transaction_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One search document per transaction id, from its latest message."""
-    return S.sale_documents(S.latest_transactions(sales(spark, tables_dir, S.SALE_COLUMNS)))
+    """One search document per transaction id, from its latest message, bulk-written to an index keyed by id."""
+    docs = S.sale_documents(S.latest_transactions(sales(spark, tables_dir, S.SALE_COLUMNS)))
+    index = index_table(f"{new_state_dir(spark, 'transactions-index')}/transactions")
+    index.write(docs, 0)
+    return index.current(spark)
 
 
 def transactions_table(spark: SparkSession, tables_dir: str) -> DataFrame:

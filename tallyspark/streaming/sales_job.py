@@ -83,7 +83,7 @@ def _write_records(tables: SalesTables, decoded: DataFrame, batch_id: int) -> No
         decoded.unpersist()
 
 
-def _write_totals(tables: SalesTables, totals: DataFrame, batch_id: int) -> None:
+def write_totals(tables: SalesTables, totals: DataFrame, batch_id: int) -> None:
     totals = totals.persist()
     try:
         for grain, name in GRAIN_TABLE.items():
@@ -108,7 +108,7 @@ def start(spark: SparkSession, source: dict, target_root: str, checkpoint: str,
                    .option("checkpointLocation", f"{checkpoint}/records")).start()
     sales = decoded.filter(F.col("reject_reason").isNull())
     totals = trig(S.sales_totals_by_grain(sales).writeStream.outputMode("update")
-                  .foreachBatch(lambda df, b: _write_totals(tables, df, b))
+                  .foreachBatch(lambda df, b: write_totals(tables, df, b))
                   .option("checkpointLocation", f"{checkpoint}/totals")).start()
     return [records, totals]
 
