@@ -130,7 +130,7 @@ def settle(df: DataFrame) -> DataFrame:
 
     Catalyst pushes filters through projections by inlining the projected
     expressions, so a filter on a decoded field would re-run the JSON parse
-    inside the filter, once per reference. A filter cannot pass a generator, so
+    inside the filter, once per use. A filter cannot pass a generator, so
     after this the decoder runs once per row and filters apply to its output.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
