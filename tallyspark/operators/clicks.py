@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.money import exact, ratio
 from tallyspark.functions.times import iso_utc_text
-from tallyspark.operators.ordered import next_values, previous_value, running_max, running_sum
+from tallyspark.operators.ordered import next_values, previous_value, running_max, running_sums
 
 CLICK_COLUMNS = ["event_id", "user_id", "event_type", "product_id", "quantity", "price", "ts", "ingest_ts",
                  "device", "page_url", "search_query"]
@@ -172,8 +172,8 @@ def user_state(clicks: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
     restart = F.col("_prev_ts").isNull() | (F.unix_micros("ts") - F.unix_micros("_prev_ts") > ttl_seconds * 1000000)
     e = running_max(e, ["user_id"], order, F.when(restart, F.struct("ts", "event_id")), "_state_key", hour)
     e = e.withColumn("_state_key", F.to_json("_state_key"))
-    e = running_sum(e, ["user_id", "_state_key"], order, F.lit(1).cast("long"), "state_count", hour)
-    e = running_sum(e, ["user_id", "_state_key"], order, F.coalesce(purchase_value(), F.lit(0)), "_spend", hour)
+    e = running_sums(e, ["user_id", "_state_key"], order,
+                     {"state_count": F.lit(1).cast("long"), "_spend": F.coalesce(purchase_value(), F.lit(0))}, hour)
     return e.select("event_id", "user_id", "ts", "state_count", F.col("_spend").cast("double").alias("state_spend"))
 
 

@@ -72,28 +72,32 @@ def _safe_name(name: Column) -> Column:
 def normalize_metrics(samples: DataFrame, rules=None) -> DataFrame:
     """Name, type and labels for each sample from the first rule whose pattern matches the whole bean.
 
-    The rule list compiles into one CASE expression, so matching stays in
-    generated code; samples no rule matches are dropped.
+    The rule list compiles into one CASE expression that finds the first
+    matching rule; name, type and labels are then filled in by rule number,
+    so each bean is matched against the patterns once. Samples no rule
+    matches are dropped.
     """
     rules = EXPORTER_RULES if rules is None else rules
     bean = F.col("bean")
     rule_no = F.lit(None).cast("int")
+    for i, (pattern, _, _, _) in reversed(list(enumerate(rules))):
+        rule_no = F.when(bean.rlike("^" + pattern + "$"), F.lit(i + 1)).otherwise(rule_no)
+    matched = samples.select("ts", "instance", "bean", "value", rule_no.alias("rule_no")).filter(
+        F.col("rule_no").isNotNull())
     name = F.lit(None).cast("string")
     mtype = F.lit(None).cast("string")
     labels = F.lit(None).cast("map<string,string>")
     for i, (pattern, template, kind, label_templates) in reversed(list(enumerate(rules))):
         full = "^" + pattern + "$"
-        hit = bean.rlike(full)
+        this = F.col("rule_no") == i + 1
         entries = F.array(*[F.struct(_safe_name(_substitute(bean, full, k)).alias("k"), _substitute(bean, full, v).alias("v"))
                             for k, v in label_templates]) if label_templates else F.array().cast(
             "array<struct<k:string,v:string>>")
-        rule_no = F.when(hit, F.lit(i + 1)).otherwise(rule_no)
-        name = F.when(hit, F.lower(_safe_name(_substitute(bean, full, template)))).otherwise(name)
-        mtype = F.when(hit, F.lit(kind)).otherwise(mtype)
-        labels = F.when(hit, map_keep_last(entries)).otherwise(labels)
-    out = samples.select("ts", "instance", "bean", "value", rule_no.alias("rule_no"), name.alias("metric_name"),
-                         mtype.alias("metric_type"), labels.alias("labels"))
-    return out.filter(F.col("rule_no").isNotNull())
+        name = F.when(this, F.lower(_safe_name(_substitute(bean, full, template)))).otherwise(name)
+        mtype = F.when(this, F.lit(kind)).otherwise(mtype)
+        labels = F.when(this, map_keep_last(entries)).otherwise(labels)
+    return matched.select("ts", "instance", "bean", "value", "rule_no", name.alias("metric_name"),
+                          mtype.alias("metric_type"), labels.alias("labels"))
 
 
 def _clean_series(samples: DataFrame) -> DataFrame:

@@ -33,6 +33,28 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], value
     return _running(df, keys, order, value, out, bucket, F.sum)
 
 
+def running_sums(df: DataFrame, keys: list[str], order: list[Column | str], values: dict[str, Column],
+                 bucket: Column) -> DataFrame:
+    """Several running sums over the same keys and order in one pass: ``{out: value}``."""
+    x = df.withColumn("_bucket", bucket)
+    names = list(values)
+    for i, n in enumerate(names):
+        x = x.withColumn(f"_v{i}", values[n])
+    in_bucket = Window.partitionBy(*keys, "_bucket")
+    upto = in_bucket.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    x = x.select("*", *[F.sum(f"_v{i}").over(upto).alias(f"_l{i}") for i in range(len(names))],
+                 *[F.sum(f"_v{i}").over(in_bucket).alias(f"_t{i}") for i in range(len(names))])
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = x.groupBy(*keys, "_bucket").agg(*[F.max(f"_t{i}").alias(f"_t{i}") for i in range(len(names))])
+    carry = carry.select(*keys, "_bucket", *[F.sum(f"_t{i}").over(before).alias(f"_c{i}") for i in range(len(names))])
+    joined = _null_safe_join(x, carry, keys + ["_bucket"])
+    for i, n in enumerate(names):
+        zero = F.lit(0).cast(joined.schema[f"_l{i}"].dataType)
+        joined = joined.withColumn(n, F.col(f"_l{i}") + F.coalesce(F.col(f"_c{i}"), zero))
+    helpers = ["_bucket"] + [f"_{p}{i}" for p in "vltc" for i in range(len(names))]
+    return joined.drop(*helpers)
+
+
 def running_max(df: DataFrame, keys: list[str], order: list[Column | str], value: Column,
                 out: str, bucket: Column) -> DataFrame:
     """Add ``out``: the greatest non-null ``value`` over rows of the same keys up to and including this row."""

@@ -10,6 +10,7 @@ from tallyspark.plans.common import table
 from tallyspark.session import new_state_dir, use_utc
 from tallyspark.sinks.documents import console_tap, write_daily_index
 from tallyspark.sources.logs import read_log_files
+from tallyspark.sources.tables import spread
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def broker_log_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.normalize_metrics(table(spark, tables_dir, "metric_samples"))
+    return M.normalize_metrics(spread(table(spark, tables_dir, "metric_samples")))
 
 
 def metric_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

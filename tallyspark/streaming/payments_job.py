@@ -31,10 +31,19 @@ def merchant_updates(payments: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source: dict, sink: dict, checkpoint: str, normalized: bool = False,
-          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the job. ``normalized`` reads all three message spellings instead of the job's own names."""
+          available_now: bool = True, max_files_per_trigger: int | None = None,
+          spread_to: int | None = None) -> StreamingQuery:
+    """Start the job. ``normalized`` reads all three message spellings instead of the job's own names.
+
+    ``spread_to`` repartitions each micro-batch before decoding, for sources
+    with fewer partitions than cores (a few files); Kafka topics with many
+    partitions do not need it.
+    """
     envelope = read_topic_stream(spark, source, max_files_per_trigger)
-    payments = P.normalize_payments(envelope) if normalized else P.merchant_amounts(envelope)
+    if spread_to:
+        envelope = envelope.repartition(spread_to)
+    payments = (P.normalize_payments(envelope, ["merchant_id", "amount"]) if normalized
+                else P.merchant_amounts(envelope))
     topic = TopicSink(sink)
     writer = (merchant_updates(payments).writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: topic.write(df, batch_id))

@@ -94,11 +94,17 @@ def write_totals(tables: SalesTables, totals: DataFrame, batch_id: int) -> None:
 
 
 def start(spark: SparkSession, source: dict, target_root: str, checkpoint: str, available_now: bool = True,
-          max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Create the tables, then start the record query and the totals query."""
+          max_files_per_trigger: int | None = None, spread_to: int | None = None) -> list[StreamingQuery]:
+    """Create the tables, then start the record query and the totals query.
+
+    ``spread_to`` repartitions each micro-batch before decoding, for sources
+    with fewer partitions than cores.
+    """
     tables = SalesTables(target_root)
     tables.ensure(spark)
     envelope = read_topic_stream(spark, source, max_files_per_trigger)
+    if spread_to:
+        envelope = envelope.repartition(spread_to)
     decoded = S.decode_sales(envelope)
 
     def trig(w):

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tallyspark.operators.ordered import next_values, previous_value, running_max, running_sum
+from tallyspark.operators.ordered import next_values, previous_value, running_max, running_sum, running_sums
 
 
 def make_rows(seed=7, n=600):
@@ -43,6 +43,8 @@ def test_scans_match_brute_force(spark):
     x = running_max(x, ["k"], order, F.col("v"), "best", bucket)
     x = previous_value(x, ["k"], order, F.col("v"), "prev", bucket)
     x = next_values(x, ["k"], order, F.col("v"), 2, "nxt", bucket)
+    x = running_sums(x, ["k"], order, {"run2": F.col("v").cast("long"), "n": F.lit(1)}, bucket)
     got = {r["id"]: (r["run"], r["best"], r["prev"], r["nxt1"], r["nxt2"]) for r in x.collect()}
     assert got == brute(rows)
+    assert all(r["run2"] == r["run"] for r in x.collect())
     assert x.count() == len(rows)
