@@ -13,10 +13,15 @@ def index_table(path: str, id_col: str = "doc_id", order: list[str] | None = Non
 
 
 def write_daily_index(docs: DataFrame, path: str, index_col: str = "index_name") -> None:
-    """Write documents into one folder per index name (for example one per day)."""
-    docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(index_col).parquet(path)
+    """Append documents into one folder per index name (for example one per day)."""
+    docs.write.mode("append").partitionBy(index_col).parquet(path)
 
 
 def console_tap(df: DataFrame, rows: int = 20) -> None:
     """Print records, as a debugging tap on a pipeline."""
     df.show(rows, truncate=False)
+
+
+def console_stream(df: DataFrame, mode: str = "append", rows: int = 20):
+    """Print each micro-batch of a streaming DataFrame (a debugging tap); returns the query."""
+    return df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", False).start()

@@ -27,8 +27,8 @@ class TopicSink:
         return f"{self.target['path'].rstrip('/')}/{self.target['topic']}"
 
     def messages(self, spark: SparkSession) -> DataFrame:
-        """Every message written offline, with the batch it was written in."""
-        return spark.read.parquet(self._path())
+        """Every message written offline, with the batch it was written in (replays counted once)."""
+        return spark.read.parquet(self._path()).dropDuplicates()
 
     def latest_per_key(self, spark: SparkSession) -> DataFrame:
         """The last message per key: the state a compacted topic converges to."""

@@ -47,11 +47,11 @@ def test_payments_job_resumes_with_the_batch_totals(spark, data_root):
     want = P.merchant_totals(P.merchant_amounts(spark.read.parquet(table))).collect()
     ok, msg = rows_equal([tuple(r) for r in got], [tuple(r) for r in want])
     assert ok, msg
-    before = TopicSink(sink).messages(spark).count()
-    TopicSink(sink).write(spark.createDataFrame([("m", "{}")], "key string, value string"), 0)
-    TopicSink(sink).write(spark.createDataFrame([("m", "{}")], "key string, value string"), 0)
-    assert TopicSink(sink).messages(spark).filter("batch = 0").count() == 1
-    assert TopicSink(sink).messages(spark).count() <= before + 1
+    before = payments_job.final_state(spark, sink).collect()
+    replay = TopicSink(sink).messages(spark).filter("batch = 0").drop("batch", "topic")
+    TopicSink(sink).write(replay, 0)
+    after = payments_job.final_state(spark, sink).collect()
+    assert sorted(map(tuple, before), key=str) == sorted(map(tuple, after), key=str)
 
 
 def test_sales_job_tables_equal_batch_results(spark, data_root):
