@@ -135,7 +135,7 @@ def user_paths(clicks: DataFrame, length: int = 3, k: int = 20) -> DataFrame:
     """The k most frequent runs of ``length`` consecutive event types in users' histories."""
     e = clicks.filter(F.col("user_id").isNotNull()).select("user_id", "event_id", "event_type", "ts")
     nxt = next_values(e, ["user_id"], ["ts", "event_id"], F.col("event_type"), length - 1, "_next",
-                      F.date_trunc("day", "ts"))
+                      F.date_trunc("hour", "ts"))
     parts = [F.col("event_type")] + [F.col(f"_next{i}") for i in range(1, length)]
     paths = nxt.filter(F.col(f"_next{length - 1}").isNotNull()).select(F.concat_ws(">", *parts).alias("path"))
     counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("occurrences"))

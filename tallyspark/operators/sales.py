@@ -224,14 +224,25 @@ def validate_sales(sales: DataFrame, rules: list[tuple[str, Column]] | None = No
     return sales.withColumn("failed_rules", failed).withColumn("valid", F.size("failed_rules") == 0)
 
 
+def _per_customer(sales: DataFrame, keys: list[str]) -> DataFrame:
+    """Counted sales pre-aggregated per (keys, customer): exact amount and count.
+
+    Summing before the join to shoppers turns a customer with a huge share of
+    sales into one row per group, so the join never meets a hot key.
+    """
+    c = counted_sales(sales)
+    return c.groupBy(*keys, "customer_id").agg(F.sum(exact("total_amount")).alias("amount"),
+                                               F.count(F.lit(1)).alias("n"))
+
+
 def daily_sales_by_dimension(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Daily totals by category, by customer region and by customer segment, in one pass."""
-    c = counted_sales(sales).select("sale_date", "product_category", "customer_id", exact("total_amount").alias("amount"))
+    c = _per_customer(sales, ["sale_date", "product_category"])
     people = shoppers.select("customer_id", "region", "segment")
     x = c.join(people, "customer_id", "left")
     g = x.groupingSets([["sale_date", "product_category"], ["sale_date", "region"], ["sale_date", "segment"]],
                        "sale_date", "product_category", "region", "segment").agg(
-        F.sum("amount").cast("double").alias("total_sales"), F.count(F.lit(1)).alias("sales_count"),
+        F.sum("amount").cast("double").alias("total_sales"), F.sum("n").alias("sales_count"),
         F.grouping("product_category").alias("_gc"), F.grouping("region").alias("_gr"))
     dimension = (F.when(F.col("_gc") == 0, F.lit("category"))
                  .when(F.col("_gr") == 0, F.lit("region")).otherwise(F.lit("segment")))
@@ -255,9 +266,8 @@ def fiscal_sales(sales: DataFrame, start_month: int = 4) -> DataFrame:
 
 def sales_hierarchy(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Monthly subtotals down category → brand and region → nation, from one grouping-sets pass."""
-    c = counted_sales(sales).select(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
-                                    "product_category", "product_brand", "customer_id",
-                                    exact("total_amount").alias("amount"))
+    c = _per_customer(sales.withColumn("year", F.year("transaction_date")).withColumn("month", F.month("transaction_date")),
+                      ["year", "month", "product_category", "product_brand"])
     x = c.join(shoppers.select("customer_id", "region", "nation"), "customer_id", "left")
     dims = ["product_category", "product_brand", "region", "nation"]
     g = x.groupingSets([["year", "month"],
@@ -283,10 +293,10 @@ def sales_hierarchy(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 def regional_performance(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Revenue, sale count, share of region and rank per nation within its region."""
-    c = counted_sales(sales).select("customer_id", exact("total_amount").alias("amount"))
+    c = _per_customer(sales, [])
     x = c.join(shoppers.select("customer_id", "region", "nation"), "customer_id", "left")
     per_nation = x.groupBy("region", "nation").agg(F.sum("amount").alias("revenue_exact"),
-                                                   F.count(F.lit(1)).alias("sales_count"))
+                                                   F.sum("n").alias("sales_count"))
     region = Window.partitionBy("region")
     region_total = F.sum("revenue_exact").over(region)
     share = F.round(F.try_divide(F.col("revenue_exact").cast("double"), region_total.cast("double")), 6)
