@@ -1,9 +1,10 @@
 """Strictly typed reads of JSON message values, evaluated in the JVM.
 
-A value is parsed once into a VARIANT, and each field of interest and its JSON
-type are added as columns of their own. Catalyst keeps those projections
-apart (it does not inline costly expressions used more than once), so the
-text is parsed once per row however many fields are read. A field is read
+A value is parsed once, in a streaming pass that reads only the fields of
+interest, each into a small VARIANT; those fields and their JSON types are
+added as columns of their own. Catalyst keeps those projections apart (it does
+not inline costly expressions used more than once), so the text is parsed once
+per row however many fields are read. A field is read
 only when its JSON type is the one asked for: a number sent where text is
 expected comes out null instead of as its digits, and type errors can be told
 apart from absent fields.
@@ -54,6 +55,10 @@ def kind_allows(kind: str, jtype: Column) -> Column:
 class JsonObjects:
     """A DataFrame whose ``value`` column has been parsed as one JSON object per row.
 
+    One streaming parse (``from_json`` with a VARIANT per wanted field) reads
+    only the named fields and skips the rest of the message; each field keeps
+    its JSON type. With ``with_keys`` a second, keys-only parse lists the
+    object's top-level keys, which also tells objects apart from other JSON.
     ``df`` carries helper columns (prefixed ``_j``); the accessors return
     columns over them, and ``drop`` removes them.
     """
@@ -62,14 +67,12 @@ class JsonObjects:
         self.names = list(dict.fromkeys(names))
         self._index = {n: i for i, n in enumerate(self.names)}
         x = df.withColumn("_jtext", utf8_text(F.col(value)))
-        x = x.withColumn("_jraw", F.try_parse_json("_jtext"))
-        as_map = F.try_variant_get("_jraw", "$", "map<string,variant>")
-        whole = F.rtrim("_jtext").endswith("}") & as_map.isNotNull()
-        x = x.withColumn("_jobj", F.when(whole, F.col("_jraw")))
+        schema = ", ".join("`" + n.replace("`", "``") + "` variant" for n in self.names) or "_none variant"
+        whole = F.rtrim("_jtext").endswith("}")
+        x = x.withColumn("_jrec", F.when(whole, F.from_json("_jtext", schema)))
         if with_keys:
-            x = x.withColumn("_jkeys", F.map_keys(F.try_variant_get("_jobj", "$", "map<string,variant>")))
-        x = x.select("*", *[F.try_variant_get("_jobj", _path(n), "variant").alias(f"_jf{i}")
-                            for i, n in enumerate(self.names)])
+            x = x.withColumn("_jkeys", F.when(whole, F.json_object_keys("_jtext")))
+        x = x.select("*", *[F.col("_jrec")[n].alias(f"_jf{i}") for i, n in enumerate(self.names)])
         x = x.select("*", *[F.schema_of_variant(f"_jf{i}").alias(f"_jt{i}") for i in range(len(self.names))])
         self.df = x
 
@@ -80,8 +83,9 @@ class JsonObjects:
         return df.drop(*[c for c in self.helper_columns() if c in df.columns])
 
     @property
-    def obj(self) -> Column:
-        return F.col("_jobj")
+    def is_object(self) -> Column:
+        """True when the text is one JSON object (needs ``with_keys``)."""
+        return F.col("_jkeys").isNotNull()
 
     @property
     def keys(self) -> Column:

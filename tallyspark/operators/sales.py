@@ -84,7 +84,7 @@ def decode_sales(envelope: DataFrame, columns: list[str] | None = None,
     types_ok = F.lit(True)
     for name, _, kind in SALE_FIELDS:
         types_ok = types_ok & js.allows(name, kind)
-    reason = (F.when(js.obj.isNull(), F.lit("not_json"))
+    reason = (F.when(~js.is_object, F.lit("not_json"))
               .when(unknown, F.lit("unknown_field"))
               .when(~types_ok, F.lit("type_mismatch")))
     raw_time, ts, flagged = sale_event_time(js)
