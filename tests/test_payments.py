@@ -53,3 +53,70 @@ def test_outliers(spark):
     assert flagged == [1000.0]
     solo = [r for r in rows if r["merchant_id"] == "solo"][0]
     assert solo["stddev_amount"] is None and solo["z_score"] is None and solo["is_outlier"] is False
+
+
+def py_normalize(raw):
+    """Plain-Python reading of the normalization rules (for the brute-force comparison)."""
+    try:
+        obj = json.loads(raw.decode("utf-8")) if raw is not None else None
+    except (UnicodeDecodeError, ValueError):
+        obj = None
+    if not isinstance(obj, dict):
+        obj = {}
+
+    def text(*names):
+        for n in names:
+            v = obj.get(n)
+            if isinstance(v, str):
+                return v
+        return None
+
+    def num(*names):
+        for n in names:
+            v = obj.get(n)
+            if isinstance(v, (int, float)) and not isinstance(v, bool):
+                return v
+        return None
+
+    def flag(*names):
+        for n in names:
+            v = obj.get(n)
+            if isinstance(v, bool):
+                return v
+            if isinstance(v, str) and v.lower() in ("true", "false"):
+                return v.lower() == "true"
+        return None
+
+    t = num("transactionTime", "transaction_time")
+    ts = None
+    if t is not None:
+        micros = int(t * (1000000 if t < 100000000000 else 1000))
+        ts = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+    amount = num("amount")
+    return (text("transactionId", "transaction_id"), text("userId", "user_id"), text("merchantId", "merchant_id"),
+            None if amount is None else float(amount), ts, text("transactionType", "transaction_type"),
+            text("location"), text("paymentMethod", "payment_method"),
+            flag("international", "IsInternational", "is_international_txn"), text("currency"))
+
+
+def test_normalize_matches_bruteforce(spark):
+    import random
+
+    rnd = random.Random(7)
+    values = []
+    for i in range(300):
+        m = dict(rnd.choice(SPELLINGS))
+        for _ in range(rnd.randint(0, 3)):
+            k = rnd.choice(list(m) + ["merchantId", "IsInternational", "international"])
+            m[k] = rnd.choice([None, 12, 3.5, "TRUE", "no", True, False, [1], "m-1"])
+        raw = json.dumps(m).encode()
+        if rnd.random() < 0.1:
+            raw = raw[: rnd.randint(1, len(raw) - 1)]
+        values.append(raw)
+    rows = P.normalize_payments(envelope(spark, values)).orderBy("offset").collect()
+    for r, raw in zip(rows, values):
+        got = tuple(r)[2:]
+        ts = got[4]
+        if ts is not None and ts.tzinfo is not None:
+            got = got[:4] + (ts.astimezone(dt.timezone.utc).replace(tzinfo=None),) + got[5:]
+        assert got == py_normalize(raw), raw
