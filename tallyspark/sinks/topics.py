@@ -11,6 +11,15 @@ from tallyspark.sinks.changelog import ChangelogTable
 class TopicSink:
     """``{"format": "kafka", "servers": ..., "topic": ...}`` or ``{"format": "files", "path": ..., "topic": ...}``."""
 
+    @staticmethod
+    def union_topics(streams_by_topic: dict[str, DataFrame]) -> DataFrame:
+        """One DataFrame of (topic, key, value) from several message DataFrames keyed by their topic."""
+        out = None
+        for topic, df in streams_by_topic.items():
+            part = df.select(F.lit(topic).alias("topic"), F.col("key").cast("string"), F.col("value").cast("string"))
+            out = part if out is None else out.unionByName(part)
+        return out
+
     def __init__(self, target: dict):
         self.target = target
 
@@ -23,6 +32,16 @@ class TopicSink:
             return
         ChangelogTable(self._path(), ["key"]).write(out.withColumn("topic", F.lit(self.target["topic"])), batch_id)
 
+    def write_routed(self, messages: DataFrame, batch_id: int) -> None:
+        """Publish (topic, key, value) rows, each to the topic it names (derived events to their own topics)."""
+        out = messages.select("topic", F.col("key").cast("string"), F.col("value").cast("string"))
+        if self.target.get("format") == "kafka":
+            out.write.format("kafka").option("kafka.bootstrap.servers", self.target["servers"]).save()
+            return
+        root = self.target["path"].rstrip("/")
+        out.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+            "topic", "batch").parquet(f"{root}/routed")
+
     def _path(self) -> str:
         return f"{self.target['path'].rstrip('/')}/{self.target['topic']}"
 

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.operators import sales as S
 from tallyspark.sinks.changelog import ChangelogTable
+from tallyspark.sinks.documents import console_tap
 from tallyspark.sources.topics import read_topic_stream
 
 TRANSACTION_SCHEMA = T.StructType([
@@ -65,9 +66,11 @@ class SalesTables:
             table.ensure(spark, TOTAL_SCHEMAS[name])
 
 
-def _write_records(tables: SalesTables, decoded: DataFrame, batch_id: int) -> None:
+def _write_records(tables: SalesTables, decoded: DataFrame, batch_id: int, tap_rows: int = 0) -> None:
     decoded = decoded.persist()
     try:
+        if tap_rows:
+            console_tap(decoded.filter(F.col("reject_reason").isNull()).select(*S.SALE_COLUMNS), tap_rows)
         bad = decoded.filter(F.col("reject_reason").isNotNull()).select(
             "partition", "offset", F.col("key").cast("string").alias("key"), "value", F.col("reject_reason").alias("reason"))
         tables.quarantine.write(bad, batch_id)
@@ -94,11 +97,13 @@ def write_totals(tables: SalesTables, totals: DataFrame, batch_id: int) -> None:
 
 
 def start(spark: SparkSession, source: dict, target_root: str, checkpoint: str, available_now: bool = True,
-          max_files_per_trigger: int | None = None, spread_to: int | None = None) -> list[StreamingQuery]:
+          max_files_per_trigger: int | None = None, spread_to: int | None = None,
+          tap_rows: int = 0) -> list[StreamingQuery]:
     """Create the tables, then start the record query and the totals query.
 
     ``spread_to`` repartitions each micro-batch before decoding, for sources
-    with fewer partitions than cores.
+    with fewer partitions than cores. ``tap_rows`` > 0 prints that many
+    decoded sales of each micro-batch.
     """
     tables = SalesTables(target_root)
     tables.ensure(spark)
@@ -110,7 +115,7 @@ def start(spark: SparkSession, source: dict, target_root: str, checkpoint: str,
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
 
-    records = trig(decoded.writeStream.foreachBatch(lambda df, b: _write_records(tables, df, b))
+    records = trig(decoded.writeStream.foreachBatch(lambda df, b: _write_records(tables, df, b, tap_rows))
                    .option("checkpointLocation", f"{checkpoint}/records")).start()
     sales = decoded.filter(F.col("reject_reason").isNull())
     totals = trig(S.sales_totals_by_grain(sales).writeStream.outputMode("update")

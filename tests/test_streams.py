@@ -97,3 +97,14 @@ def test_user_state_stream_equals_batch(spark, data_root):
     want = user_state(spark, folder).collect()
     ok, msg = rows_equal([tuple(r) for r in got], [tuple(r) for r in want])
     assert ok, msg
+
+
+def test_routed_messages_land_in_their_topics(spark):
+    work = tempfile.mkdtemp(prefix="routed-")
+    a = spark.createDataFrame([("k1", "{}")], "key string, value string")
+    b = spark.createDataFrame([("k2", "{}"), ("k3", "{}")], "key string, value string")
+    sink = TopicSink({"format": "files", "path": work, "topic": "unused"})
+    sink.write_routed(TopicSink.union_topics({"transaction_anomalies": a, "transaction_aggregates": b}), 0)
+    got = {r["topic"]: r["n"] for r in spark.read.parquet(f"{work}/routed").groupBy("topic").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    assert got == {"transaction_anomalies": 1, "transaction_aggregates": 2}
