@@ -11,7 +11,8 @@ from tallyspark.plans.common import sales, table
 from tallyspark.session import new_state_dir
 from tallyspark.sinks.documents import index_table
 from tallyspark.sources.tables import spread
-from tallyspark.streaming.sales_job import GRAIN_TABLE, SalesTables, write_totals
+from tallyspark.streaming import sales_job
+from tallyspark.streaming.sales_job import SalesTables, write_totals
 
 # The sale fields that the totals read.
 TOTALS = ["product_category", "total_amount", "transaction_date"]
@@ -72,15 +73,7 @@ def sales_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = SalesTables(f"{new_state_dir(spark, 'sales-totals')}/tables")
     tables.ensure(spark)
     write_totals(tables, totals, 0)
-    rows = None
-    for grain, name in GRAIN_TABLE.items():
-        cur = tables.totals[name].current(spark)
-        part = cur.select(F.lit(grain).alias("grain"), *[
-            (F.col(c) if c in cur.columns else F.lit(None).cast(t)).alias(c)
-            for c, t in (("transaction_date", "date"), ("category", "string"), ("year", "int"), ("month", "int"))],
-            "total_sales")
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+    return sales_job.totals(spark, tables.root)
 
 
 def sales_per_day_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,6 +124,20 @@ def start(spark: SparkSession, source: dict, target_root: str, checkpoint: str,
     return [records, totals]
 
 
+def totals(spark: SparkSession, target_root: str) -> DataFrame:
+    """The three current total tables as (grain, transaction_date, category, year, month, total_sales)."""
+    tables = SalesTables(target_root)
+    rows = None
+    for grain, name in GRAIN_TABLE.items():
+        cur = tables.totals[name].current(spark)
+        part = cur.select(F.lit(grain).alias("grain"), *[
+            (F.col(c) if c in cur.columns else F.lit(None).cast(t)).alias(c)
+            for c, t in (("transaction_date", "date"), ("category", "string"), ("year", "int"), ("month", "int"))],
+            "total_sales")
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
 def transactions(spark: SparkSession, target_root: str) -> DataFrame:
     """The current transactions table."""
     cur = SalesTables(target_root).transactions.current(spark)

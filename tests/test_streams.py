@@ -108,3 +108,13 @@ def test_routed_messages_land_in_their_topics(spark):
     got = {r["topic"]: r["n"] for r in spark.read.parquet(f"{work}/routed").groupBy("topic").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     assert got == {"transaction_anomalies": 1, "transaction_aggregates": 2}
+
+
+def test_stream_totals_equal_batch_totals(spark, data_root):
+    from tallyspark.plans.sales import sales_totals_upsert
+    from tallyspark.plans.streams import sales_stream_totals
+
+    folder = os.path.join(data_root, "sf0.001")
+    ok, msg = rows_equal([tuple(r) for r in sales_stream_totals(spark, folder).collect()],
+                         [tuple(r) for r in sales_totals_upsert(spark, folder).collect()])
+    assert ok, msg
