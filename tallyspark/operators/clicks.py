@@ -217,21 +217,20 @@ def _latency(clicks: DataFrame) -> DataFrame:
     return clicks.select(F.date_trunc("hour", "ts").alias("hour_start"), latency.alias("latency"))
 
 
-def _rank_weight(p: float, rank: Column, n: Column) -> Column:
-    """Weight of the row at ``rank`` in percentile ``p`` of n sorted values (position 1 + p(n - 1))."""
-    pos = F.lit(p) * (n - 1) + 1
-    lo = F.floor(pos)
-    frac = pos - lo
-    return (F.when(rank == lo, 1 - frac).otherwise(F.lit(0.0))
-            + F.when(rank == lo + 1, frac).otherwise(F.lit(0.0)))
+def _percentile_position(p: float, n: Column) -> tuple[Column, Column]:
+    """(lower rank, fraction) of percentile ``p`` among n sorted values, at 1-based position 1 + p(n - 1)."""
+    offset = F.lit(p) * (n - 1)
+    below = F.floor(offset)
+    return below + 1, offset - below
 
 
 def processing_latency(clicks: DataFrame) -> DataFrame:
     """Per hour of event time: count, mean, median, p95 and max of ingest minus event time, exactly.
 
-    Percentiles interpolate between the closest ranks. One sort per hour gives
-    the ranks (it spills to disk rather than holding every value in memory);
-    only the rows at the percentile ranks go on to the final aggregate.
+    Percentiles interpolate linearly between the closest ranks:
+    lo + (hi - lo) * fraction. One sort per hour gives the ranks (it spills
+    to disk rather than holding every value in memory); only the rows at the
+    percentile ranks go on to the final aggregate.
     """
     x = _latency(clicks)
     hour = Window.partitionBy("hour_start")
@@ -242,14 +241,15 @@ def processing_latency(clicks: DataFrame) -> DataFrame:
         (F.sum(F.col("latency").cast("decimal(38,6)")).over(hour).cast("double")
          / F.count(F.lit(1)).over(hour)).alias("_mean"),
         F.max("latency").over(hour).alias("_max"))
-    ranked = ranked.select("*", _rank_weight(0.5, F.col("_r"), F.col("_n")).alias("_w50"),
-                           _rank_weight(0.95, F.col("_r"), F.col("_n")).alias("_w95"))
-    near = ranked.filter((F.col("_w50") > 0) | (F.col("_w95") > 0) | (F.col("_r") == 1))
-    return near.groupBy("hour_start").agg(
-        F.max("_n").alias("events"), F.max("_mean").alias("mean_s"),
-        F.sum(F.col("latency") * F.col("_w50")).alias("p50_s"),
-        F.sum(F.col("latency") * F.col("_w95")).alias("p95_s"),
-        F.max("_max").alias("max_s"))
+    picks, near = [], F.lit(False)
+    for name, p in (("p50_s", 0.5), ("p95_s", 0.95)):
+        lo, frac = _percentile_position(p, F.col("_n"))
+        near = near | (F.col("_r") == lo) | (F.col("_r") == lo + 1)
+        low = F.max(F.when(F.col("_r") == lo, F.col("latency")))
+        high = F.coalesce(F.max(F.when(F.col("_r") == lo + 1, F.col("latency"))), low)
+        picks.append((low + (high - low) * F.max(frac)).alias(name))
+    return ranked.filter(near).groupBy("hour_start").agg(
+        F.max("_n").alias("events"), F.max("_mean").alias("mean_s"), *picks, F.max("_max").alias("max_s"))
 
 
 def processing_latency_approx(clicks: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -2,6 +2,8 @@
 
 Each statement is written independently of the Spark code, in a second
 engine, and the tests compare the two. The session time zone must be UTC.
+Doubles enter decimals through their shortest text and decimal results leave
+through text, so both conversions are correctly rounded, as in Spark.
 """
 
 from __future__ import annotations
@@ -53,11 +55,11 @@ WITH raw AS (
     CASE WHEN j_cat = 'VARCHAR' THEN json_extract_string(t, '$.productCategory') END AS product_category,
     CASE WHEN j_brand = 'VARCHAR' THEN json_extract_string(t, '$.productBrand') END AS product_brand,
     CASE WHEN j_cust = 'VARCHAR' THEN json_extract_string(t, '$.customerId') END AS customer_id,
-    CASE WHEN j_price IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.productPrice')::DOUBLE END AS product_price,
+    CASE WHEN j_price IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.productPrice')::VARCHAR::DOUBLE END AS product_price,
     CASE WHEN j_qty IN ('UBIGINT', 'BIGINT') THEN json_extract(t, '$.productQuantity')::INTEGER END AS product_quantity,
-    CASE WHEN j_total IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.totalAmount')::DOUBLE END AS total_amount,
+    CASE WHEN j_total IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.totalAmount')::VARCHAR::DOUBLE END AS total_amount,
     CASE WHEN j_date = 'VARCHAR' THEN json_extract_string(t, '$.transactionDate') END AS date_text,
-    CASE WHEN j_date IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.transactionDate')::DOUBLE END AS date_ms
+    CASE WHEN j_date IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.transactionDate')::VARCHAR::DOUBLE END AS date_ms
   FROM judged
 ), sales AS (
   SELECT *,
@@ -75,19 +77,19 @@ WITH raw AS (
 """
 
 SALES_PER_DAY = DECODED_SALES + """
-SELECT sale_date AS transaction_date, sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_sales
+SELECT sale_date AS transaction_date, sum(total_amount::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS total_sales
 FROM counted GROUP BY 1
 """
 
 SALES_PER_CATEGORY = DECODED_SALES + """
 SELECT sale_date AS transaction_date, product_category AS category,
-       sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_sales
+       sum(total_amount::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS total_sales
 FROM counted GROUP BY 1, 2
 """
 
 SALES_PER_MONTH = DECODED_SALES + """
 SELECT year(sale_date)::INTEGER AS year, month(sale_date)::INTEGER AS month,
-       sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_sales
+       sum(total_amount::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS total_sales
 FROM counted GROUP BY 1, 2
 """
 
@@ -96,19 +98,19 @@ SELECT "partition", "offset", decode(key) AS key, value, reason FROM fields WHER
 """
 
 SALES_PER_DAY_BY_ARRIVAL = DECODED_SALES + """
-SELECT CAST("timestamp" AS DATE) AS arrival_date, sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_sales,
+SELECT CAST("timestamp" AS DATE) AS arrival_date, sum(total_amount::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS total_sales,
        count(*) AS sales_count
 FROM sales GROUP BY 1
 """
 
 REGIONAL_PERFORMANCE = DECODED_SALES + """
 , per_nation AS (
-  SELECT s.region, s.nation, sum(c.total_amount::DECIMAL(38,18)) AS revenue, count(*) AS sales_count
+  SELECT s.region, s.nation, sum(c.total_amount::VARCHAR::DECIMAL(38,18)) AS revenue, count(*) AS sales_count
   FROM counted c LEFT JOIN shoppers s ON s.customer_id = c.customer_id GROUP BY 1, 2
 )
-SELECT region, nation, revenue::DOUBLE AS revenue, sales_count,
+SELECT region, nation, revenue::VARCHAR::DOUBLE AS revenue, sales_count,
        CASE WHEN sum(revenue) OVER (PARTITION BY region) <> 0
-            THEN round((revenue / sum(revenue) OVER (PARTITION BY region))::DOUBLE, 6) END AS share,
+            THEN round((revenue / sum(revenue) OVER (PARTITION BY region))::VARCHAR::DOUBLE, 6) END AS share,
        (rank() OVER (PARTITION BY region ORDER BY revenue DESC))::INTEGER AS rank
 FROM per_nation
 """
@@ -125,7 +127,7 @@ WITH raw AS (
   SELECT "partition", "offset",
     coalesce(CASE WHEN json_type(t, '$.merchantId') = 'VARCHAR' THEN json_extract_string(t, '$.merchantId') END,
              CASE WHEN json_type(t, '$.merchant_id') = 'VARCHAR' THEN json_extract_string(t, '$.merchant_id') END) AS merchant_id,
-    CASE WHEN json_type(t, '$.amount') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.amount')::DOUBLE END AS amount,
+    CASE WHEN json_type(t, '$.amount') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.amount')::VARCHAR::DOUBLE END AS amount,
     coalesce(CASE WHEN json_type(t, '$.currency') = 'VARCHAR' THEN json_extract_string(t, '$.currency') END) AS currency,
     coalesce(CASE WHEN json_type(t, '$.transactionType') = 'VARCHAR' THEN json_extract_string(t, '$.transactionType') END,
              CASE WHEN json_type(t, '$.transaction_type') = 'VARCHAR' THEN json_extract_string(t, '$.transaction_type') END) AS transaction_type
@@ -134,12 +136,12 @@ WITH raw AS (
 """
 
 MERCHANT_TOTALS = NORMALIZED_PAYMENTS + """
-SELECT merchant_id, sum(amount::DECIMAL(38,18))::DOUBLE AS total_amount, count(*) AS transaction_count
+SELECT merchant_id, sum(amount::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS total_amount, count(*) AS transaction_count
 FROM payments GROUP BY 1
 """
 
 MERCHANT_CURRENCY_TOTALS = NORMALIZED_PAYMENTS + """
-SELECT merchant_id, currency, transaction_type, sum(amount::DECIMAL(38,18))::DOUBLE AS total_amount,
+SELECT merchant_id, currency, transaction_type, sum(amount::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS total_amount,
        count(*) AS transaction_count
 FROM payments GROUP BY 1, 2, 3
 """
@@ -205,7 +207,7 @@ USER_SESSIONS = FIRST_CLICKS + """
   SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS sid FROM gaps
 )
 SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS event_count,
-       coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::DECIMAL(38,18) * quantity END), 0)::DOUBLE AS revenue
+       coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::VARCHAR::DECIMAL(38,18) * quantity END), 0)::VARCHAR::DOUBLE AS revenue
 FROM numbered GROUP BY user_id, sid
 """
 
@@ -218,7 +220,7 @@ USER_STATE = FIRST_CLICKS + """
 )
 SELECT event_id, user_id, ts,
        count(*) OVER s AS state_count,
-       coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::DECIMAL(38,18) * quantity END) OVER s, 0)::DOUBLE
+       coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::VARCHAR::DECIMAL(38,18) * quantity END) OVER s, 0)::VARCHAR::DOUBLE
          AS state_spend
 FROM numbered
 WINDOW s AS (PARTITION BY user_id, sid ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
@@ -263,26 +265,26 @@ FROM counts
 ORDER_METRICS = """
 WITH l AS (SELECT DISTINCT ON (order_id, line_no) * FROM order_lines)
 SELECT order_id, count(*) AS line_count, sum(quantity)::BIGINT AS item_count,
-  sum(unit_price::DECIMAL(38,18) * quantity)::DOUBLE AS gross,
-  sum(coalesce(discount::DECIMAL(38,18), 0))::DOUBLE AS discount,
-  sum((unit_price::DECIMAL(38,18) * quantity - coalesce(discount::DECIMAL(38,18), 0))::DECIMAL(28,10) * tax_rate::DECIMAL(10,8))::DOUBLE AS tax,
-  sum(shipping_fee::DECIMAL(38,18))::DOUBLE AS shipping,
-  (sum(unit_price::DECIMAL(38,18) * quantity - coalesce(discount::DECIMAL(38,18), 0))
-   + sum((unit_price::DECIMAL(38,18) * quantity - coalesce(discount::DECIMAL(38,18), 0))::DECIMAL(28,10) * tax_rate::DECIMAL(10,8))
-   + sum(shipping_fee::DECIMAL(38,18)))::DOUBLE AS total,
-  CASE WHEN count(*) FILTER (WHERE unit_cost IS NULL) = 0 THEN sum(unit_cost::DECIMAL(38,18) * quantity)::DOUBLE END AS cost,
+  sum(unit_price::VARCHAR::DECIMAL(38,18) * quantity)::VARCHAR::DOUBLE AS gross,
+  sum(coalesce(discount::VARCHAR::DECIMAL(38,18), 0))::VARCHAR::DOUBLE AS discount,
+  sum((unit_price::VARCHAR::DECIMAL(38,18) * quantity - coalesce(discount::VARCHAR::DECIMAL(38,18), 0))::DECIMAL(28,10) * tax_rate::VARCHAR::DECIMAL(10,8))::VARCHAR::DOUBLE AS tax,
+  sum(shipping_fee::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS shipping,
+  (sum(unit_price::VARCHAR::DECIMAL(38,18) * quantity - coalesce(discount::VARCHAR::DECIMAL(38,18), 0))
+   + sum((unit_price::VARCHAR::DECIMAL(38,18) * quantity - coalesce(discount::VARCHAR::DECIMAL(38,18), 0))::DECIMAL(28,10) * tax_rate::VARCHAR::DECIMAL(10,8))
+   + sum(shipping_fee::VARCHAR::DECIMAL(38,18)))::VARCHAR::DOUBLE AS total,
+  CASE WHEN count(*) FILTER (WHERE unit_cost IS NULL) = 0 THEN sum(unit_cost::VARCHAR::DECIMAL(38,18) * quantity)::VARCHAR::DOUBLE END AS cost,
   CASE WHEN count(*) FILTER (WHERE unit_cost IS NULL) = 0
-       THEN (sum(unit_price::DECIMAL(38,18) * quantity - coalesce(discount::DECIMAL(38,18), 0))
-             - sum(unit_cost::DECIMAL(38,18) * quantity))::DOUBLE END AS margin
+       THEN (sum(unit_price::VARCHAR::DECIMAL(38,18) * quantity - coalesce(discount::VARCHAR::DECIMAL(38,18), 0))
+             - sum(unit_cost::VARCHAR::DECIMAL(38,18) * quantity))::VARCHAR::DOUBLE END AS margin
 FROM l GROUP BY 1
 """
 
 AVG_ORDER_VALUE_BY_SEGMENT = """
 WITH l AS (SELECT DISTINCT ON (order_id, line_no) * FROM order_lines),
 o AS (SELECT order_id, min(customer_id) AS customer_id,
-             sum(unit_price::DECIMAL(38,18) * quantity - coalesce(discount::DECIMAL(38,18), 0)) AS value
+             sum(unit_price::VARCHAR::DECIMAL(38,18) * quantity - coalesce(discount::VARCHAR::DECIMAL(38,18), 0)) AS value
       FROM l GROUP BY 1)
-SELECT s.segment, count(*) AS orders, sum(o.value)::DOUBLE AS revenue, (sum(o.value) / count(*))::DOUBLE AS avg_order_value
+SELECT s.segment, count(*) AS orders, sum(o.value)::VARCHAR::DOUBLE AS revenue, (sum(o.value) / count(*))::VARCHAR::DOUBLE AS avg_order_value
 FROM o LEFT JOIN shoppers s ON s.customer_id = o.customer_id GROUP BY 1
 """
 
@@ -311,9 +313,9 @@ FROM p WHERE pts IS NOT NULL
 PERIOD_COMPARISON = SALES_PER_DAY.replace("SELECT sale_date AS transaction_date", ", daily AS (SELECT sale_date AS transaction_date", 1) + """)
 SELECT d.transaction_date, d.total_sales, a.total_sales AS prev_day_sales, b.total_sales AS prev_week_sales,
        c.total_sales AS prev_year_sales,
-       (d.total_sales::DECIMAL(38,18) - a.total_sales::DECIMAL(38,18))::DOUBLE AS day_diff,
-       (d.total_sales::DECIMAL(38,18) - b.total_sales::DECIMAL(38,18))::DOUBLE AS week_diff,
-       (d.total_sales::DECIMAL(38,18) - c.total_sales::DECIMAL(38,18))::DOUBLE AS year_diff,
+       (d.total_sales::VARCHAR::DECIMAL(38,18) - a.total_sales::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS day_diff,
+       (d.total_sales::VARCHAR::DECIMAL(38,18) - b.total_sales::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS week_diff,
+       (d.total_sales::VARCHAR::DECIMAL(38,18) - c.total_sales::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS year_diff,
        CASE WHEN a.total_sales <> 0 THEN round(d.total_sales / a.total_sales, 6) END AS day_ratio,
        CASE WHEN b.total_sales <> 0 THEN round(d.total_sales / b.total_sales, 6) END AS week_ratio,
        CASE WHEN c.total_sales <> 0 THEN round(d.total_sales / c.total_sales, 6) END AS year_ratio
@@ -324,53 +326,53 @@ LEFT JOIN daily c ON c.transaction_date = d.transaction_date - INTERVAL 12 MONTH
 """
 
 SALES_PER_CATEGORY_CUMULATIVE = DECODED_SALES + """
-, daily AS (SELECT sale_date, product_category, sum(total_amount::DECIMAL(38,18)) AS amt FROM counted GROUP BY 1, 2)
+, daily AS (SELECT sale_date, product_category, sum(total_amount::VARCHAR::DECIMAL(38,18)) AS amt FROM counted GROUP BY 1, 2)
 SELECT sale_date AS transaction_date, product_category AS category,
-       (sum(amt) OVER (PARTITION BY product_category ORDER BY sale_date))::DOUBLE AS cumulative_sales
+       (sum(amt) OVER (PARTITION BY product_category ORDER BY sale_date))::VARCHAR::DOUBLE AS cumulative_sales
 FROM daily
 """
 
 CATEGORY_RUNNING_TOTAL = DECODED_SALES + """
 SELECT "partition", "offset", product_category AS category, transaction_date, total_amount,
-       (sum(total_amount::DECIMAL(38,18)) OVER (PARTITION BY product_category
-            ORDER BY transaction_date, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE
+       (sum(total_amount::VARCHAR::DECIMAL(38,18)) OVER (PARTITION BY product_category
+            ORDER BY transaction_date, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::VARCHAR::DOUBLE
          AS running_total
 FROM counted
 """
 
 DAILY_SALES_BY_DIMENSION = DECODED_SALES + """
-, x AS (SELECT c.sale_date, c.product_category, s.region, s.segment, c.total_amount::DECIMAL(38,18) AS amt
+, x AS (SELECT c.sale_date, c.product_category, s.region, s.segment, c.total_amount::VARCHAR::DECIMAL(38,18) AS amt
         FROM counted c LEFT JOIN shoppers s ON s.customer_id = c.customer_id)
 SELECT sale_date AS transaction_date, 'category' AS dimension, product_category AS value,
-       sum(amt)::DOUBLE AS total_sales, count(*) AS sales_count FROM x GROUP BY 1, 3
+       sum(amt)::VARCHAR::DOUBLE AS total_sales, count(*) AS sales_count FROM x GROUP BY 1, 3
 UNION ALL
-SELECT sale_date, 'region', region, sum(amt)::DOUBLE, count(*) FROM x GROUP BY 1, 3
+SELECT sale_date, 'region', region, sum(amt)::VARCHAR::DOUBLE, count(*) FROM x GROUP BY 1, 3
 UNION ALL
-SELECT sale_date, 'segment', segment, sum(amt)::DOUBLE, count(*) FROM x GROUP BY 1, 3
+SELECT sale_date, 'segment', segment, sum(amt)::VARCHAR::DOUBLE, count(*) FROM x GROUP BY 1, 3
 """
 
 FISCAL_SALES = DECODED_SALES + """
-, f AS (SELECT (sale_date - INTERVAL 3 MONTH) AS shifted, total_amount::DECIMAL(38,18) AS amt FROM counted)
+, f AS (SELECT (sale_date - INTERVAL 3 MONTH) AS shifted, total_amount::VARCHAR::DECIMAL(38,18) AS amt FROM counted)
 SELECT year(shifted)::INTEGER AS fiscal_year, ((month(shifted) - 1) // 3 + 1)::INTEGER AS fiscal_quarter,
-       month(shifted)::INTEGER AS fiscal_period, sum(amt)::DOUBLE AS total_sales, count(*) AS sales_count
+       month(shifted)::INTEGER AS fiscal_period, sum(amt)::VARCHAR::DOUBLE AS total_sales, count(*) AS sales_count
 FROM f GROUP BY 1, 2, 3
 """
 
 SALES_HIERARCHY = DECODED_SALES + """
 , x AS (SELECT year(c.sale_date)::INTEGER AS year, month(c.sale_date)::INTEGER AS month, c.product_category,
-               c.product_brand, s.region, s.nation, c.total_amount::DECIMAL(38,18) AS amt
+               c.product_brand, s.region, s.nation, c.total_amount::VARCHAR::DECIMAL(38,18) AS amt
         FROM counted c LEFT JOIN shoppers s ON s.customer_id = c.customer_id)
 SELECT year, month, 'all' AS hierarchy, 0 AS depth, NULL::VARCHAR AS level1, NULL::VARCHAR AS level2,
-       sum(amt)::DOUBLE AS total_sales FROM x GROUP BY 1, 2
-UNION ALL SELECT year, month, 'product', 1, product_category, NULL, sum(amt)::DOUBLE FROM x GROUP BY 1, 2, 5
-UNION ALL SELECT year, month, 'product', 2, product_category, product_brand, sum(amt)::DOUBLE FROM x GROUP BY 1, 2, 5, 6
-UNION ALL SELECT year, month, 'geography', 1, region, NULL, sum(amt)::DOUBLE FROM x GROUP BY 1, 2, 5
-UNION ALL SELECT year, month, 'geography', 2, region, nation, sum(amt)::DOUBLE FROM x GROUP BY 1, 2, 5, 6
+       sum(amt)::VARCHAR::DOUBLE AS total_sales FROM x GROUP BY 1, 2
+UNION ALL SELECT year, month, 'product', 1, product_category, NULL, sum(amt)::VARCHAR::DOUBLE FROM x GROUP BY 1, 2, 5
+UNION ALL SELECT year, month, 'product', 2, product_category, product_brand, sum(amt)::VARCHAR::DOUBLE FROM x GROUP BY 1, 2, 5, 6
+UNION ALL SELECT year, month, 'geography', 1, region, NULL, sum(amt)::VARCHAR::DOUBLE FROM x GROUP BY 1, 2, 5
+UNION ALL SELECT year, month, 'geography', 2, region, nation, sum(amt)::VARCHAR::DOUBLE FROM x GROUP BY 1, 2, 5, 6
 """
 
 BUSINESS_DAY_SALES = DECODED_SALES + """
 SELECT CAST((transaction_date AT TIME ZONE 'America/New_York') - INTERVAL 6 HOUR AS DATE) AS business_day,
-       sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_sales, count(*) AS sales_count
+       sum(total_amount::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS total_sales, count(*) AS sales_count
 FROM counted GROUP BY 1
 """
 
@@ -378,8 +380,8 @@ SLIDING_WINDOW_METRICS = DECODED_SALES + """
 , w AS (SELECT date_trunc('minute', transaction_date) - to_minutes(k) AS window_start, total_amount
         FROM counted, range(5) t(k))
 SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS sales_count,
-       sum(total_amount::DECIMAL(38,18))::DOUBLE AS total_amount,
-       sum(total_amount::DECIMAL(38,18))::DOUBLE / count(*) AS mean_amount
+       sum(total_amount::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS total_amount,
+       sum(total_amount::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE / count(*) AS mean_amount
 FROM w GROUP BY 1
 """
 
@@ -407,62 +409,62 @@ DAILY = SALES_PER_DAY.replace("SELECT sale_date AS transaction_date", ", daily A
 DAILY_TARGET_VARIANCE = DAILY + """
 SELECT coalesce(d.transaction_date, t.target_date) AS day, coalesce(d.total_sales, 0.0) AS actual,
        t.target_amount AS target,
-       (coalesce(d.total_sales, 0.0)::DECIMAL(38,18) - t.target_amount::DECIMAL(38,18))::DOUBLE AS variance,
+       (coalesce(d.total_sales, 0.0)::VARCHAR::DECIMAL(38,18) - t.target_amount::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE AS variance,
        CASE WHEN t.target_amount <> 0 THEN round(coalesce(d.total_sales, 0.0) / t.target_amount, 6) END AS attainment
 FROM daily d FULL OUTER JOIN daily_targets t ON t.target_date = d.transaction_date
 """
 
 MONTH_TO_DATE = DAILY + """
 , m AS (SELECT transaction_date,
-               sum(total_sales::DECIMAL(38,18)) OVER (PARTITION BY year(transaction_date), month(transaction_date)
+               sum(total_sales::VARCHAR::DECIMAL(38,18)) OVER (PARTITION BY year(transaction_date), month(transaction_date)
                                                       ORDER BY transaction_date) AS mtd
         FROM daily),
 b AS (SELECT DISTINCT ON (year, month) year, month, budget, forecast FROM monthly_budgets)
-SELECT m.transaction_date AS day, m.mtd::DOUBLE AS mtd_sales, b.budget, b.forecast,
-       CASE WHEN b.budget <> 0 THEN round(m.mtd::DOUBLE / b.budget, 6) END AS budget_share,
-       CASE WHEN b.forecast <> 0 THEN round(m.mtd::DOUBLE / b.forecast, 6) END AS forecast_share
+SELECT m.transaction_date AS day, m.mtd::VARCHAR::DOUBLE AS mtd_sales, b.budget, b.forecast,
+       CASE WHEN b.budget <> 0 THEN round(m.mtd::VARCHAR::DOUBLE / b.budget, 6) END AS budget_share,
+       CASE WHEN b.forecast <> 0 THEN round(m.mtd::VARCHAR::DOUBLE / b.forecast, 6) END AS forecast_share
 FROM m LEFT JOIN b ON b.year = year(m.transaction_date) AND b.month = month(m.transaction_date)
 """
 
 MONTH_END_PROJECTION = DAILY + """
 , m AS (SELECT transaction_date AS day,
-               sum(total_sales::DECIMAL(38,18)) OVER (PARTITION BY year(transaction_date), month(transaction_date)
+               sum(total_sales::VARCHAR::DECIMAL(38,18)) OVER (PARTITION BY year(transaction_date), month(transaction_date)
                                                       ORDER BY transaction_date) AS mtd
         FROM daily),
 x AS (SELECT day, mtd, day(day) AS dom, day(last_day(day)) AS dim,
              date_trunc('month', day) - INTERVAL 1 MONTH AS pm FROM m),
-p AS (SELECT x.day, sum(d.total_sales::DECIMAL(38,18)) FILTER (WHERE day(d.transaction_date) <= least(x.dom, day(last_day(x.pm)))) AS upto,
-             sum(d.total_sales::DECIMAL(38,18)) AS ptotal
+p AS (SELECT x.day, sum(d.total_sales::VARCHAR::DECIMAL(38,18)) FILTER (WHERE day(d.transaction_date) <= least(x.dom, day(last_day(x.pm)))) AS upto,
+             sum(d.total_sales::VARCHAR::DECIMAL(38,18)) AS ptotal
       FROM x LEFT JOIN daily d ON date_trunc('month', d.transaction_date) = x.pm GROUP BY 1)
-SELECT x.day, x.mtd::DOUBLE AS mtd_sales, x.dim::INTEGER AS days_in_month, x.mtd::DOUBLE / x.dom * x.dim AS run_rate,
-       CASE WHEN p.ptotal IS NOT NULL AND p.ptotal <> 0 THEN coalesce(p.upto, 0)::DOUBLE / p.ptotal::DOUBLE END AS prev_share,
+SELECT x.day, x.mtd::VARCHAR::DOUBLE AS mtd_sales, x.dim::INTEGER AS days_in_month, x.mtd::VARCHAR::DOUBLE / x.dom * x.dim AS run_rate,
+       CASE WHEN p.ptotal IS NOT NULL AND p.ptotal <> 0 THEN coalesce(p.upto, 0)::VARCHAR::DOUBLE / p.ptotal::VARCHAR::DOUBLE END AS prev_share,
        CASE WHEN p.ptotal IS NOT NULL AND p.ptotal <> 0 AND coalesce(p.upto, 0) <> 0
-            THEN x.mtd::DOUBLE / (p.upto::DOUBLE / p.ptotal::DOUBLE) END AS historical
+            THEN x.mtd::VARCHAR::DOUBLE / (p.upto::VARCHAR::DOUBLE / p.ptotal::VARCHAR::DOUBLE) END AS historical
 FROM x JOIN p ON p.day = x.day
 """
 
 EXECUTIVE_KPIS = FIRST_CLICKS + """
 , d AS (SELECT CAST(ts AS DATE) AS day,
-               coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::DECIMAL(38,18) * quantity END), 0) AS rev,
+               coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::VARCHAR::DECIMAL(38,18) * quantity END), 0) AS rev,
                count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
                count(*) FILTER (WHERE event_type = 'product_view') AS views
         FROM clicks GROUP BY 1)
-SELECT a.day, a.rev::DOUBLE AS revenue, a.purchases, a.views,
+SELECT a.day, a.rev::VARCHAR::DOUBLE AS revenue, a.purchases, a.views,
        CASE WHEN a.views > 0 THEN round(a.purchases / a.views, 6) END AS conversion_rate,
-       (SELECT sum(b.rev) FROM d b WHERE b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day)::DOUBLE AS revenue_7d
+       (SELECT sum(b.rev) FROM d b WHERE b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day)::VARCHAR::DOUBLE AS revenue_7d
 FROM d a
 """
 
 PEAK_HOURS = FIRST_CLICKS + """
 SELECT isodow(ts)::INTEGER AS weekday, hour(ts)::INTEGER AS hour, count(*) AS events,
        count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
-       coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::DECIMAL(38,18) * quantity END), 0)::DOUBLE AS revenue
+       coalesce(sum(CASE WHEN event_type = 'purchase' THEN price::VARCHAR::DECIMAL(38,18) * quantity END), 0)::VARCHAR::DOUBLE AS revenue
 FROM clicks GROUP BY 1, 2
 """
 
 PROCESSING_LATENCY = FIRST_CLICKS + """
 , l AS (SELECT date_trunc('hour', ts) AS hour_start, (epoch_us(ingest_ts) - epoch_us(ts)) / 1e6 AS latency FROM clicks)
-SELECT hour_start, count(*) AS events, sum(latency::DECIMAL(38,6))::DOUBLE / count(*) AS mean_s,
+SELECT hour_start, count(*) AS events, sum(latency::VARCHAR::DECIMAL(38,6))::VARCHAR::DOUBLE / count(*) AS mean_s,
        quantile_cont(latency, 0.5) AS p50_s, quantile_cont(latency, 0.95) AS p95_s, max(latency) AS max_s
 FROM l GROUP BY 1
 """
@@ -473,7 +475,7 @@ TRANSACTION_OUTLIERS = NORMALIZED_PAYMENTS.replace(
              CASE WHEN json_type(t, '$.transaction_id') = 'VARCHAR' THEN json_extract_string(t, '$.transaction_id') END) AS transaction_id,
     coalesce(CASE WHEN json_type(t, '$.currency')""") + """
 , c AS (SELECT * FROM payments WHERE merchant_id IS NOT NULL AND amount IS NOT NULL),
-s AS (SELECT merchant_id, sum(amount::DECIMAL(38,18))::DOUBLE / count(*) AS mean_amount,
+s AS (SELECT merchant_id, sum(amount::VARCHAR::DECIMAL(38,18))::VARCHAR::DOUBLE / count(*) AS mean_amount,
              CASE WHEN count(*) >= 2 THEN stddev_samp(amount) END AS stddev_amount FROM c GROUP BY 1)
 SELECT c."partition", c."offset", c.transaction_id, c.merchant_id, c.amount, s.mean_amount, s.stddev_amount,
        CASE WHEN s.stddev_amount IS NOT NULL AND s.stddev_amount <> 0 THEN (c.amount - s.mean_amount) / s.stddev_amount END
