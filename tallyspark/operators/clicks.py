@@ -228,7 +228,7 @@ def processing_latency(clicks: DataFrame) -> DataFrame:
     """Per hour of event time: count, mean, median, p95 and max of ingest minus event time, exactly.
 
     Percentiles interpolate linearly between the closest ranks:
-    lo + (hi - lo) * fraction. One sort per hour gives the ranks (it spills
+    lo * (1 - fraction) + hi * fraction. One sort per hour gives the ranks (it spills
     to disk rather than holding every value in memory); only the rows at the
     percentile ranks go on to the final aggregate.
     """
@@ -247,7 +247,7 @@ def processing_latency(clicks: DataFrame) -> DataFrame:
         near = near | (F.col("_r") == lo) | (F.col("_r") == lo + 1)
         low = F.max(F.when(F.col("_r") == lo, F.col("latency")))
         high = F.coalesce(F.max(F.when(F.col("_r") == lo + 1, F.col("latency"))), low)
-        picks.append((low + (high - low) * F.max(frac)).alias(name))
+        picks.append((low * (1 - F.max(frac)) + high * F.max(frac)).alias(name))
     return ranked.filter(near).groupBy("hour_start").agg(
         F.max("_n").alias("events"), F.max("_mean").alias("mean_s"), *picks, F.max("_max").alias("max_s"))
 
