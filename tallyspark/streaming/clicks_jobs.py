@@ -21,9 +21,14 @@ def enrich_stream(clicks: DataFrame, products: DataFrame, shoppers: DataFrame) -
     return C.enrich_clicks(clicks, products, shoppers)
 
 
-def sessions_stream(clicks: DataFrame, gap: str = "30 minutes", lateness: str = "1 hour") -> DataFrame:
-    """Sessions emitted once the watermark passes their end (append mode)."""
-    e = clicks.filter(F.col("user_id").isNotNull()).withWatermark("ts", lateness)
+def sessions_stream(clicks: DataFrame, gap: str = "30 minutes", lateness: str | None = "1 hour") -> DataFrame:
+    """Sessions emitted once the watermark passes their end (append mode).
+
+    Pass ``lateness=None`` when the stream already carries a watermark on ``ts``.
+    """
+    e = clicks.filter(F.col("user_id").isNotNull())
+    if lateness:
+        e = e.withWatermark("ts", lateness)
     g = e.groupBy("user_id", F.session_window("ts", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("event_count"), F.sum(C.purchase_value()).alias("rev"))
     return g.select("user_id", F.col("s.start").alias("session_start"),

@@ -118,3 +118,37 @@ def test_stream_totals_equal_batch_totals(spark, data_root):
     ok, msg = rows_equal([tuple(r) for r in sales_stream_totals(spark, folder).collect()],
                          [tuple(r) for r in sales_totals_upsert(spark, folder).collect()])
     assert ok, msg
+
+
+def test_alert_stream_agrees_with_batch_alerts(spark):
+    import datetime as dt
+
+    from tallyspark.operators.metrics import sustained_alerts
+    from tallyspark.streaming.clicks_jobs import run_to_files
+    from tallyspark.streaming.metric_alerts import alert_stream
+
+    work = tempfile.mkdtemp(prefix="alerts-")
+    t0 = dt.datetime(2024, 6, 3, tzinfo=dt.timezone.utc)
+    bean = "kafka.network<type=RequestMetrics, name=RequestLatencyMs, request=Fetch><>Mean"
+    values = [101.0] * 7 + [5.0] + [150.0] * 3 + [1.0] + [120.0] * 10 + [2.0] * 12
+    rows = [(t0 + dt.timedelta(seconds=10 * i), "h:1", bean, v) for i, v in enumerate(values)]
+    samples = spark.createDataFrame(rows, "ts timestamp, instance string, bean string, value double")
+    samples.write.parquet(f"{work}/samples")
+    stream = spark.readStream.schema(samples.schema).parquet(f"{work}/samples")
+    run_to_files(alert_stream(stream), f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    events = spark.read.parquet(f"{work}/out").collect()
+    fired = {(r["pending_at"], r["fired_at"]) for r in events if r["status"] == "firing"}
+    batch = {(r["pending_at"], r["fired_at"]) for r in sustained_alerts(samples).collect()}
+    assert fired == batch and len(batch) == 2
+    resolved = {r["pending_at"]: r["resolved_at"] for r in events if r["status"] == "resolved"}
+    assert resolved == {r["pending_at"]: r["resolved_at"] for r in sustained_alerts(samples).collect()}
+
+
+def test_streamed_sessions_are_batch_sessions(spark, data_root):
+    from tallyspark.plans.clicks import user_sessions
+    from tallyspark.plans.streams import user_sessions_stream
+
+    folder = os.path.join(data_root, "sf0.01")
+    streamed = {(r["user_id"], r["session_start"], r["event_count"]) for r in user_sessions_stream(spark, folder).collect()}
+    batch = {(r["user_id"], r["session_start"], r["event_count"]) for r in user_sessions(spark, folder).collect()}
+    assert streamed and streamed <= batch
