@@ -45,21 +45,23 @@ def dedupe_stream(clicks: DataFrame, lateness: str | None = "1 day", time_col: s
     return watermarked.dropDuplicatesWithinWatermark(["event_id"])
 
 
-def abandoned_carts_stream(clicks: DataFrame, horizon_hours: int = 24, lateness: str = "1 hour") -> DataFrame:
+def abandoned_carts_stream(clicks: DataFrame, horizon_hours: int = 24, lateness: str | None = "1 hour") -> DataFrame:
     """Carts with no purchase of the same product by the same user within the horizon.
 
     A watermarked left-outer interval join: a cart is emitted with a null
-    purchase once the watermark passes its horizon.
+    purchase once the watermark passes its horizon. Pass ``lateness=None``
+    when the stream already carries a watermark on ``ts``.
     """
     keyed = clicks.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
     carts = (keyed.filter(F.col("event_type") == "add_to_cart")
              .select(F.col("event_id").alias("cart_id"), F.col("user_id").alias("c_user"),
-                     F.col("product_id").alias("c_product"), F.col("ts").alias("cart_ts"))
-             .withWatermark("cart_ts", lateness))
+                     F.col("product_id").alias("c_product"), F.col("ts").alias("cart_ts")))
     buys = (keyed.filter(F.col("event_type") == "purchase")
             .select(F.col("event_id").alias("buy_id"), F.col("user_id").alias("b_user"),
-                    F.col("product_id").alias("b_product"), F.col("ts").alias("buy_ts"))
-            .withWatermark("buy_ts", lateness))
+                    F.col("product_id").alias("b_product"), F.col("ts").alias("buy_ts")))
+    if lateness:
+        carts = carts.withWatermark("cart_ts", lateness)
+        buys = buys.withWatermark("buy_ts", lateness)
     cond = ((F.col("c_user") == F.col("b_user")) & (F.col("c_product") == F.col("b_product"))
             & (F.col("buy_ts") > F.col("cart_ts"))
             & (F.col("buy_ts") <= F.col("cart_ts") + F.expr(f"INTERVAL {int(horizon_hours)} HOURS")))

@@ -152,3 +152,16 @@ def test_streamed_sessions_are_batch_sessions(spark, data_root):
     streamed = {(r["user_id"], r["session_start"], r["event_count"]) for r in user_sessions_stream(spark, folder).collect()}
     batch = {(r["user_id"], r["session_start"], r["event_count"]) for r in user_sessions(spark, folder).collect()}
     assert streamed and streamed <= batch
+
+
+def test_streamed_abandoned_carts_are_batch_abandoned(spark, data_root):
+    from tallyspark.plans.clicks import cart_abandonment
+    from tallyspark.plans.streams import cart_abandonment_stream
+
+    folder = os.path.join(data_root, "sf0.01")
+    per_day = {}
+    for r in cart_abandonment_stream(spark, folder).collect():
+        per_day[r["cart_date"]] = per_day.get(r["cart_date"], 0) + 1
+    batch = {r["cart_date"]: r["abandoned"] for r in cart_abandonment(spark, folder).collect()}
+    assert per_day and all(n <= batch.get(day, 0) for day, n in per_day.items())
+    assert sum(per_day.values()) >= 0.9 * sum(batch.values())
