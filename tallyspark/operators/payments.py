@@ -106,6 +106,30 @@ def merchant_totals(payments: DataFrame, by: list[str] | None = None) -> DataFra
                                        F.count(F.lit(1)).alias("transaction_count"))
 
 
+def merchant_daily_net(payments: DataFrame) -> DataFrame:
+    """Per merchant, currency and UTC day of transaction time: purchases, refunds and net amount.
+
+    Refunds are subtracted here (the running totals add them), and currencies
+    stay apart, so the figures can be reconciled with a ledger. Messages
+    without a time, a type or an amount are counted in ``unusable``.
+    """
+    amt = exact("amount")
+    kind = F.col("transaction_type")
+    usable = F.col("transaction_time").isNotNull() & F.col("amount").isNotNull() & kind.isin("purchase", "refund")
+    g = payments.groupBy("merchant_id", "currency", F.to_date("transaction_time").alias("day")).agg(
+        F.count_if(usable & (kind == "purchase")).alias("purchases"),
+        F.count_if(usable & (kind == "refund")).alias("refunds"),
+        F.sum(F.when(usable & (kind == "purchase"), amt)).alias("_in"),
+        F.sum(F.when(usable & (kind == "refund"), amt)).alias("_out"),
+        F.count_if(~F.coalesce(usable, F.lit(False))).alias("unusable"))
+    zero = F.lit(0).cast("decimal(38,18)")
+    return g.select("merchant_id", "currency", "day", "purchases", "refunds",
+                    F.coalesce(F.col("_in"), zero).cast("double").alias("purchase_amount"),
+                    F.coalesce(F.col("_out"), zero).cast("double").alias("refund_amount"),
+                    (F.coalesce(F.col("_in"), zero) - F.coalesce(F.col("_out"), zero)).cast("double").alias("net_amount"),
+                    "unusable")
+
+
 def transaction_outliers(payments: DataFrame, z: float = 3.0) -> DataFrame:
     """Payments more than ``z`` sample deviations from their merchant's mean.
 

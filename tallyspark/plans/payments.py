@@ -31,6 +31,11 @@ def merchant_currency_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.select("merchant_id", "currency", "transaction_type", "total_amount", "transaction_count")
 
 
+def merchant_daily_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["merchant_id", "currency", "transaction_time", "transaction_type", "amount"]
+    return P.merchant_daily_net(payments(spark, tables_dir, cols))
+
+
 def transaction_outliers(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
     return P.transaction_outliers(payments(spark, tables_dir, OUTLIER_COLUMNS), z)
 

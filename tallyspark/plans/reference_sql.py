@@ -129,6 +129,8 @@ WITH raw AS (
              CASE WHEN json_type(t, '$.merchant_id') = 'VARCHAR' THEN json_extract_string(t, '$.merchant_id') END) AS merchant_id,
     CASE WHEN json_type(t, '$.amount') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.amount')::VARCHAR::DOUBLE END AS amount,
     coalesce(CASE WHEN json_type(t, '$.currency') = 'VARCHAR' THEN json_extract_string(t, '$.currency') END) AS currency,
+    coalesce(CASE WHEN json_type(t, '$.transactionTime') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.transactionTime')::VARCHAR::DOUBLE END,
+             CASE WHEN json_type(t, '$.transaction_time') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.transaction_time')::VARCHAR::DOUBLE END) AS epoch,
     coalesce(CASE WHEN json_type(t, '$.transactionType') = 'VARCHAR' THEN json_extract_string(t, '$.transactionType') END,
              CASE WHEN json_type(t, '$.transaction_type') = 'VARCHAR' THEN json_extract_string(t, '$.transaction_type') END) AS transaction_type
   FROM obj
@@ -485,6 +487,25 @@ SELECT c."partition", c."offset", c.transaction_id, c.merchant_id, c.amount, s.m
 FROM c JOIN s ON s.merchant_id = c.merchant_id
 """
 
+MERCHANT_DAILY_NET = NORMALIZED_PAYMENTS + """
+, p AS (SELECT *, CAST(make_timestamp(floor(epoch * CASE WHEN epoch < 100000000000 THEN 1000000 ELSE 1000 END)::BIGINT)
+                       AS DATE) AS day,
+               (epoch IS NOT NULL AND amount IS NOT NULL AND transaction_type IN ('purchase', 'refund')) AS usable
+        FROM payments)
+SELECT merchant_id, currency, day,
+       count(*) FILTER (WHERE usable AND transaction_type = 'purchase') AS purchases,
+       count(*) FILTER (WHERE usable AND transaction_type = 'refund') AS refunds,
+       coalesce(sum(amount::VARCHAR::DECIMAL(38,18)) FILTER (WHERE usable AND transaction_type = 'purchase'), 0)::VARCHAR::DOUBLE
+         AS purchase_amount,
+       coalesce(sum(amount::VARCHAR::DECIMAL(38,18)) FILTER (WHERE usable AND transaction_type = 'refund'), 0)::VARCHAR::DOUBLE
+         AS refund_amount,
+       (coalesce(sum(amount::VARCHAR::DECIMAL(38,18)) FILTER (WHERE usable AND transaction_type = 'purchase'), 0)
+        - coalesce(sum(amount::VARCHAR::DECIMAL(38,18)) FILTER (WHERE usable AND transaction_type = 'refund'), 0))::VARCHAR::DOUBLE
+         AS net_amount,
+       count(*) FILTER (WHERE NOT coalesce(usable, false)) AS unusable
+FROM p GROUP BY 1, 2, 3
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Reference SQL by report name."""
@@ -527,4 +548,5 @@ def all_sql() -> dict[str, str]:
         "peak_hours": PEAK_HOURS,
         "processing_latency": PROCESSING_LATENCY,
         "transaction_outliers": TRANSACTION_OUTLIERS,
+        "merchant_daily_net": MERCHANT_DAILY_NET,
     }
