@@ -41,28 +41,37 @@ def month_to_date(daily: DataFrame, budgets: DataFrame) -> DataFrame:
 
 
 def month_end_projection(daily: DataFrame) -> DataFrame:
-    """Run-rate and previous-month-pattern projections of month-end sales for each day with sales."""
+    """Run-rate and previous-month-pattern projections of month-end sales for each day with sales.
+
+    The previous month's sales to date are looked up by day of month in a
+    small calendar (up to 31 rows per month with sales, days without sales
+    counting 0), so each day meets exactly one row of it.
+    """
     x = _with_mtd(daily)
     dom = F.dayofmonth("transaction_date")
     days_in_month = F.dayofmonth(F.last_day("transaction_date"))
+    prev_month = F.add_months(F.trunc("transaction_date", "month"), -1)
     x = x.select("transaction_date", "_mtd", dom.alias("dom"), days_in_month.alias("days_in_month"),
-                 F.add_months(F.trunc("transaction_date", "month"), -1).alias("prev_month"))
-    prev = daily.select(F.trunc("transaction_date", "month").alias("prev_month"),
-                        F.dayofmonth("transaction_date").alias("pdom"), exact("total_sales").alias("amt"))
-    prev_len = F.dayofmonth(F.last_day("prev_month"))
-    # For each day: the previous month's sales up to the same day of month, and its whole total.
-    j = x.join(prev, "prev_month", "left").groupBy("transaction_date", "_mtd", "dom", "days_in_month").agg(
-        F.sum(F.when(F.col("pdom") <= F.least(F.col("dom"), prev_len), F.col("amt"))).alias("_upto"),
-        F.sum("amt").alias("_ptotal"))
+                 prev_month.alias("month"),
+                 F.least(dom, F.dayofmonth(F.last_day(prev_month))).alias("pdom"))
+    per_day = daily.select(F.trunc("transaction_date", "month").alias("month"),
+                           F.dayofmonth("transaction_date").alias("pdom"), exact("total_sales").alias("amt"))
+    months = per_day.select("month").distinct()
+    calendar = months.select("month", F.explode(F.sequence(F.lit(1), F.dayofmonth(F.last_day("month")))).alias("pdom"))
+    upto = Window.partitionBy("month").orderBy("pdom").rowsBetween(Window.unboundedPreceding, 0)
+    cum = (calendar.join(per_day, ["month", "pdom"], "left")
+           .select("month", "pdom", F.sum(F.coalesce(F.col("amt"), F.lit(0))).over(upto).alias("_upto"),
+                   F.sum(F.coalesce(F.col("amt"), F.lit(0))).over(Window.partitionBy("month")).alias("_ptotal")))
+    j = x.join(cum, ["month", "pdom"], "left")
     # Ratios are taken in double: decimal division would keep only six places.
     prev_share = F.when(F.col("_ptotal").isNotNull() & (F.col("_ptotal") != 0),
-                        F.coalesce(F.col("_upto"), F.lit(0)).cast("double") / F.col("_ptotal").cast("double"))
+                        F.col("_upto").cast("double") / F.col("_ptotal").cast("double"))
     mtd = F.col("_mtd").cast("double")
     run_rate = mtd / F.col("dom") * F.col("days_in_month")
     historical = F.when(prev_share != 0, mtd / prev_share)
-    return j.select(F.col("transaction_date").alias("day"), mtd.cast("double").alias("mtd_sales"),
-                    F.col("days_in_month").cast("int"), run_rate.cast("double").alias("run_rate"),
-                    prev_share.cast("double").alias("prev_share"), historical.cast("double").alias("historical"))
+    return j.select(F.col("transaction_date").alias("day"), mtd.alias("mtd_sales"),
+                    F.col("days_in_month").cast("int"), run_rate.alias("run_rate"),
+                    prev_share.alias("prev_share"), historical.alias("historical"))
 
 
 def period_comparison(daily: DataFrame) -> DataFrame:

@@ -332,15 +332,23 @@ def _winning_promotions(promotions: DataFrame) -> DataFrame:
     lowest id. Built on the promotions alone, so sales meet at most one
     interval and need no aggregation after the join.
     """
-    p = promotions.select("promo_id", "category", "starts_at", "ends_at", "discount_pct")
+    # A promotion that ends when (or before) it starts applies to no sale.
+    p = (promotions.select("promo_id", "category", "starts_at", "ends_at", "discount_pct")
+         .filter(F.col("ends_at") > F.col("starts_at")))
     bounds = (p.select("category", F.col("starts_at").alias("b"))
               .union(p.select("category", F.col("ends_at").alias("b"))).distinct())
     nxt = Window.partitionBy("category").orderBy("b")
     intervals = bounds.select("category", F.col("b").alias("lo"), F.lead("b").over(nxt).alias("hi")).filter(
         F.col("hi").isNotNull())
-    cover = intervals.join(p, (intervals.category == p.category) & (p.starts_at <= intervals.lo)
-                           & (p.ends_at >= intervals.hi)).select(intervals.category, "lo", "hi", "promo_id",
-                                                                  "starts_at", "discount_pct")
+    # Intervals and promotions meet per (category, month of the interval's start), so a long
+    # promotion list never pairs every interval with every promotion of its category.
+    promo_months = p.withColumn("bucket", F.explode(F.sequence(
+        F.date_trunc("month", "starts_at"),
+        F.date_trunc("month", F.col("ends_at") - F.expr("INTERVAL 1 MICROSECOND")), F.expr("INTERVAL 1 MONTH"))))
+    iv = intervals.withColumn("bucket", F.date_trunc("month", "lo"))
+    cover = iv.join(promo_months, (iv.category == promo_months.category) & (iv.bucket == promo_months.bucket)
+                    & (promo_months.starts_at <= iv.lo) & (promo_months.ends_at >= iv.hi)).select(
+        iv.category, "lo", "hi", "promo_id", "starts_at", "discount_pct")
     win = cover.groupBy("category", "lo", "hi").agg(
         F.max_by(F.struct("promo_id", "discount_pct"), F.struct("starts_at", -F.col("promo_id"))).alias("w"))
     return win.select("category", "lo", "hi", "w.promo_id", "w.discount_pct")
