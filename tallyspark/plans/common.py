@@ -12,6 +12,7 @@ from tallyspark.sources.tables import read_table, spread
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the folder, read in a UTC session."""
     use_utc(spark)
     return read_table(spark, tables_dir, name)
 

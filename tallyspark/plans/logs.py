@@ -18,18 +18,22 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_record_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multi-line log output joined into records within each file."""
     return L.assemble_records(table(spark, tables_dir, "broker_logs"))
 
 
 def log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log records split into time, level, component, attributes, message and logger."""
     return _parsed(spark, tables_dir).select(*L.PARSED_COLUMNS)
 
 
 def log_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bracketed attributes of each log record as a key-value map."""
     return L.log_key_values(_parsed(spark, tables_dir))
 
 
 def log_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log records per minute, directory and level, with running counts."""
     return L.log_volume(_parsed(spark, tables_dir))
 
 
@@ -39,14 +43,17 @@ def broker_log_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scraped samples named by the exporter's ordered rules; unmatched samples are dropped."""
     return M.normalize_metrics(spread(table(spark, tables_dir, "metric_samples")))
 
 
 def metric_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-second rate of each counter series, treating a decrease as a reset."""
     return M.metric_rates(table(spark, tables_dir, "metric_samples"))
 
 
 def metric_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of request latency above 100 lasting at least a minute: pending, fired, resolved."""
     return M.sustained_alerts(table(spark, tables_dir, "metric_samples"))
 
 

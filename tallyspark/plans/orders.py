@@ -13,10 +13,12 @@ DEFAULT_EXTRACT_CURSOR = "2024-12-01 00:00:00"
 
 
 def order_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order: lines, items, gross, discount, tax, shipping, total, cost and margin."""
     return O.order_metrics(table(spark, tables_dir, "order_lines"))
 
 
 def avg_order_value_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and revenue per order for each customer segment."""
     return O.avg_order_value_by_segment(table(spark, tables_dir, "order_lines"), table(spark, tables_dir, "shoppers"))
 
 
@@ -29,4 +31,5 @@ def order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_extract(spark: SparkSession, tables_dir: str, after: str = DEFAULT_EXTRACT_CURSOR) -> DataFrame:
+    """Order lines newer than the cursor ``after``, with the new high-water mark."""
     return O.incremental_extract(table(spark, tables_dir, "order_lines"), after)

@@ -14,29 +14,35 @@ OUTLIER_COLUMNS = ["transaction_id", "merchant_id", "amount"]
 
 
 def payments_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments read with the aggregation job's own case-sensitive field names."""
     return P.decode_payments(spread(table(spark, tables_dir, "payment_messages")))
 
 
 def payments_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments in all three spellings, reconciled into one typed schema."""
     return payments(spark, tables_dir)
 
 
 def merchant_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time payment sum and count per merchant, over all spellings."""
     return P.merchant_totals(payments(spark, tables_dir, ["merchant_id", "amount"]))
 
 
 def merchant_currency_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment sum and count per merchant, currency and transaction type."""
     cols = ["merchant_id", "amount", "currency", "transaction_type"]
     t = P.merchant_totals(payments(spark, tables_dir, cols), by=["currency", "transaction_type"])
     return t.select("merchant_id", "currency", "transaction_type", "total_amount", "transaction_count")
 
 
 def merchant_daily_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, refunds and net amount per merchant, currency and UTC day."""
     cols = ["merchant_id", "currency", "transaction_time", "transaction_type", "amount"]
     return P.merchant_daily_net(payments(spark, tables_dir, cols))
 
 
 def transaction_outliers(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
+    """Payments more than ``z`` sample deviations from their merchant's mean."""
     return P.transaction_outliers(payments(spark, tables_dir, OUTLIER_COLUMNS), z)
 
 
@@ -53,10 +59,12 @@ def payment_anomaly_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest message per key of the payments topic, as compaction keeps it."""
     return P.compact_topic(table(spark, tables_dir, "payment_messages"))
 
 
 def message_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and messages per second per topic and broker minute, with running counts."""
     cols = ["topic", "timestamp"]
     both = (table(spark, tables_dir, "sale_messages").select(*cols)
             .unionByName(table(spark, tables_dir, "payment_messages").select(*cols)))

@@ -43,27 +43,33 @@ def sales_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sale_time_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each decodable sale's time as sent, as a UTC timestamp, as ISO 8601 UTC text, and whether it was flagged."""
     return S.sale_time_normalize(sales(spark, tables_dir, ["transaction_date", "time_flagged", "raw_time"],
                                      ("partition", "offset")))
 
 
 def sales_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total sales per UTC calendar day of the sale's event time."""
     return S.sales_per_day(sales(spark, tables_dir, TOTALS, ()))
 
 
 def sales_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total sales per UTC day and product category (null category is a group)."""
     return S.sales_per_category(sales(spark, tables_dir, TOTALS, ()))
 
 
 def sales_per_category_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """To-date sales per category under each day with sales."""
     return S.sales_per_category_cumulative(sales(spark, tables_dir, TOTALS, ()))
 
 
 def sales_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total sales per calendar year and month of event time."""
     return S.sales_per_month(sales(spark, tables_dir, TOTALS, ()))
 
 
 def category_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale, its category's running total in event-time order."""
     return S.category_running_total(sales(spark, tables_dir, TOTALS, ("partition", "offset")))
 
 
@@ -77,42 +83,51 @@ def sales_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_per_day_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales booked by the broker's arrival date, for reconciliation with wall-clock totals."""
     return S.sales_per_day_by_arrival(sales(spark, tables_dir, ["total_amount"], ("timestamp",)))
 
 
 def sales_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late sale messages arrive after their event time, per event day."""
     return S.sales_lateness_report(sales(spark, tables_dir, ["transaction_date"], ("timestamp",)))
 
 
 def daily_sales_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals by category, by customer region and by customer segment."""
     return S.daily_sales_by_dimension(sales(spark, tables_dir, TOTALS + ["customer_id"], ()),
                                       table(spark, tables_dir, "shoppers"))
 
 
 def fiscal_sales(spark: SparkSession, tables_dir: str, start_month: int = 4) -> DataFrame:
+    """Totals per fiscal year, quarter and period, for a fiscal year starting in ``start_month``."""
     return S.fiscal_sales(sales(spark, tables_dir, TOTALS, ()), start_month)
 
 
 def sales_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly subtotals down category → brand and region → nation."""
     return S.sales_hierarchy(sales(spark, tables_dir, TOTALS + ["product_brand", "customer_id"], ()),
                              table(spark, tables_dir, "shoppers"))
 
 
 def regional_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, sale count, share of region and rank per nation."""
     return S.regional_performance(sales(spark, tables_dir, TOTALS + ["customer_id"], ()),
                                   table(spark, tables_dir, "shoppers"))
 
 
 def business_day_sales(spark: SparkSession, tables_dir: str, zone: str = "America/New_York",
                        day_start: int = 6) -> DataFrame:
+    """Daily totals by business day in ``zone``, a day starting at local hour ``day_start``."""
     return S.business_day_sales(sales(spark, tables_dir, TOTALS, ()), zone, day_start)
 
 
 def sliding_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, sum and mean of sale amounts per five-minute window sliding every minute."""
     return S.sliding_window_metrics(sales(spark, tables_dir, TOTALS, ()))
 
 
 def promotion_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each timed sale with its category's winning promotion and discount."""
     return S.promotion_attribution(sales(spark, tables_dir, ["transaction_id", "product_category", "transaction_date"],
                                          ("partition", "offset")), table(spark, tables_dir, "promotions"))
 
@@ -135,20 +150,25 @@ def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_target_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales against the daily target: variance and attainment."""
     return R.daily_target_variance(_daily(spark, tables_dir), table(spark, tables_dir, "daily_targets"))
 
 
 def month_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-to-date sales per day and the share of the month's budget and forecast."""
     return R.month_to_date(_daily(spark, tables_dir), table(spark, tables_dir, "monthly_budgets"))
 
 
 def month_end_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run-rate and previous-month-pattern projections of month-end sales."""
     return R.month_end_projection(_daily(spark, tables_dir))
 
 
 def period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's sales against 1 day, 7 days and 12 months earlier."""
     return R.period_comparison(_daily(spark, tables_dir))
 
 
 def search_facets(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """Catalogue search: products whose name has every term, counted per category and brand."""
     return R.search_facets(table(spark, tables_dir, "products"), terms)
