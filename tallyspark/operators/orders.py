@@ -13,8 +13,12 @@ ORDER_LINE_COLUMNS = ["order_id", "line_no", "customer_id", "product_id", "quant
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with exact re-exports removed: (order_id, line_no) identifies a line."""
-    return lines.dropDuplicates(["order_id", "line_no"])
+    """Order lines with exact re-exports removed: (order_id, line_no) identifies a line.
+
+    Lines are hashed by order once; the de-duplication and every per-order
+    aggregate after it reuse that partitioning, so the lines shuffle once.
+    """
+    return lines.repartition("order_id").dropDuplicates(["order_id", "line_no"])
 
 
 def order_metrics(lines: DataFrame) -> DataFrame:
