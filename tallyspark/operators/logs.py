@@ -28,9 +28,13 @@ def assemble_records(lines: DataFrame, block_lines: int = 100000) -> DataFrame:
     found by a running max cut into blocks of ``block_lines`` lines, so a huge
     file is spread over many tasks; only one record's lines are gathered together.
     """
-    d = lines.dropDuplicates(["file", "line_no"]).select("file", "line_no", "line")
+    # The block is a function of line_no, so de-duplicating on (file, block, line_no) after hashing
+    # by (file, block) lets the de-duplication and the in-block scan share one shuffle.
+    block = F.floor(F.col("line_no") / block_lines)
+    d = (lines.select("file", "line_no", "line").withColumn("_block", block).repartition("file", "_block")
+         .dropDuplicates(["file", "_block", "line_no"]))
     start = F.when(F.col("line").startswith("["), F.col("line_no"))
-    d = running_max(d, ["file"], ["line_no"], start, "_record", F.floor(F.col("line_no") / block_lines))
+    d = running_max(d, ["file"], ["line_no"], start, "_record", F.col("_block")).drop("_block")
     g = d.groupBy("file", F.coalesce(F.col("_record"), F.lit(-1)).alias("_record")).agg(
         F.min("line_no").alias("line_no"), F.count(F.lit(1)).cast("int").alias("n_lines"),
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
