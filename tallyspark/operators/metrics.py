@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,12 @@ def _substitute(bean: Column, pattern: str, template: str) -> Column:
     return F.regexp_replace(bean, F.lit(pattern), F.lit(template))
 
 
+def _literal_tail_check(bean: Column, pattern: str) -> Column:
+    """A cheap test a bean must pass before the pattern's regex is tried: its literal ending, if any."""
+    m = re.search(r"><>([A-Za-z]+)$", pattern)
+    return bean.endswith("><>" + m.group(1)) if m else F.lit(True)
+
+
 def _safe_name(name: Column) -> Column:
     """Characters outside [a-zA-Z0-9:_] become one underscore per run, none right after an underscore."""
     return F.regexp_replace(F.regexp_replace(name, r"(?<=_)[^a-zA-Z0-9:_]+", ""), r"[^a-zA-Z0-9:_]+", "_")
@@ -81,7 +89,8 @@ def normalize_metrics(samples: DataFrame, rules=None) -> DataFrame:
     bean = F.col("bean")
     rule_no = F.lit(None).cast("int")
     for i, (pattern, _, _, _) in reversed(list(enumerate(rules))):
-        rule_no = F.when(bean.rlike("^" + pattern + "$"), F.lit(i + 1)).otherwise(rule_no)
+        rule_no = F.when(_literal_tail_check(bean, pattern) & bean.rlike("^" + pattern + "$"),
+                         F.lit(i + 1)).otherwise(rule_no)
     matched = samples.select("ts", "instance", "bean", "value", rule_no.alias("rule_no")).filter(
         F.col("rule_no").isNotNull())
     name = F.lit(None).cast("string")
