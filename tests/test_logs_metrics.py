@@ -91,3 +91,17 @@ def test_metric_names(spark):
     got = sorted((r["metric_name"], r["metric_type"], r["labels"]) for r in M.normalize_metrics(df).collect())
     assert got == [("kafka_log_flush_timems", "GAUGE", {"quantile": "0.99"}),
                    ("kafka_server_topics_bytesin_total", "COUNTER", {"topic": "t1"})]
+    more = [(dt.datetime(2024, 1, 1), "h", b, 1.0) for b in [
+        "kafka.server<type=Produce, user=svc-8, client-id=app-8><>byte-rate",
+        "kafka.log<type=LogFlushStats, name=LogFlushRateAndTimeMs><>50thPercentile",
+        "kafka.server<type=ReplicaManager, name=UnderReplicatedPartitions><>Value",
+        "kafka.server<type=KafkaRequestHandlerPool, name=RequestHandlerAvgIdlePercent><>MeanRate"]]
+    df = spark.createDataFrame(more, "ts timestamp, instance string, bean string, value double")
+    got = {r["bean"].split("<")[1][:12]: (r["metric_name"], r["metric_type"], r["labels"])
+           for r in M.normalize_metrics(df).collect()}
+    assert got == {
+        "type=Produce": ("kafka_server_quota_byte_rate", "GAUGE", {"resource": "Produce", "user": "svc-8", "clientId": "app-8"}),
+        "type=LogFlus": ("kafka_log_logflushstats_logflushrateandtimems", "GAUGE", {"quantile": "0.50"}),
+        "type=Replica": ("kafka_server_replicamanager_underreplicatedpartitions", "GAUGE", {}),
+        "type=KafkaRe": ("kafka_server_kafkarequesthandlerpool_requesthandleravgidle_percent", "GAUGE", {}),
+    }
