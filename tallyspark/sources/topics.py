@@ -24,7 +24,8 @@ def read_topic(spark: SparkSession, source: dict) -> DataFrame:
     """Read a whole topic as a batch envelope.
 
     ``source`` is ``{"format": "kafka", "servers": ..., "topic": ...}`` or
-    ``{"format": "parquet", "path": ..., "glob": ...}``.
+    ``{"format": "parquet", "path": ..., "glob": ...}``; an ``"options"`` dict
+    is passed to the reader as is.
     """
     if source.get("format") == "kafka":
         df = (spark.read.format("kafka")
@@ -32,9 +33,10 @@ def read_topic(spark: SparkSession, source: dict) -> DataFrame:
               .option("subscribe", source["topic"])
               .option("startingOffsets", "earliest")
               .option("failOnDataLoss", "false")
+              .options(**source.get("options", {}))
               .load())
         return df.select(*ENVELOPE_COLUMNS)
-    reader = spark.read.schema(ENVELOPE_SCHEMA)
+    reader = spark.read.schema(ENVELOPE_SCHEMA).options(**source.get("options", {}))
     if source.get("glob"):
         reader = reader.option("pathGlobFilter", source["glob"])
     return reader.parquet(source["path"]).select(*ENVELOPE_COLUMNS)
@@ -44,8 +46,9 @@ def read_topic_stream(spark: SparkSession, source: dict, max_files_per_trigger:
     """Read a topic as a stream from its earliest offset.
 
     Kafka sources tolerate offsets lost to retention (``failOnDataLoss`` off),
-    as a long-running aggregation should. File sources read a folder of
-    envelope files, optionally limited by a glob.
+    as a long-running aggregation should; pass ``{"options": {"maxOffsetsPerTrigger": ...}}``
+    to bound micro-batches. File sources read a folder of envelope files,
+    optionally limited by a glob.
     """
     if source.get("format") == "kafka":
         df = (spark.readStream.format("kafka")
@@ -53,9 +56,10 @@ def read_topic_stream(spark: SparkSession, source: dict, max_files_per_trigger:
               .option("subscribe", source["topic"])
               .option("startingOffsets", "earliest")
               .option("failOnDataLoss", "false")
+              .options(**source.get("options", {}))
               .load())
         return df.select(*ENVELOPE_COLUMNS)
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**source.get("options", {}))
     if source.get("glob"):
         reader = reader.option("pathGlobFilter", source["glob"])
     if max_files_per_trigger:

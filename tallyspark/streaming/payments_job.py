@@ -31,13 +31,14 @@ def merchant_updates(payments: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source: dict, sink: dict, checkpoint: str, normalized: bool = False,
-          available_now: bool = True, max_files_per_trigger: int | None = None,
-          spread_to: int | None = None) -> StreamingQuery:
+          available_now: bool = True, interval: str = "10 seconds",
+          max_files_per_trigger: int | None = None, spread_to: int | None = None) -> StreamingQuery:
     """Start the job. ``normalized`` reads all three message spellings instead of the job's own names.
 
-    ``spread_to`` repartitions each micro-batch before decoding, for sources
-    with fewer partitions than cores (a few files); Kafka topics with many
-    partitions do not need it.
+    ``available_now`` processes what is there and stops; otherwise a
+    micro-batch runs every ``interval``. ``spread_to`` repartitions each
+    micro-batch before decoding, for sources with fewer partitions than cores
+    (a few files); Kafka topics with many partitions do not need it.
     """
     envelope = read_topic_stream(spark, source, max_files_per_trigger)
     if spread_to:
@@ -48,7 +49,7 @@ def start(spark: SparkSession, source: dict, sink: dict, checkpoint: str, normal
     writer = (merchant_updates(payments).writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: topic.write(df, batch_id))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

@@ -97,13 +97,14 @@ def write_totals(tables: SalesTables, totals: DataFrame, batch_id: int) -> None:
 
 
 def start(spark: SparkSession, source: dict, target_root: str, checkpoint: str, available_now: bool = True,
-          max_files_per_trigger: int | None = None, spread_to: int | None = None,
+          interval: str = "10 seconds", max_files_per_trigger: int | None = None, spread_to: int | None = None,
           tap_rows: int = 0) -> list[StreamingQuery]:
     """Create the tables, then start the record query and the totals query.
 
-    ``spread_to`` repartitions each micro-batch before decoding, for sources
-    with fewer partitions than cores. ``tap_rows`` > 0 prints that many
-    decoded sales of each micro-batch.
+    ``available_now`` processes what is there and stops; otherwise a
+    micro-batch runs every ``interval``. ``spread_to`` repartitions each
+    micro-batch before decoding, for sources with fewer partitions than cores.
+    ``tap_rows`` > 0 prints that many decoded sales of each micro-batch.
     """
     tables = SalesTables(target_root)
     tables.ensure(spark)
@@ -113,7 +114,7 @@ def start(spark: SparkSession, source: dict, target_root: str, checkpoint: str,
     decoded = S.decode_sales(envelope)
 
     def trig(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
 
     records = trig(decoded.writeStream.foreachBatch(lambda df, b: _write_records(tables, df, b, tap_rows))
                    .option("checkpointLocation", f"{checkpoint}/records")).start()
