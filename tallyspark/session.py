@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries with ``partitions`` state partitions (default: the cluster's cores).
+
+    A stateful query keeps the shuffle partition count it first started with
+    for the life of its checkpoint, and each micro-batch opens one state store
+    per partition. Jobs that start a fresh checkpoint size it to the cluster;
+    the session setting is restored afterwards.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def new_state_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
