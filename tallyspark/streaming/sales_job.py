@@ -118,7 +118,8 @@ def start(spark: SparkSession, source: dict, target_root: str, checkpoint: str,
 
     records = trig(decoded.writeStream.foreachBatch(lambda df, b: _write_records(tables, df, b, tap_rows))
                    .option("checkpointLocation", f"{checkpoint}/records")).start()
-    sales = decoded.filter(F.col("reject_reason").isNull())
+    # The totals query decodes only the three fields it sums by; each query parses its own stream.
+    sales = S.decoded_sales(envelope, ["product_category", "total_amount", "transaction_date"], ())
     totals = trig(S.sales_totals_by_grain(sales).writeStream.outputMode("update")
                   .foreachBatch(lambda df, b: write_totals(tables, df, b))
                   .option("checkpointLocation", f"{checkpoint}/totals")).start()
