@@ -26,19 +26,23 @@ EVENT_STREAMS = {
 }
 
 
-def first_deliveries(clicks: DataFrame) -> DataFrame:
+def first_deliveries(clicks: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per event_id: the earliest ingest_ts, then ts, then least event_type, product_id, page_url.
 
     Rows still tied are ordered by their remaining columns (nulls first), so
     the pick is deterministic even when such rows are not exact copies. A
     partial aggregate keeps one candidate per event id and map task before
-    the shuffle.
+    the shuffle. ``columns`` limits what is carried (the aggregate cannot be
+    pruned afterwards); rows are still chosen by earliest ingest_ts, then ts,
+    and ties among those are broken on the carried columns.
     """
-    rec = F.struct(*CLICK_COLUMNS)
-    order = F.struct("ingest_ts", "ts", "event_type", "product_id", "page_url", "user_id", "quantity", "price",
-                     "device", "search_query")
+    keep = CLICK_COLUMNS if columns is None else [c for c in CLICK_COLUMNS if c in set(columns) | {"event_id", "ts"}]
+    full_order = ["ingest_ts", "ts", "event_type", "product_id", "page_url", "user_id", "quantity", "price",
+                  "device", "search_query"]
+    order = F.struct(*[c for c in full_order if c in ("ingest_ts", "ts") or c in keep])
+    rec = F.struct(*[c for c in keep if c != "event_id"])
     g = clicks.groupBy("event_id").agg(F.min_by(rec, order).alias("r"))
-    return g.select(*[F.col(f"r.{c}").alias(c) for c in CLICK_COLUMNS])
+    return g.select(*[(F.col("event_id") if c == "event_id" else F.col(f"r.{c}")).alias(c) for c in keep])
 
 
 def purchase_value(price: Column | None = None, quantity: Column | None = None) -> Column:

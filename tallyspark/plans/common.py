@@ -28,6 +28,6 @@ def payments(spark: SparkSession, tables_dir: str, columns: list[str] | None = N
     return P.normalize_payments(spread(table(spark, tables_dir, "payment_messages")), columns)
 
 
-def clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clicks with redeliveries removed: one row per event id, as first delivered."""
-    return C.first_deliveries(table(spark, tables_dir, "click_events"))
+def clicks(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Clicks with redeliveries removed: one row per event id, as first delivered (the named columns only)."""
+    return C.first_deliveries(table(spark, tables_dir, "click_events"), columns)
