@@ -54,3 +54,14 @@ def test_search_tokens(spark):
                    ("brand", "Zed"): 1}
     assert R.search_facets(products, ["ECO"]).filter("facet = 'category'").collect()[0]["value"] == "Home"
     assert sum(r["products"] for r in R.search_facets(products, []).filter("facet = 'brand'").collect()) == 4
+
+
+def test_read_topic_from_envelope_files(spark, data_root):
+    import os
+
+    from tallyspark.sources.topics import ENVELOPE_COLUMNS, read_topic
+
+    folder = os.path.join(data_root, "sf0.001")
+    df = read_topic(spark, {"format": "parquet", "path": folder, "glob": "payment_messages.parquet"})
+    assert df.columns == ENVELOPE_COLUMNS
+    assert df.count() == spark.read.parquet(os.path.join(folder, "payment_messages.parquet")).count()
