@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.llm import exact_dedup, mixing
+from tallyspark.llm import exact_dedup, mixing, ngram_join
 from tallyspark.plans.common import table
 
 
@@ -17,3 +17,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mixture of all sources takes from each document."""
     documents, pieces = mixing.mix(table(spark, tables_dir, "documents"))
     return mixing.taken_words(documents, pieces).drop("row")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near copies by shared word 4-grams."""
+    return ngram_join.shared_ngrams(table(spark, tables_dir, "documents")).drop("row")
