@@ -9,10 +9,14 @@ PartEnum (Arasu et al. 2006) and PartAlloc (Deng et al. 2015):
 * H follows from the sizes, so sets are indexed by size band. A set whose
   larger partners may lie in the next band is indexed there too.
 * Empty segments agree in unrelated sets and would be costly, so they are not
-  indexed. A set with ``l`` segments of at most one n-gram makes up for them
-  with the one-deletion neighbourhoods of its first ``2 l`` segments. If a pair
-  shares no other subset, at most ``l - 1`` of its filled segments differ by
-  two or more, so one of those ``2 l`` differs by a single n-gram.
+  indexed. A set with ``e`` of them makes up for that with one-deletion
+  neighbourhoods of its first segments, up to the ``e``-th that holds two
+  n-grams or more. If a similar pair shares no other subset, fewer than ``e``
+  of its filled segments differ by two or more, so one of these differs by one.
+
+Candidates are compared by parity sketches first ("odd sketches", Mitzenmacher
+et al. 2014): sets differ in at least as many n-grams as their sketches differ
+in bits. What passes is compared exactly.
 """
 
 from __future__ import annotations
@@ -48,6 +52,19 @@ def set_id(values: np.ndarray) -> int:
     return int(signed(mixed(mixed(values, 1).sum(keepdims=True), len(values)))[0])
 
 
+def sketch(values: np.ndarray) -> bytes:
+    """A bit for each of some hash ranges: whether an odd number of the n-grams falls there."""
+    bits = 64 << max(0, (len(values) // 16).bit_length())
+    return np.packbits(np.bincount((mixed(values, 2) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the number of n-grams that only one of two sets has, from their sketches."""
+    size = min(len(a), len(b))
+    x, y = (np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, size)) for s in (a, b))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def size_bands(percent: int, largest: int) -> list[tuple[int, int]]:
     """``(largest size, segments)`` of each band that sets up to ``largest`` and their partners need."""
     bands, top = [], (100 + percent - 1) // (2 * (100 - percent)) if percent < 100 else largest
@@ -76,12 +93,13 @@ def _band_signatures(values: np.ndarray, top: int, segments: int) -> np.ndarray:
     sums[filled] = np.add.reduceat(content, np.r_[0, np.cumsum(held[filled])[:-1]])
     names = mixed(np.arange(segments, dtype=np.uint64), top)
     out = [sums[filled] + names[filled]]
-    light = int((held <= 1).sum())
-    if light:
-        near = (place < 2 * light) & (held[place] > 1)
+    empty, full = segments - len(filled), np.flatnonzero(held > 1)
+    if empty:
+        upto = full[empty - 1] if empty <= len(full) else segments
+        near = (place <= upto) & (held[place] > 1)
         out.append(sums[place[near]] - content[near] + names[place[near]])
-    if 2 * light > segments:
-        out.append(names[held <= 1])
+        if empty > len(full):  # hardly any n-grams for the band: index the empty segments too
+            out.append(names[held <= 1])
     return mixed(np.concatenate(out), segments)
 
 
@@ -99,8 +117,9 @@ def shared_ngrams(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFram
     """
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = staged(numbered.mapInArrow(_describe(size), f"row long, doc_id {kind}, n_shingles long, node long"), "ngram-sets")
+    rows = staged(numbered.mapInArrow(_describe(size), f"row long, doc_id {kind}, n_shingles long, node long, sketch binary"), "ngram-sets")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"))
+    sketches = rows.join(nodes.select("row"), "row").select("node", "n_shingles", "sketch")
 
     index = numbered.select("text").mapInArrow(_index(size, percent), "signature long, node long")
     members = staged(index.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(
@@ -125,10 +144,10 @@ def shared_ngrams(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFram
     apart = at.select("signature", F.col("node").alias("a"), F.col("component").alias("ca")).join(
         at.select("signature", F.col("node").alias("b"), F.col("component").alias("cb")), "signature")
     apart = apart.where("ca < cb").select("a", "b").distinct()
-    more = _similar(apart, texts, size, percent)
+    more = _similar(_possible(apart, sketches, percent), texts, size, percent)
     joined = connected_components(links.union(more))
 
-    linked = rows.join(joined, "node", "left").withColumn("component", F.when(
+    linked = rows.drop("sketch").join(joined, "node", "left").withColumn("component", F.when(
         F.col("n_shingles") > 0, F.coalesce("component", "node")))
     least = linked.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return linked.join(least, "component", "left").select("row", "doc_id", "n_shingles", F.when(
@@ -138,11 +157,11 @@ def shared_ngrams(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFram
 def _describe(size: int):
     def run(batches):
         for batch in batches:
-            sets = [(len(s), set_id(s)) for s in shingle_sets(batch.column("text"), size)]
-            counts, ids = zip(*sets) if sets else ((), ())
+            sets = [(len(s), set_id(s), sketch(s)) for s in shingle_sets(batch.column("text"), size)]
+            counts, ids, bits = zip(*sets) if sets else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.int64())],
-                names=["row", "doc_id", "n_shingles", "node"])
+                [batch.column("row"), batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array(bits, pa.binary())], names=["row", "doc_id", "n_shingles", "node", "sketch"])
     return run
 
 
@@ -166,6 +185,22 @@ def _index(size: int, percent: int):
     return run
 
 
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that sizes and sketches don't rule out."""
+    side = lambda x: sketches.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}"))
+    fits = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    both = pairs.join(side("a"), "a").join(side("b"), "b").where(fits)
+
+    def compare(batches):
+        for batch in batches:
+            n = np.add(batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy())
+            apart = [least_difference(x.as_py(), y.as_py()) for x, y in zip(batch.column("s_a"), batch.column("s_b"))]
+            keep = np.array(apart, np.int64) * (100 + percent) <= n * (100 - percent)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep))
+
+    return both.mapInArrow(compare, "a long, b long")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose n-gram sets are similar enough, compared exactly."""
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
