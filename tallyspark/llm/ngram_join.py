@@ -54,7 +54,7 @@ def set_id(values: np.ndarray) -> int:
 
 def sketch(values: np.ndarray) -> bytes:
     """A bit for each of some hash ranges: whether an odd number of the n-grams falls there."""
-    bits = 64 << max(0, (len(values) // 16).bit_length())
+    bits = 64 << (len(values) // 32).bit_length()
     return np.packbits(np.bincount((mixed(values, 2) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
@@ -126,26 +126,23 @@ def shared_ngrams(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFram
         lambda batches: grouped_pairs(batches, "signature", ["node"], ["node"], ["signature", "node", "leader"]),
         "signature long, node long, leader long"), "ngram-members")
 
-    wanted = members.select("node").union(members.select("leader")).distinct()
-    texts = staged(numbered.select("row", "text").join(nodes.join(wanted, "node"), "row").select("node", "text"), "ngram-texts")
-
-    # Most candidates of a node lie in one component, so one comparison each comes first.
-    votes = members.groupBy("node", "leader").agg(F.count("*").alias("n"))
-    best = votes.groupBy("node").agg(F.max(F.struct("n", "leader")).alias("best")).select(
-        F.col("node").alias("a"), F.col("best.leader").alias("b"))
-    links = staged(_similar(best, texts, size, percent), "ngram-links")
-    first = connected_components(links)
-
-    # Then every pair with a common signature that is still apart.
     at = members.select("signature", "node").union(members.select("signature", "leader").distinct())
-    at = at.join(first, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
-    open_ = at.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    at = staged(at.join(open_.select("signature"), "signature"), "ngram-open")
-    apart = at.select("signature", F.col("node").alias("a"), F.col("component").alias("ca")).join(
-        at.select("signature", F.col("node").alias("b"), F.col("component").alias("cb")), "signature")
-    apart = apart.where("ca < cb").select("a", "b").distinct()
-    more = _similar(_possible(apart, sketches, percent), texts, size, percent)
-    joined = connected_components(links.union(more))
+    # The node that shares most stands nearest to the middle of its near copies.
+    # All others are compared with such centres first, which joins most groups in linear work.
+    held = at.join(at.groupBy("signature").agg(F.count("*").alias("n")), "signature")
+    shares = held.groupBy("node").agg(F.sum("n").alias("shares"))
+    at = staged(at.join(shares, "node"), "ngram-index")
+    centres = at.groupBy("signature").agg(F.max(F.struct("shares", "node")).alias("centre"))
+    near = at.join(centres, "signature").where("node != centre.node").groupBy("node").agg(
+        F.max("centre").alias("centre")).select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
+
+    texts = numbered.select("row", "text")
+    links = staged(_similar(_possible(near, sketches, percent), texts, nodes, size, percent), "ngram-links")
+    # Next, with the centre of every signature, and last all pairs that are still apart.
+    for candidates in (_with_centres, _all_apart):
+        apart = candidates(at, connected_components(links), sketches, percent)
+        links = links.union(staged(_similar(apart, texts, nodes, size, percent), "ngram-links"))
+    joined = connected_components(links)
 
     linked = rows.drop("sketch").join(joined, "node", "left").withColumn("component", F.when(
         F.col("n_shingles") > 0, F.coalesce("component", "node")))
@@ -154,6 +151,78 @@ def shared_ngrams(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFram
         F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _placed(at: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Index rows with their component, and the signatures that occur in several components."""
+    placed = at.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_ = placed.groupBy("signature").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("held"),
+        F.max(F.struct("shares", "node", "component")).alias("centre")).where("lo != hi").drop("lo", "hi")
+    return placed, open_
+
+
+def _with_centres(at: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    placed, open_ = _placed(at, groups)
+    pairs = placed.join(open_, "signature").where("component != centre.component").select(
+        F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct()
+    return _possible(pairs, sketches, percent)
+
+
+def _all_apart(at: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, block: int = 2000) -> DataFrame:
+    """All pairs of a signature between components that sizes and sketches don't rule out.
+
+    The pairs are tested in memory and only what passes becomes a row. A
+    signature with more than ``block`` nodes is cut into blocks, and each two
+    blocks meet in a task of their own.
+    """
+    placed, open_ = _placed(at, groups)
+    parts = placed.join(open_, "signature").join(sketches, "node").withColumn("blocks", F.ceil(F.col("held") / block))
+    parts = parts.withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
+        "other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    parts = parts.select("signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                         "node", "component", "n_shingles", "sketch")
+    keys = ["signature", "i", "j"]
+    return parts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        _compare_groups(keys, percent), "a long, b long").distinct()
+
+
+def _compare_groups(keys: list[str], percent: int):
+    def run(batches):
+        held = None
+        for batch in batches:
+            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            key = np.stack([held.column(k).to_numpy() for k in keys])
+            starts = np.r_[0, np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1]
+            yield from _close_pairs(held, starts, percent)
+            held = held.slice(int(starts[-1]))
+        if held is not None:
+            yield from _close_pairs(held, np.array([0, held.num_rows]), percent)
+    return run
+
+
+def _close_pairs(table: pa.Table, starts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs within each group of rows that may be similar and lie in different components."""
+    node, component, n = (table.column(c).to_numpy() for c in ("node", "component", "n_shingles"))
+    bits, found = table.column("sketch").combine_chunks(), [np.empty((2, 0), np.int64)]
+    for start, end in zip(starts[:-1], starts[1:]):
+        rows = np.arange(start, end)
+        width = np.array([len(bits[int(r)].as_py()) for r in rows])
+        for size in np.unique(width):
+            # Similar sets have sketches of the same length or twice that, which folds down.
+            fold = lambda r: np.bitwise_xor.reduce(np.frombuffer(bits[int(r)].as_py(), np.uint64).reshape(-1, size // 8))
+            left, right = rows[width == size], rows[(width >= size) & (width <= 2 * size)]
+            x, y = np.stack([fold(r) for r in left]), np.stack([fold(r) for r in right])
+            for k in range(0, len(left), 64):
+                i = left[k:k + 64, None]
+                apart = np.bitwise_count(x[k:k + 64, None] ^ y[None]).sum(axis=2, dtype=np.int64)
+                keep = (apart * (100 + percent) <= (n[i] + n[right]) * (100 - percent)) & (component[i] != component[right])
+                keep &= np.minimum(n[i], n[right]) * 100 >= np.maximum(n[i], n[right]) * percent
+                u, v = np.nonzero(keep)
+                a, b = node[left[k + u]], node[right[v]]
+                found.append(np.stack([np.minimum(a, b), np.maximum(a, b)]))
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
 def _describe(size: int):
     def run(batches):
         for batch in batches:
@@ -201,10 +270,13 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose n-gram sets are similar enough, compared exactly."""
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
+    pairs = staged(pairs, "ngram-pairs")
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node")
+    found = staged(texts.join(wanted, "row").select("node", "text"), "ngram-texts")
+    side = lambda x: found.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
 
     def compare(batches):
         for batch in batches:
