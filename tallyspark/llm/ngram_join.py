@@ -123,7 +123,7 @@ def shared_ngrams(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFram
 
     index = numbered.select("text").mapInArrow(_index(size, percent), "signature long, node long")
     members = staged(index.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(
-        lambda batches: grouped_pairs(batches, "signature", ["node"], ["node"], ["signature", "node", "leader"]),
+        lambda batches: grouped_pairs(batches, ["signature"], ["node"], ["node"], ["signature", "node", "leader"]),
         "signature long, node long, leader long"), "ngram-members")
 
     at = members.select("signature", "node").union(members.select("signature", "leader").distinct())

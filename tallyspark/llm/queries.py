@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyspark.llm import exact_dedup, mixing, ngram_join
+from tallyspark.llm import decontaminate, exact_dedup, licenses, mixing, ngram_join, substrings, toxicity, urls, warc
 from tallyspark.plans.common import table
+from tallyspark.session import new_state_dir
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +24,40 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies by shared word 4-grams."""
     return ngram_join.shared_ngrams(table(spark, tables_dir, "documents")).drop("row")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item."""
+    docs, items = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    return decontaminate.find_leaks(docs, items).drop("row")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a licence notice, with the licence."""
+    return licenses.find_licenses(table(spark, tables_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page with the URL rule for it and whether it is allowed."""
+    return urls.judge(table(spark, tables_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees the labels of a fifth of them."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    model = toxicity.fit(docs.select("doc_id", "text"), labels.where(~held_out))
+    scored = toxicity.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stand in a passage seen earlier, and a digest of the rest."""
+    return substrings.remove_repeats(table(spark, tables_dir, "documents")).drop("row", "kept_text")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back, with its payload's digest and record type."""
+    path = new_state_dir(spark, "web-archives")
+    warc.write_archives(table(spark, tables_dir, "pages"), path)
+    return warc.capture_digests(warc.assemble_captures(warc.read_archives(spark, path)))

@@ -93,28 +93,28 @@ def signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
-def grouped_pairs(batches: Iterator[pa.RecordBatch], key: str, member: list[str], lead: list[str],
+def grouped_pairs(batches: Iterator[pa.RecordBatch], keys: list[str], member: list[str], lead: list[str],
                   names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Link later members of each key to its first one, over batches sorted by key and member.
+    """Link later members of each key to its first one, over batches sorted by keys and member.
 
     Rows are taken as they stream by, so a key may have any number of members.
-    Repeats of the row before are skipped. The output holds ``key``, the
-    ``member`` columns and the ``lead`` columns of the key's first row.
+    Repeats of the row before are skipped. The output holds the
+    keys, the ``member`` columns and the ``lead`` columns of the key's first row.
     """
     carry = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        cols = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in dict.fromkeys([key, *member, *lead])}
+        cols = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in dict.fromkeys([*keys, *member, *lead])}
         if carry is not None:  # the first row of the open key and the last row seen
             cols = {c: np.concatenate([carry[c], v]) for c, v in cols.items()}
-        keys = cols[key]
-        fresh = np.r_[True, keys[1:] != keys[:-1]]
-        first = np.maximum.accumulate(np.where(fresh, np.arange(len(keys)), 0))
+        n = len(cols[keys[0]])
+        fresh = np.r_[True, np.any([cols[c][1:] != cols[c][:-1] for c in keys], axis=0)]
+        first = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
         new = ~fresh & np.any([cols[c] != cols[c][first] for c in member], axis=0)
         new[1:] &= np.any([cols[c][1:] != cols[c][:-1] for c in member], axis=0)
         new[:0 if carry is None else 2] = False
         rows = np.flatnonzero(new)
-        out = [cols[key][rows], *[cols[c][rows] for c in member], *[cols[c][first[rows]] for c in lead]]
+        out = [*[cols[c][rows] for c in [*keys, *member]], *[cols[c][first[rows]] for c in lead]]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names=names)
-        carry = {c: v[[first[-1], len(keys) - 1]] for c, v in cols.items()}
+        carry = {c: v[[first[-1], n - 1]] for c, v in cols.items()}
