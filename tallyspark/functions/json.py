@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 # JSON type names as schema_of_variant reports them, grouped by what a field may hold.
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _FLOAT_TYPES = ["DOUBLE", "FLOAT"]
+_JSON_SPACE = " \t\r\n"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Microseconds of the years 1 to 9999, which every client can show.
+_FIRST_MICROS, _LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
 
 
 def _is_number(jtype: Column) -> Column:
@@ -67,11 +71,15 @@ class JsonObjects:
         self.names = list(dict.fromkeys(names))
         self._index = {n: i for i, n in enumerate(self.names)}
         x = df.withColumn("_jtext", utf8_text(F.col(value)))
-        schema = ", ".join("`" + n.replace("`", "``") + "` variant" for n in self.names) or "_none variant"
-        whole = F.rtrim("_jtext").endswith("}")
-        x = x.withColumn("_jrec", F.when(whole, F.from_json("_jtext", schema)))
+        schema = ", ".join("`" + n.replace("`", "``") + "`: variant" for n in self.names) or "_none: variant"
+        # Wrapped in an array, the text must be one complete value: anything after the
+        # object, be it another object or junk, breaks the array or makes it longer.
+        whole = F.ltrim("_jtext", F.lit(_JSON_SPACE)).startswith("{") & F.rtrim("_jtext", F.lit(_JSON_SPACE)).endswith("}")
+        wrapped = F.from_json(F.concat(F.lit('{"v":['), "_jtext", F.lit("]}")), f"v array<struct<{schema}>>", _STRICT)
+        x = x.withColumn("_jall", F.when(whole, wrapped["v"]))
+        x = x.withColumn("_jrec", F.when(F.size("_jall") == 1, F.get("_jall", F.lit(0))))
         if with_keys:
-            x = x.withColumn("_jkeys", F.when(whole, F.json_object_keys("_jtext")))
+            x = x.withColumn("_jkeys", F.when(F.col("_jrec").isNotNull(), F.json_object_keys("_jtext")))
         x = x.select("*", *[F.col("_jrec")[n].alias(f"_jf{i}") for i, n in enumerate(self.names)])
         x = x.select("*", *[F.schema_of_variant(f"_jf{i}").alias(f"_jt{i}") for i in range(len(self.names))])
         self.df = x
@@ -123,10 +131,14 @@ class JsonObjects:
 
 
 def epoch_to_timestamp(number: Column, unit_ms: Column | bool = True) -> Column:
-    """Epoch milliseconds (or seconds when ``unit_ms`` is false) to a timestamp, kept to microseconds."""
+    """Epoch milliseconds (or seconds when ``unit_ms`` is false) to a timestamp, kept to microseconds.
+
+    Numbers outside the years 1 to 9999 give null.
+    """
     is_ms = F.lit(unit_ms) if isinstance(unit_ms, bool) else unit_ms
     micros_per_unit = F.when(is_ms, F.lit(1000)).otherwise(F.lit(1000000))
-    return F.timestamp_micros(F.floor(number.cast("decimal(38,6)") * micros_per_unit).cast("long"))
+    micros = F.floor(number.try_cast("decimal(20,6)") * micros_per_unit).try_cast("long")
+    return F.when(micros.between(_FIRST_MICROS, _LAST_MICROS), F.timestamp_micros(micros))
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -84,24 +84,19 @@ def test_counter_rates_and_resets(spark):
 
 
 def test_metric_names(spark):
-    rows = [(dt.datetime(2024, 1, 1), "h", "kafka.server<type=Topics, name=BytesInPerSec, topic=t1><>Count", 1.0),
-            (dt.datetime(2024, 1, 1), "h", "kafka.log<type=Flush, name=TimeMs><>99thPercentile", 2.0),
-            (dt.datetime(2024, 1, 1), "h", "java.lang<type=Memory><>HeapMemoryUsage", 3.0)]
-    df = spark.createDataFrame(rows, "ts timestamp, instance string, bean string, value double")
-    got = sorted((r["metric_name"], r["metric_type"], r["labels"]) for r in M.normalize_metrics(df).collect())
-    assert got == [("kafka_log_flush_timems", "GAUGE", {"quantile": "0.99"}),
-                   ("kafka_server_topics_bytesin_total", "COUNTER", {"topic": "t1"})]
-    more = [(dt.datetime(2024, 1, 1), "h", b, 1.0) for b in [
-        "kafka.server<type=Produce, user=svc-8, client-id=app-8><>byte-rate",
-        "kafka.log<type=LogFlushStats, name=LogFlushRateAndTimeMs><>50thPercentile",
-        "kafka.server<type=ReplicaManager, name=UnderReplicatedPartitions><>Value",
-        "kafka.server<type=KafkaRequestHandlerPool, name=RequestHandlerAvgIdlePercent><>MeanRate"]]
-    df = spark.createDataFrame(more, "ts timestamp, instance string, bean string, value double")
-    got = {r["bean"].split("<")[1][:12]: (r["metric_name"], r["metric_type"], r["labels"])
-           for r in M.normalize_metrics(df).collect()}
-    assert got == {
-        "type=Produce": ("kafka_server_quota_byte_rate", "GAUGE", {"resource": "Produce", "user": "svc-8", "clientId": "app-8"}),
-        "type=LogFlus": ("kafka_log_logflushstats_logflushrateandtimems", "GAUGE", {"quantile": "0.50"}),
-        "type=Replica": ("kafka_server_replicamanager_underreplicatedpartitions", "GAUGE", {}),
-        "type=KafkaRe": ("kafka_server_kafkarequesthandlerpool_requesthandleravgidle_percent", "GAUGE", {}),
+    when = dt.datetime(2024, 1, 1)
+    beans = {
+        "kafka.server<type=Topics, name=BytesIn, topic=t1><>Count": ("kafka_server_topics_bytesin_total", "COUNTER", {"topic": "t1"}),
+        "kafka.log<type=Flush, name=TimeMs><>999thPercentile": ("kafka_log_flush_timems", "GAUGE", {"quantile": "0.999"}),
+        "kafka.server<type=Produce, user=svc=8, client-id=a><>byte-rate": (
+            "kafka_server_produce_byte_rate", "GAUGE", {"user": "svc=8", "client-id": "a"}),
+        "kafka.server<type=Replicas, name=Behind><>Value": ("kafka_server_replicas_behind", "GAUGE", {}),
+        "kafka.server<type=Pool, name=Idle><>MeanRate": ("kafka_server_pool_idle_meanrate", "GAUGE", {}),
     }
+    dropped = ["java.lang<type=Memory><>HeapMemoryUsage", "kafka.server<name=x><>Value", "no bean", "", None]
+    df = spark.createDataFrame([(when, "h", b, 1.0) for b in [*beans, *dropped]], "ts timestamp, instance string, bean string, value double")
+    got = {r.bean: (r.metric_name, r.metric_type, r.labels) for r in M.normalize_metrics(df).collect()}
+    assert got == beans
+    own = M.normalize_metrics(df, [("Value", "_now", "GAUGE"), ("Value|Count", "", "COUNTER")]).collect()
+    assert sorted((r.metric_name, r.rule_no) for r in own) == [("kafka_server_replicas_behind_now", 1), ("kafka_server_topics_bytesin", 2)]
+
