@@ -3,7 +3,8 @@
 Double sums depend on the order rows arrive in. Amounts are summed as
 decimals wide enough to hold every digit of a double's shortest text
 (``decimal(38,18)``) and the total is rounded to a double once, so a total is
-the same on every run, partitioning and engine.
+the same on every run, partitioning and engine. Amounts and totals too large
+for that are added as doubles, which have no digits to lose there.
 """
 
 from __future__ import annotations
@@ -21,8 +22,17 @@ def exact(col: Column | str) -> Column:
 
 
 def exact_sum(col: Column | str) -> Column:
-    """Sum of a double column, computed exactly and returned as a double (null if no non-null value)."""
-    return F.sum(exact(col)).cast("double")
+    """Sum of a double column as a double (null if no non-null value); no amount is left out or stops the query.
+
+    Whole and fractional parts are summed apart, so that neither total can overflow.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    d = exact(c)
+    whole = F.sum(F.when(d < 0, F.ceil(d)).otherwise(F.floor(d)))
+    part = F.sum(d % F.lit(1).cast("decimal(1,0)"))
+    total = F.coalesce((whole.try_cast("decimal(19,0)") + part).cast("double"), whole.cast("double") + part.cast("double"))
+    large = F.sum(F.when(d.isNull(), c.cast("double")))
+    return F.when(large.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + large)
 
 
 def ratio(numerator: Column, denominator: Column, places: int = 6) -> Column:

@@ -31,7 +31,11 @@ def order_metrics(lines: DataFrame) -> DataFrame:
     discount = F.coalesce(exact("discount"), F.lit(0))
     net = gross - discount
     # Narrower decimals for the product keep its digits (decimal(38,18) × decimal(38,18) keeps only six places).
-    tax = net.cast("decimal(28,10)") * F.col("tax_rate").try_cast("decimal(10,8)")
+    # A rate or amount that they can't hold is multiplied as doubles.
+    rate = F.col("tax_rate").try_cast("decimal(10,8)")
+    narrow = net.try_cast("decimal(28,10)") * rate
+    tax = F.when(rate.cast("double") == F.col("tax_rate"), narrow)
+    tax = F.coalesce(tax.cast("decimal(38,18)"), exact(net.cast("double") * F.col("tax_rate")))
     cost = exact("unit_cost") * F.col("quantity")
     g = d.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("long").alias("item_count"),
