@@ -54,16 +54,19 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     shingles = sorted({s for r in kept for s in r.template})
     lengths = sorted({r.n for r in kept})
 
-    hashed = with_words(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), breaks=_BREAKS).select(
-        "row", "doc_id", shingle_hashes("words", size).alias("shingles"))
+    # Numbering the rows here keeps the filter below from moving under the split and repeating it for each word.
+    hashed = with_words(docs.select("doc_id", "text"), breaks=_BREAKS).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", shingle_hashes("words", size).alias("shingles"))
     spots = F.filter(F.transform("shingles", lambda s, i: F.when(s.isin(shingles), i)), lambda i: i.isNotNull())
-    hits = hashed.withColumn("spots", spots).where(F.size("spots") > 0)
-    windows = hits.withColumn("n", F.explode(F.array(*map(F.lit, lengths)))).withColumn("k", F.explode(F.expr(
-        "array_distinct(flatten(transform(spots, s -> array(s div n, greatest(s div n - 1, 0L)))))")))
-    windows = windows.select("row", "doc_id", "n", (F.col("k") * F.col("n")).alias("start"),
-                             F.expr("slice(shingles, cast(k * n + 1 AS int), 2 * n)").alias("window"))
+    hits = hashed.withColumn("spots", spots).where(F.size("spots") > 0).withColumn("lengths", F.array(*map(F.lit, lengths)))
+    windows = hits.select("row", "doc_id", F.explode(F.expr("""
+        flatten(transform(lengths, n -> transform(
+            array_distinct(flatten(transform(spots, s -> array(s div n, greatest(s div n - 1, 0L))))),
+            k -> struct(n, k * n AS start, slice(shingles, cast(k * n + 1 AS int), 2 * n) AS window))))""")).alias("w"))
 
-    windows, known = _min_hashes(windows, "window"), _min_hashes(known, "template")
+    windows = _min_hashes(windows.select("row", "doc_id", "w.*"), "window")
+    # As small as the list of templates, which was at hand above.
+    known = F.broadcast(_min_hashes(known, "template"))
     held = F.size(F.array_intersect("window", "template")) / F.col("n")
     matches = windows.join(known, ["n", "band", "least"]).withColumn(
         "containment", held).where(F.col("containment") >= containment)
