@@ -60,4 +60,4 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to web archives and read back, with its payload's digest and record type."""
     path = new_state_dir(spark, "web-archives")
     warc.write_archives(table(spark, tables_dir, "pages"), path)
-    return warc.capture_digests(warc.assemble_captures(warc.read_archives(spark, path)))
+    return warc.capture_digests(warc.assemble_captures(warc.read_archives(spark, path).drop("payload")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.stage import staged
 
 RECORD = ("record_id string, type string, concurrent_to string, refers_to string, target string, "
-          "payload_digest string, fields map<string, string>, payload binary")
+          "payload_digest string, fields map<string, string>, payload binary, payload_bytes long, payload_sha1 string")
 _NOT_IN_HEADERS = r"[\x00-\x20\x7F]"
 
 
@@ -78,7 +78,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archives in a folder, plain or gzipped, with the columns of ``RECORD``.
 
     The payload is the block without its HTTP head. ``fields`` holds the
-    header fields of the HTTP head or of the metadata, in lower case. A file is
+    header fields of the HTTP head or of the metadata, in lower case.
+    ``payload_digest`` is what the record claims, ``payload_bytes`` and
+    ``payload_sha1`` are measured on the payload it holds. A file is
     unpacked piece by piece, so a task holds its packed bytes and one record.
     """
     def parse(batches):
@@ -143,34 +145,38 @@ def _records(content: bytes) -> Iterator[dict]:
                "concurrent_to": warc.get("warc-concurrent-to"), "refers_to": warc.get("warc-refers-to"),
                "target": warc.get("warc-target-uri"),
                "payload_digest": re.sub("^sha1:", "", warc["warc-payload-digest"]) if "warc-payload-digest" in warc else None,
-               "fields": _fields(head), "payload": payload}
+               "fields": _fields(head), "payload": payload, "payload_bytes": len(payload), "payload_sha1": payload_digest(payload)}
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``record_id, target, response, request, metadata``.
 
-    ``response`` is the response or revisit record. Requests and metadata join
-    it through the record they are concurrent to; a missing one is null.
+    ``response`` is the response or revisit record with the remaining columns of
+    ``records``; drop the payload from those to leave it behind. Requests and
+    metadata meet it under the id they are concurrent to; a missing one is null,
+    and of several the one with the smallest id is taken. All records are read once.
     """
-    side = lambda kind: records.where(F.col("type") == kind).select(
-        F.col("concurrent_to").alias("record_id"), F.struct("record_id", "fields").alias(kind))
-    main = records.where(F.col("type").isin("response", "revisit")).select(
-        "record_id", "target", F.struct("type", "refers_to", "payload_digest", "fields", "payload").alias("response"))
-    return main.join(side("request"), "record_id", "left").join(side("metadata"), "record_id", "left")
+    main = F.col("type").isin("response", "revisit")
+    rest = [c for c in records.columns if c not in ("record_id", "concurrent_to", "target")]
+    one = lambda wanted, value: F.min_by(F.when(wanted, value), F.when(wanted, F.col("record_id")))
+    side = lambda kind: one(F.col("type") == kind, F.struct("record_id", "fields")).alias(kind)
+    capture = F.when(main, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("capture")
+    return records.groupBy(capture).agg(
+        one(main, F.col("target")).alias("target"), one(main, F.struct(*rest)).alias("response"), side("request"), side("metadata")
+    ).where("response IS NOT NULL").withColumnRenamed("capture", "record_id")
 
 
 def capture_digests(captures: DataFrame) -> DataFrame:
     """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of each capture.
 
-    The size and digest of a stored payload are taken from its bytes, those of a revisit from its headers.
+    The size and digest of a stored payload are those of its bytes, a revisit names both in its headers.
     """
-    digest = F.pandas_udf(lambda payloads: payloads.map(payload_digest), "string")
     stored = F.col("response.type") == "response"
     page_id = F.when(F.col("metadata.fields")["page-id"] != "", F.col("metadata.fields")["page-id"]).cast("long")
     thin = captures.select(
         "record_id", page_id.alias("page_id"), F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("to"),
-        F.when(stored, F.octet_length("response.payload")).otherwise(F.col("response.fields")["content-length"]).cast("long").alias("payload_bytes"),
-        F.when(stored, digest("response.payload")).otherwise(F.col("response.payload_digest")).alias("payload_digest"))
+        F.when(stored, F.col("response.payload_bytes")).otherwise(F.col("response.fields")["content-length"]).cast("long").alias("payload_bytes"),
+        F.when(stored, F.col("response.payload_sha1")).otherwise(F.col("response.payload_digest")).alias("payload_digest"))
     thin = staged(thin, "archive-captures")
     targets = thin.select(F.col("record_id").alias("to"), F.col("page_id").alias("refers_to"))
     return thin.join(targets, "to", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
