@@ -32,8 +32,3 @@ def parse_hour_prefix(text: Column) -> Column:
 def iso_utc_text(ts: Column) -> Column:
     """Timestamp as yyyy-MM-ddTHH:mm:ss.ffffffZ (the session runs in UTC)."""
     return F.date_format(ts, ISO_UTC_FORMAT)
-
-
-def local_wall_time(ts: Column, zone: str) -> Column:
-    """The local wall-clock time of an instant in ``zone``, daylight saving included."""
-    return F.from_utc_timestamp(ts, zone)

@@ -40,8 +40,7 @@ def first_deliveries(clicks: DataFrame, columns: list[str] | None = None) -> Dat
     full_order = ["ingest_ts", "ts", "event_type", "product_id", "page_url", "user_id", "quantity", "price",
                   "device", "search_query"]
     order = F.struct(*[c for c in full_order if c in ("ingest_ts", "ts") or c in keep])
-    rec = F.struct(*[c for c in keep if c != "event_id"])
-    g = clicks.groupBy("event_id").agg(F.min_by(rec, order).alias("r"))
+    g = clicks.groupBy("event_id").agg(F.min(order).alias("r"))
     return g.select(*[(F.col("event_id") if c == "event_id" else F.col(f"r.{c}")).alias(c) for c in keep])
 
 
@@ -151,13 +150,19 @@ def user_paths(clicks: DataFrame, length: int = 3, k: int = 20) -> DataFrame:
 def user_sessions(clicks: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Sessions split at inactivity longer than ``gap``: start, end, events and revenue.
 
-    Spark's session windows merge sessions inside each map task before the
-    shuffle, so a user with long bursts sends few partial sessions.
+    Events are first combined within each user's hours, so a very active user
+    is spread over many tasks. Only these few partial sessions per hour are
+    then put in order and joined where no gap lies between them.
     """
     e = clicks.filter(F.col("user_id").isNotNull())
-    g = e.groupBy("user_id", F.session_window("ts", gap).alias("s")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("event_count"), F.sum(purchase_value()).alias("rev"))
+    parts = e.groupBy("user_id", F.date_trunc("hour", "ts").alias("hour"), F.session_window("ts", gap)).agg(
+        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n"), F.sum(purchase_value()).alias("value"))
+    by_time = Window.partitionBy("user_id").orderBy("start")
+    joins = F.col("start") <= F.lag("end").over(by_time) + F.expr(f"INTERVAL {gap}")
+    parts = parts.withColumn("fresh", F.when(joins, 0).otherwise(1))
+    g = parts.withColumn("session_no", F.sum("fresh").over(by_time)).groupBy("user_id", "session_no").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+        F.sum("n").alias("event_count"), F.sum("value").alias("rev"))
     return g.select("user_id", "session_start", "session_end", "event_count",
                     F.coalesce(F.col("rev").cast("double"), F.lit(0.0)).alias("revenue"))
 
@@ -184,11 +189,11 @@ def user_state(clicks: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
 def cart_abandonment(clicks: DataFrame, horizon_hours: int = 24) -> DataFrame:
     """Per UTC day: carts, those not followed within the horizon by the same user buying the product, and the rate.
 
-    A purchase in (t, t + 24h] of a cart at t falls on the cart's day or the
-    next one. Same-day purchases are found by a window within (user, product,
-    day); next-day ones by joining the earliest purchase of the next day.
+    Purchases on the cart's day are found by a window within (user, product,
+    day), later ones by joining the earliest purchase of the following days
+    that the horizon reaches.
     """
-    assert horizon_hours <= 24, "the two-day search covers horizons up to one day"
+    days = max(1, -(-horizon_hours // 24))
     keyed = clicks.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
     carts = keyed.filter(F.col("event_type") == "add_to_cart").select("event_id", "user_id", "product_id", "ts", F.lit(1).alias("kind"))
     buys = keyed.filter(F.col("event_type") == "purchase").select("event_id", "user_id", "product_id", "ts", F.lit(0).alias("kind"))
@@ -196,7 +201,9 @@ def cart_abandonment(clicks: DataFrame, horizon_hours: int = 24) -> DataFrame:
     later = (Window.partitionBy("user_id", "product_id", "day").orderBy("ts", "kind")
              .rowsBetween(1, Window.unboundedFollowing))
     same_day = both.withColumn("next_buy", F.min(F.when(F.col("kind") == 0, F.col("ts"))).over(later)).filter(F.col("kind") == 1)
-    first_buy = buys.groupBy("user_id", "product_id", F.date_sub(F.to_date("ts"), 1).alias("day")).agg(
+    daily = buys.groupBy("user_id", "product_id", F.to_date("ts").alias("bought_on")).agg(F.min("ts").alias("ts"))
+    before = F.explode(F.sequence(F.date_sub("bought_on", days), F.date_sub("bought_on", 1)))
+    first_buy = daily.select("user_id", "product_id", before.alias("day"), "ts").groupBy("user_id", "product_id", "day").agg(
         F.min("ts").alias("next_day_buy"))
     x = same_day.join(first_buy, ["user_id", "product_id", "day"], "left")
     limit = F.col("ts") + F.make_dt_interval(F.lit(0), F.lit(horizon_hours))

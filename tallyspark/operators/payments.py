@@ -138,10 +138,10 @@ def transaction_outliers(payments: DataFrame, z: float = 3.0) -> DataFrame:
     """
     p = payments.filter(F.col("merchant_id").isNotNull() & F.col("amount").isNotNull())
     stats = p.groupBy("merchant_id").agg(
-        F.sum(exact("amount")).alias("_sum_exact"),
+        exact_sum("amount").alias("_sum"),
         F.stddev_samp("amount").alias("stddev_amount"), F.count(F.lit(1)).alias("_n"))
     x = p.join(stats, "merchant_id")
-    mean = F.col("_sum_exact").cast("double") / F.col("_n")
+    mean = F.col("_sum") / F.col("_n")
     std = F.when(F.col("_n") >= 2, F.col("stddev_amount"))
     zscore = F.when(std.isNotNull() & (std != 0), (F.col("amount") - mean) / std)
     return x.select("partition", "offset", "transaction_id", "merchant_id", "amount",
@@ -149,12 +149,6 @@ def transaction_outliers(payments: DataFrame, z: float = 3.0) -> DataFrame:
                     F.coalesce(F.abs(zscore) > z, F.lit(False)).alias("is_outlier"))
 
 
-def encode_messages(df: DataFrame, key: str, fields: dict[str, Column | str]) -> DataFrame:
-    """(key, value) messages: the key as text and a JSON object of the named fields (nulls omitted)."""
-    struct = F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(n) for n, c in fields.items()])
-    return df.select(F.col(key).cast("string").alias("key"), F.to_json(struct).alias("value"))
-
-
 def anomaly_messages(outliers: DataFrame, topic: str = "transaction_anomalies") -> DataFrame:
     """Flagged payments as messages for their own topic, one per delivery."""
     flagged = outliers.filter("is_outlier")
@@ -171,9 +165,8 @@ def compact_topic(envelope: DataFrame) -> DataFrame:
     bytes break any remaining tie (null lowest), so the result does not depend
     on read order.
     """
-    rec = F.struct("partition", "offset", "timestamp", "value")
     g = (envelope.filter(F.col("key").isNotNull())
-         .groupBy("key").agg(F.max_by(rec, F.struct("timestamp", "partition", "offset", "value")).alias("m")))
+         .groupBy("key").agg(F.max(F.struct("timestamp", "partition", "offset", "value")).alias("m")))
     return g.select(F.col("key").cast("string").alias("key"), "m.partition", "m.offset", "m.timestamp", "m.value")
 
 

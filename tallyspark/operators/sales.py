@@ -33,7 +33,6 @@ SALE_FIELDS = [
     ("paymentMethod", "payment_method", "text"),
 ]
 SALE_COLUMNS = [c for _, c, _ in SALE_FIELDS]
-REJECT_REASONS = ("not_json", "unknown_field", "type_mismatch")
 
 
 def _read_field(js: J.JsonObjects, name: str, kind: str) -> Column:
@@ -386,10 +385,10 @@ def latest_transactions(sales: DataFrame) -> DataFrame:
     return g.select(*[F.col(f"r.{c}").alias(c) for c in SALE_COLUMNS])
 
 
-def sale_documents(transactions: DataFrame, index: str = "transactions") -> DataFrame:
+def sale_documents(transactions: DataFrame, index: str = "transactions", keep: tuple[str, ...] = ()) -> DataFrame:
     """Search documents: one JSON object per transaction id with the twelve camelCase fields.
 
-    Nulls stay as JSON null and the event time is epoch milliseconds.
+    Nulls stay as JSON null and the event time is epoch milliseconds. Columns in ``keep`` are passed on.
     """
     fields = []
     for name, col, kind in SALE_FIELDS:
@@ -397,4 +396,4 @@ def sale_documents(transactions: DataFrame, index: str = "transactions") -> Data
         fields.append(c.alias(name))
     doc = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return transactions.select(F.lit(index).alias("index"), F.col("transaction_id").alias("doc_id"),
-                               doc.alias("document"))
+                               doc.alias("document"), *keep)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.operators import clicks as C
 from tallyspark.plans.common import clicks, table
 from tallyspark.session import new_state_dir
-from tallyspark.sinks.documents import write_daily_index
+from tallyspark.sinks.documents import read_daily_index, write_daily_index
 
 # The click columns that purchase revenue and event-time reports read.
 PURCHASE_COLUMNS = ["event_type", "ts", "price", "quantity"]
@@ -97,4 +97,4 @@ def click_daily_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = C.click_documents(enriched)
     path = f"{new_state_dir(spark, 'click-index')}/indexes"
     write_daily_index(docs, path)
-    return spark.read.parquet(path).select(*docs.columns)
+    return read_daily_index(spark, path, docs.schema, ["doc_id"])

@@ -8,7 +8,7 @@ from tallyspark.operators import logs as L
 from tallyspark.operators import metrics as M
 from tallyspark.plans.common import table
 from tallyspark.session import new_state_dir, use_utc
-from tallyspark.sinks.documents import console_tap, write_daily_index
+from tallyspark.sinks.documents import console_tap, read_daily_index, write_daily_index
 from tallyspark.sources.logs import read_log_files
 from tallyspark.sources.tables import spread
 
@@ -57,18 +57,19 @@ def metric_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.sustained_alerts(table(spark, tables_dir, "metric_samples"))
 
 
-def ship_logs(spark: SparkSession, lines: DataFrame, index_root: str, tap_rows: int = 0) -> DataFrame:
+def ship_logs(spark: SparkSession, lines: DataFrame, index_root: str, tap_rows: int = 0, batch_id: int = 0) -> DataFrame:
     """The log shipping flow over (file, line_no, line) rows.
 
     Assemble multi-line records, parse time, level, component and attributes,
     write each record into the folder of its daily index under ``index_root``
     and return the indexed records as written. ``tap_rows`` > 0 also prints
-    that many records, as a console tap.
+    that many records, as a console tap. Give each later call on the same
+    folder a greater ``batch_id``: its records replace those of the same file and line.
     """
     use_utc(spark)
     records = L.index_records(L.parse_records(L.assemble_records(lines)))
-    write_daily_index(records, index_root)
-    shipped = spark.read.parquet(index_root).select(*records.columns)
+    write_daily_index(records, index_root, batch_id)
+    shipped = read_daily_index(spark, index_root, records.schema, ["file", "line_no"])
     if tap_rows:
         console_tap(shipped, tap_rows)
     return shipped

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import payments as P
 from tallyspark.plans.common import payments, table
@@ -49,13 +50,16 @@ def transaction_outliers(spark: SparkSession, tables_dir: str, z: float = 3.0) -
 def payment_anomaly_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outlier payments published as messages to their own anomalies topic (offline: a fresh topic folder).
 
-    Returns the routed rows; the published (key, value) messages are in the topic folder.
+    Returns what was published, read back from the topic.
     """
     a = P.anomaly_messages(P.transaction_outliers(payments(spark, tables_dir, OUTLIER_COLUMNS)))
     sink = TopicSink({"format": "files", "path": f"{new_state_dir(spark, 'anomalies')}/topics",
                       "topic": "transaction_anomalies"})
     sink.write(a.select("key", "value"), 0)
-    return a.select("topic", "key", "transaction_id", "merchant_id", "amount", "z_score")
+    sent = F.from_json("value", "transactionId string, merchantId string, amount double, zScore double")
+    return sink.log(spark).select("topic", "key", sent.alias("v")).select(
+        "topic", "key", F.col("v.transactionId").alias("transaction_id"), F.col("v.merchantId").alias("merchant_id"),
+        F.col("v.amount").alias("amount"), F.col("v.zScore").alias("z_score"))
 
 
 def topic_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:

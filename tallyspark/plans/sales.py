@@ -38,8 +38,7 @@ def sales_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = v.select("partition", "offset", "transaction_id", "failed_rules", "valid")
     path = f"{new_state_dir(spark, 'sales-validation')}/checked"
     out.write.partitionBy("valid").parquet(path)
-    back = spark.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
-    return back.select(*out.columns)
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
 def sale_time_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.sinks.changelog import ChangelogTable
 
@@ -12,16 +14,23 @@ def index_table(path: str, id_col: str = "doc_id", order: list[str] | None = Non
     return ChangelogTable(path, [id_col], order)
 
 
-def write_daily_index(docs: DataFrame, path: str, index_col: str = "index_name") -> None:
-    """Append documents into one folder per index name (for example one per day)."""
-    docs.write.mode("append").partitionBy(index_col).parquet(path)
+def write_daily_index(docs: DataFrame, path: str, batch_id: int = 0, index_col: str = "index_name") -> None:
+    """Append a batch of documents into one folder per index name (for example one per day).
+
+    Rows are gathered by index first, so a day gets few files; Spark splits a heavy day over several tasks.
+    """
+    docs.withColumn("batch", F.lit(batch_id).cast("long")).hint("rebalance", F.col(index_col)).write.mode("append").partitionBy(
+        index_col, "batch").parquet(path)
+
+
+def read_daily_index(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                     index_col: str = "index_name") -> DataFrame:
+    """The documents of all indexes in ``path``: within an index, the last batch's document of each id in ``keys``."""
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
+    latest = log.groupBy(index_col, *keys).agg(F.max_by(F.struct(*schema.names), "batch").alias("doc"))
+    return latest.select(*[F.col("doc")[c].alias(c) for c in schema.names])
 
 
 def console_tap(df: DataFrame, rows: int = 20) -> None:
     """Print records, as a debugging tap on a pipeline."""
     df.show(rows, truncate=False)
-
-
-def console_stream(df: DataFrame, mode: str = "append", rows: int = 20):
-    """Print each micro-batch of a streaming DataFrame (a debugging tap); returns the query."""
-    return df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", False).start()

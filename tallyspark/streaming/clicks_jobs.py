@@ -82,7 +82,7 @@ def _user_state_step(ttl_seconds: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "event_id"], kind="stable")
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "event_id"], kind="stable", ignore_index=True)
         count, spend, last = state.get if state.exists else (0, 0.0, None)
         ts = rows["ts"]
         prev = ts.shift(1)
@@ -100,8 +100,10 @@ def _user_state_step(ttl_seconds: int):
             "state_spend": s + carried * spend,
         })
         last_row = out.iloc[-1]
-        state.update((int(last_row["state_count"]), float(last_row["state_spend"]), last_row["ts"].to_pydatetime()))
-        state.setTimeoutTimestamp(int(last_row["ts"].timestamp() * 1000) + ttl_seconds * 1000)
+        newest = last_row["ts"] if last is None else max(last_row["ts"], pd.Timestamp(last))  # late rows don't turn time back
+        state.update((int(last_row["state_count"]), float(last_row["state_spend"]), newest.to_pydatetime()))
+        # A timeout must lie after the watermark, which may have passed the expiry of late rows.
+        state.setTimeoutTimestamp(max(int(newest.timestamp() * 1000) + ttl_seconds * 1000, state.getCurrentWatermarkMs() + 1))
         yield out
 
     return step

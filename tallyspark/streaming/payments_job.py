@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyspark.functions.money import exact
+from tallyspark.functions.money import exact_sum
 from tallyspark.operators import payments as P
 from tallyspark.sinks.topics import TopicSink
 from tallyspark.sources.topics import read_topic_stream
@@ -22,10 +22,10 @@ AGGREGATES_TOPIC = "transaction_aggregates"
 
 def merchant_updates(payments: DataFrame) -> DataFrame:
     """Streaming totals per merchant as (key, value) messages with merchantId, totalAmount, transactionCount."""
-    totals = payments.groupBy("merchant_id").agg(F.sum(exact("amount")).alias("_total"),
+    totals = payments.groupBy("merchant_id").agg(exact_sum("amount").alias("_total"),
                                                  F.count(F.lit(1)).alias("transaction_count"))
     value = F.to_json(F.struct(F.col("merchant_id").alias("merchantId"),
-                               F.col("_total").cast("double").alias("totalAmount"),
+                               F.col("_total").alias("totalAmount"),
                                F.col("transaction_count").alias("transactionCount")))
     return totals.select(F.col("merchant_id").alias("key"), value.alias("value"))
 

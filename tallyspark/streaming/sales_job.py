@@ -67,7 +67,7 @@ class SalesTables:
 
 
 def _write_records(tables: SalesTables, decoded: DataFrame, batch_id: int, tap_rows: int = 0) -> None:
-    decoded = decoded.persist()
+    decoded, rows = decoded.persist(), None
     try:
         if tap_rows:
             console_tap(decoded.filter(F.col("reject_reason").isNull()).select(*S.SALE_COLUMNS), tap_rows)
@@ -77,12 +77,12 @@ def _write_records(tables: SalesTables, decoded: DataFrame, batch_id: int, tap_r
         good = decoded.filter(F.col("reject_reason").isNull() & F.col("transaction_id").isNotNull())
         rec = F.struct(*S.SALE_COLUMNS, "timestamp", "offset", "partition")
         latest = good.groupBy("transaction_id").agg(F.max_by(rec, F.struct("timestamp", "offset", "partition")).alias("r"))
-        rows = latest.select("r.*")
+        rows = latest.select("r.*").persist()
         tables.transactions.write(rows, batch_id)
-        docs = S.sale_documents(rows).join(rows.select(F.col("transaction_id").alias("doc_id"), "timestamp", "offset",
-                                                       "partition"), "doc_id")
-        tables.documents.write(docs, batch_id)
+        tables.documents.write(S.sale_documents(rows, keep=("timestamp", "offset", "partition")), batch_id)
     finally:
+        if rows is not None:
+            rows.unpersist()
         decoded.unpersist()
 
 

@@ -75,3 +75,16 @@ def test_latency_percentiles_interpolate(spark):
     r = C.processing_latency(frame(spark, rows)).collect()[0]
     assert (r["events"], r["mean_s"], r["p50_s"], r["max_s"]) == (4, 4.0, 2.5, 10.0)
     assert abs(r["p95_s"] - 8.95) < 1e-9
+
+
+def test_sessions_run_on_across_hours(spark):
+    rows = [click(i, "u", "page_view", 25 * i) for i in range(8)] + [click(9, "u", "purchase", 206, "p", 1, 2.0)]
+    got = sorted((r["session_start"].minute, r["event_count"], r["revenue"]) for r in C.user_sessions(frame(spark, rows)).collect())
+    assert got == [(0, 8, 0.0), (26, 1, 2.0)]
+
+
+def test_abandonment_with_a_horizon_of_several_days(spark):
+    day = 24 * 60
+    rows = [click(1, "u", "add_to_cart", 0, "p", 1, 1.0), click(2, "u", "purchase", 2.5 * day, "p", 1, 1.0)]
+    abandoned = lambda hours: [r["abandoned"] for r in C.cart_abandonment(frame(spark, rows), hours).collect()]
+    assert abandoned(24) == [1] and abandoned(59) == [1] and abandoned(60) == [0] and abandoned(100) == [0]
