@@ -8,6 +8,9 @@ does not end up in a single task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -239,19 +242,22 @@ def processing_latency(clicks: DataFrame) -> DataFrame:
     """Per hour of event time: count, mean, median, p95 and max of ingest minus event time, exactly.
 
     Percentiles interpolate linearly between the closest ranks:
-    lo * (1 - fraction) + hi * fraction. One sort per hour gives the ranks (it spills
-    to disk rather than holding every value in memory); only the rows at the
-    percentile ranks go on to the final aggregate.
+    lo * (1 - fraction) + hi * fraction. Latencies are first counted in bands, and
+    only a band that holds one of these ranks is sorted, so no task sorts a whole hour.
     """
-    x = _latency(clicks)
+    x = _latency(clicks).withColumn("band", F.floor(F.log2(F.greatest("latency", F.lit(0.0)) + 1) * 4))
     hour = Window.partitionBy("hour_start")
-    ranked = x.select(
-        "hour_start", "latency",
-        F.row_number().over(hour.orderBy("latency")).alias("_r"),
-        F.count(F.lit(1)).over(hour).alias("_n"),
-        (F.sum(F.col("latency").cast("decimal(38,6)")).over(hour).cast("double")
-         / F.count(F.lit(1)).over(hour)).alias("_mean"),
-        F.max("latency").over(hour).alias("_max"))
+    lower = hour.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = x.groupBy("hour_start", "band").agg(
+        F.count(F.lit(1)).alias("held"), F.sum(F.col("latency").cast("decimal(38,6)")).alias("total"), F.max("latency").alias("most"))
+    bands = bands.select(
+        F.col("hour_start").alias("_hour"), F.col("band").alias("_band"), "held",
+        F.coalesce(F.sum("held").over(lower), F.lit(0)).alias("_before"), F.sum("held").over(hour).alias("_n"),
+        (F.sum("total").over(hour).cast("double") / F.sum("held").over(hour)).alias("_mean"), F.max("most").over(hour).alias("_max"))
+    lows = [_percentile_position(p, F.col("_n"))[0] for p in (0.5, 0.95)]
+    holds = reduce(or_, [(rank > F.col("_before")) & (rank <= F.col("_before") + F.col("held")) for lo in lows for rank in (lo, lo + 1)])
+    ranked = x.join(bands.where(holds), F.col("hour_start").eqNullSafe(F.col("_hour")) & (F.col("band") == F.col("_band"))).withColumn(
+        "_r", F.col("_before") + F.row_number().over(Window.partitionBy("hour_start", "band").orderBy("latency")))
     picks, near = [], F.lit(False)
     for name, p in (("p50_s", 0.5), ("p95_s", 0.95)):
         lo, frac = _percentile_position(p, F.col("_n"))
