@@ -22,12 +22,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
+    docs = _numbered(docs)
+    return _without(docs, exact_dedup.exact_duplicates(docs, row="_row").where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group of near copies; texts without words stay."""
-    groups = ngram_join.shared_ngrams(docs, percent=80, size=5)
+    docs = _numbered(docs)
+    groups = ngram_join.shared_ngrams(docs, percent=80, size=5, row="_row")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     later = groups.join(first, "component_id").where("n_shingles > 0 AND row != first.row")
     return _without(docs, later)
@@ -35,19 +37,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    return _without(docs, decontaminate.find_leaks(docs, table(spark, tables_dir, "benchmark")))
+    docs = _numbered(docs)
+    return _without(docs, decontaminate.find_leaks(docs, table(spark, tables_dir, "benchmark"), row="_row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training mixture in shards of word blocks, with the document behind each piece of text."""
-    _, pieces = mixing.mix(docs)
-    return mixing.mixed_text(docs, pieces)
+    docs = _numbered(docs)
+    _, pieces = mixing.mix(docs, row="_row")
+    return mixing.mixed_text(docs, pieces, row="_row")
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row, by which later steps find the row again."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose numbers in the order of the scan are listed."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.join(rows.select(F.col("row").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
+    """Numbered ``docs`` without the rows whose numbers are listed, and without the numbers."""
+    return docs.join(rows.select(F.col("row").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
 
 
 STAGES = [

@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.passages import shingle_hashes, shingle_texts, with_words
-from tallyspark.llm.stage import staged
+from tallyspark.llm.stage import staged, with_rows
 
 RADIUS = 15
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, size: int = 5,
+               row: str | None = None) -> DataFrame:
     """``row, doc_id, item_id, start, similarity``: the best match of each item in each document.
 
     ``start`` is the number of the first word of the passage. Case and white
     space don't matter. Items of fewer than ``size`` words, null texts and empty
     tables match nothing; repeated rows are reported each. ``row`` numbers the
-    documents in the order of the scan, so ``docs`` should be read from files.
+    documents in the order of the scan, or is the stored number in the column
+    that the parameter ``row`` names.
     Columns besides ``doc_id``/``item_id`` and ``text`` are ignored.
     """
     items = with_words(items.select("item_id", "text")).where(F.size("words") >= size)
@@ -35,7 +37,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, size:
     marks = staged(items.select("length", F.posexplode(shingle_hashes("words", size)).alias("offset", "shingle")).distinct(),
                    "benchmark-shingles")
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    rows = with_rows(docs, "doc_id", "text", row=row)
     found = with_words(rows).select("row", F.posexplode(shingle_hashes("words", size)).alias("at", "shingle"))
     windows = found.join(marks, "shingle").select(
         "row", "length", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).distinct()

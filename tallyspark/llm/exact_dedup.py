@@ -52,7 +52,7 @@ def _slot(bits: int) -> Column:
 
 
 def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                bucket_rows: int = 20_000, hash_bits: int = 64) -> tuple[DataFrame, DataFrame]:
+                bucket_rows: int = 20_000, hash_bits: int = 64, row: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The thin rows of ``docs`` and the index with one entry per distinct text, both on shared files.
 
     An entry has ``key``, ``text_sha256`` (its place in the chain of the key),
@@ -64,7 +64,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     plain = normalised(F.col(text))
     key = hash_key(plain, hash_bits).alias("key")
     rows = staged(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), key,
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"), F.col(doc_id).alias("doc_id"), key,
         F.length(F.coalesce(text, F.lit(""))).alias("chars"), F.sha2(plain, 256).alias("text_sha256")), "dedup-rows")
 
     texts = docs.select(key, plain.alias("plain")).groupBy("key", "plain").agg(F.count("*").alias("n"))
@@ -88,7 +88,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Texts are equal when they agree after all ASCII white space is deleted; a
     null text equals an empty one. Exactly one row of each group is kept, also
-    among repeated rows. ``row`` numbers the rows in the order of the scan.
+    among repeated rows. ``row`` numbers the rows in the order of the scan, or is
+    the stored number in the column that the option ``row`` names.
     An empty table gives an empty result, other columns are ignored.
     """
     rows, index = build_index(docs, doc_id, text, **options)

@@ -48,14 +48,14 @@ def cycling_weights(n: int, cycle: tuple[float, ...] = (3, 1, 2)) -> list[float]
 
 def mix(docs: DataFrame, weights: Callable[[int], list[float]] = cycling_weights, share: float = 1.5,
         repeats: float = 2.0, block_words: int = 256, shard_words: int = 1 << 20,
-        seed: int = 7) -> tuple[DataFrame, DataFrame]:
+        seed: int = 7, row: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Plan a mixture of ``docs`` (``doc_id, source, text``).
 
     Returns the documents and the pieces of them that the mixture takes:
 
     * documents: ``row, doc_id, size, source_size, target``, one per input row.
       ``size`` counts words; a null or blank text has none. ``row`` numbers the
-      rows in the order of the scan.
+      rows in the order of the scan, or is the stored number in the column that the parameter ``row`` names.
     * pieces: ``shard, slot, source_no, row, doc_id, first, words``: which words of
       which document stand in a slot of a shard.
 
@@ -67,7 +67,7 @@ def mix(docs: DataFrame, weights: Callable[[int], list[float]] = cycling_weights
     are only counted and joined there by number.
     """
     rows = staged(docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.xxhash64("text").alias("mark"),
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"), "doc_id", "source", F.xxhash64("text").alias("mark"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-rows")
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
@@ -152,16 +152,16 @@ def taken_words(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     return documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
 
-def mixed_text(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+def mixed_text(docs: DataFrame, pieces: DataFrame, row: str = "row") -> DataFrame:
     """The mixture itself: ``shard, slot, source_no, part, doc_id, text``, one row per piece.
 
     ``part`` orders the pieces of a slot. ``docs`` must be the table that
-    ``pieces`` was planned on, read from files, as rows are matched by number.
+    ``pieces`` was planned on, with the stored row numbers that ``mix`` was given, in column ``row``.
     """
     order = Window.partitionBy("source_no", "slot").orderBy("row", "first")
     uses = pieces.withColumn("part", F.row_number().over(order)).groupBy("row").agg(F.collect_list(
         F.struct("shard", "slot", "source_no", "part", "first", "words")).alias("uses"))
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").join(uses, "row")
+    texts = docs.select(F.col(row).alias("row"), "doc_id", "text").join(uses, "row")
 
     def cut(batches):
         for batch in batches:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
-from tallyspark.llm.stage import staged
+from tallyspark.llm.stage import staged, with_rows
 from tallyspark.llm.words import grouped_pairs, mixed, signed, window_hashes, word_hashes
 
 
@@ -103,19 +103,20 @@ def _band_signatures(values: np.ndarray, top: int, segments: int) -> np.ndarray:
     return mixed(np.concatenate(out), segments)
 
 
-def shared_ngrams(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
+def shared_ngrams(docs: DataFrame, percent: int = 85, size: int = 4, row: str | None = None) -> DataFrame:
     """One row per document: ``row, doc_id, n_shingles, component_id``.
 
     Documents link when 100 times the common n-grams is at least ``percent``
     times all n-grams of both. ``component_id`` is the smallest ``doc_id`` that
     links reach; null ids count last. A-Z are lower-cased; other columns are
     ignored. A document without words is linked with nothing and keeps its own
-    id. ``row`` numbers the rows in the order of the scan.
+    id. ``row`` numbers the rows in the order of the scan, or is the stored
+    number in the column that the parameter ``row`` names.
 
     Documents with equal sets are one node from the start, so copies are never
     paired. Nodes are 64-bit hashes of the sets.
     """
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    numbered = with_rows(docs, "doc_id", "text", row=row)
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = staged(numbered.mapInArrow(_describe(size), f"row long, doc_id {kind}, n_shingles long, node long, sketch binary"), "ngram-sets")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"))

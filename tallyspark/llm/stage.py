@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyspark.session import new_state_dir
 
@@ -20,3 +21,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_state_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_rows(df: DataFrame, *columns: str, row: str | None = None) -> DataFrame:
+    """``columns`` of ``df`` and a ``row`` number that stays the same in every later read.
+
+    Spark splits files by the cores there are at the time of a scan, so numbers
+    made while scanning can name other rows in the next scan. They are therefore
+    stored with the rows, unless ``df`` already is such a table and has them in column ``row``.
+    """
+    if row:
+        return df.select(F.col(row).alias("row"), *columns)
+    return staged(df.select(F.monotonically_increasing_id().alias("row"), *columns), "rows")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.stage import staged
+from tallyspark.llm.stage import staged, with_rows
 from tallyspark.llm.words import grouped_pairs, signed, window_hashes, word_hashes
 
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -37,7 +37,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Texts with the same words are one node: all but the first are repeated from end to end.
     """
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    numbered = with_rows(docs, "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = staged(numbered.mapInArrow(_describe, f"row long, doc_id {kind}, n_words long, node long, full string"), "repeats-rows")
     order = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("at"), "row")

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 from tallyspark.llm.mixing import cycling_weights, mix, mixed_text, share_targets, taken_words
+from tallyspark.llm.stage import with_rows
 
 SCHEMA = "doc_id long, source string, text string, size string, target int"
 
@@ -45,7 +46,9 @@ def test_sources_give_their_targets_and_documents_at_most_twice(spark, tmp_path)
     again = taken_words(*mix(docs, block_words=16, shard_words=3000)).collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
 
-    text = mixed_text(docs, pieces).collect()
+    numbered = with_rows(docs, "doc_id", "source", "text")
+    _, pieces = mix(numbered, block_words=16, shard_words=3000, row="row")
+    text = mixed_text(numbered, pieces).collect()
     assert sum(len(r.text.split()) for r in text) == sum(r.taken for r in got)
     assert len({r.shard for r in text}) > 3
     slots = Counter()
