@@ -30,8 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """The first document of each group of near copies; texts without words stay."""
     docs = _numbered(docs)
     groups = ngram_join.shared_ngrams(docs, percent=80, size=5, row="_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
-    later = groups.join(first, "component_id").where("n_shingles > 0 AND row != first.row")
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    later = groups.join(first, "component").where("row != first.row")
     return _without(docs, later)
 
 

@@ -104,13 +104,14 @@ def _band_signatures(values: np.ndarray, top: int, segments: int) -> np.ndarray:
 
 
 def shared_ngrams(docs: DataFrame, percent: int = 85, size: int = 4, row: str | None = None) -> DataFrame:
-    """One row per document: ``row, doc_id, n_shingles, component_id``.
+    """One row per document: ``row, doc_id, n_shingles, component_id, component``.
 
     Documents link when 100 times the common n-grams is at least ``percent``
     times all n-grams of both. ``component_id`` is the smallest ``doc_id`` that
-    links reach; null ids count last. A-Z are lower-cased; other columns are
-    ignored. A document without words is linked with nothing and keeps its own
-    id. ``row`` numbers the rows in the order of the scan, or is the stored
+    links reach; null ids count last. Ids can repeat or be missing, so
+    ``component`` tells the groups apart: a node of the group, null without
+    words. A-Z are lower-cased; other columns are ignored. A document without
+    words is linked with nothing and keeps its own id. ``row`` numbers the rows in the order of the scan, or is the stored
     number in the column that the parameter ``row`` names.
 
     Documents with equal sets are one node from the start, so copies are never
@@ -149,7 +150,7 @@ def shared_ngrams(docs: DataFrame, percent: int = 85, size: int = 4, row: str |
         F.col("n_shingles") > 0, F.coalesce("component", "node")))
     least = linked.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return linked.join(least, "component", "left").select("row", "doc_id", "n_shingles", F.when(
-        F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"), "component")
 
 
 def _placed(at: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -23,7 +23,7 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies by shared word 4-grams."""
-    return ngram_join.shared_ngrams(table(spark, tables_dir, "documents")).drop("row")
+    return ngram_join.shared_ngrams(table(spark, tables_dir, "documents")).drop("row", "component")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
