@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontaminate, exact_dedup, licenses, mixing, ngram_join, substrings, toxicity, urls, warc
+from tallyspark.llm import (byte_pairs, decontaminate, exact_dedup, importance, licenses, mixing, ngram_join, substrings, toxicity,
+                            urls, warc)
 from tallyspark.plans.common import table
 from tallyspark.session import new_state_dir
 
@@ -61,3 +64,20 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_state_dir(spark, "web-archives")
     warc.write_archives(table(spark, tables_dir, "pages"), path)
     return warc.capture_digests(warc.assemble_captures(warc.read_archives(spark, path).drop("payload")))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its likeness to the benchmark texts and its place in a draw that favours the alike."""
+    return importance.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def tokenized_documents(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Every document encoded by a public tokenizer and decoded again, as digests.
+
+    ``rank_file`` defaults to the English vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = byte_pairs.Vocabulary(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_pairs.encode(table(spark, tables_dir, "documents"), vocabulary)
+    ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
+    digests = byte_pairs.decode(encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "tokens"), vocabulary)
+    return digests.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
