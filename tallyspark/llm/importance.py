@@ -105,6 +105,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     """
     gains = bucket_gains(bucket_counts(target), bucket_counts(docs))
     scored = document_weights(docs, gains).withColumn("score", F.col("weight") + gumbel_noise(F.col("doc_id"), seed))
+    scored = staged(scored, "importance-scores")  # a sort reads its input twice
     open_ = F.col("n_words") >= least_words
     # A stored sort numbers all rows without gathering them: each part of the
     # sorted table goes on from the number of rows in the parts before it.
