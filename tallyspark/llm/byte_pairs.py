@@ -9,6 +9,7 @@ merges and contracts the pair of lowest rank in every word until none is left.
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Iterator
 from itertools import chain
 
@@ -34,7 +35,7 @@ WITH RECURSIVE steps AS (
     SELECT word, if(place = second_place, first_place, place), if(place = second_place, merge, token),
            next, if(next = first_place, merge, following), step + 1
     FROM steps JOIN (
-        SELECT word, min(merged) AS merge, min(spot) % 4294967296 AS first_place, arg_min(next, spot) AS second_place
+        SELECT word, min(merged) AS merge, (min(spot) % 4294967296)::INT AS first_place, arg_min(next, spot) AS second_place
         FROM (SELECT word, next, merged, merged * 4294967296 + place AS spot
               FROM steps JOIN merges ON token = first AND following = second)
         GROUP BY word) USING (word)
@@ -62,9 +63,6 @@ WITH RECURSIVE steps AS (
         WINDOW places AS (PARTITION BY word ORDER BY place))
     WHERE taken IS DISTINCT FROM true)
 """
-LAST_STEP = """
-SELECT place, token FROM steps JOIN (SELECT word, max(step) AS step FROM steps GROUP BY word) USING (word, step)
-"""
 JOIN_PIECES = "SELECT doc, string_agg(piece, '' ORDER BY place) FROM ids JOIN pieces USING (token) GROUP BY doc"
 LONG_WORD = 100
 
@@ -99,7 +97,7 @@ class Vocabulary:
 
 
 class _Encoder:
-    """Tokens of words, remembered while a task lasts."""
+    """Tokens of words, remembered while a task lasts, each word's as the bytes of 32-bit integers."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.con, self.known = vocabulary, vocabulary.connect(), {}
@@ -110,7 +108,7 @@ class _Encoder:
             self.known = {}
         new = [(w, w.encode()) for w in words if w not in self.known]
         ranks = self.vocabulary.ranks
-        self.known.update((w, (ranks[b],)) for w, b in new if b in ranks)
+        self.known.update((w, ranks[b].to_bytes(4, sys.byteorder)) for w, b in new if b in ranks)
         new = [(w, b) for w, b in new if b not in ranks]
         if not new:
             return
@@ -118,22 +116,31 @@ class _Encoder:
         starts = np.cumsum([0, *[len(b) for _, b in new[:-1]]])
         cut = np.r_[True, ~self.vocabulary.joins[data[:-1], data[1:]]]
         cut[starts] = True
-        part, token, next_ = np.cumsum(cut) - 1, self.bytes[data], np.r_[1:len(data) + 1]
+        part, token, next_ = np.cumsum(cut, dtype=np.int32) - 1, self.bytes[data], np.arange(1, len(data) + 1, dtype=np.int32)
         next_[np.r_[cut[1:], True]] = -1
-        rows = pa.table({"word": part, "place": np.arange(len(data)), "token": token, "next": next_,
-                         "following": np.where(next_ < 0, -1, np.r_[token[1:], -1])})
+        rows = pa.table({"word": part, "place": np.arange(len(data), dtype=np.int32), "token": token, "next": next_,
+                         "following": np.where(next_ < 0, -1, np.roll(token, -1))})
         long = np.bincount(part)[part] > LONG_WORD
         merged = pa.concat_tables([self._merge(MERGE_PAIRS, rows.filter(pa.array(~long))),
                                    self._merge(MERGE_REPEATS, rows.filter(pa.array(long)))])
         places, tokens = (merged.column(c).to_numpy() for c in ("place", "token"))
         order = np.argsort(places)
-        tokens = tokens[order].tolist()
-        first = np.searchsorted(places[order], starts).tolist() + [len(tokens)]
-        self.known.update((w, tuple(tokens[a:b])) for (w, _), a, b in zip(new, first, first[1:]))
+        tokens = tokens[order].astype(np.int32).tobytes()
+        first = (4 * np.searchsorted(places[order], starts)).tolist() + [len(tokens)]
+        self.known.update((w, tokens[a:b]) for (w, _), a, b in zip(new, first, first[1:]))
+
+    def tokens(self, words: list[str]) -> np.ndarray:
+        """The tokens of learned words, one after the other."""
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def _merge(self, steps: str, todo: pa.Table) -> pa.Table:
+        """The tokens that are left in the last step of each word."""
         self.con.register("todo", todo)
-        return self.con.sql(steps + LAST_STEP).to_arrow_table()
+        rows = self.con.sql(steps + "SELECT word, step, place, token FROM steps").to_arrow_table()
+        word, step = (rows.column(c).to_numpy() for c in ("word", "step"))
+        last = np.zeros(word.max(initial=0) + 1, step.dtype)
+        np.maximum.at(last, word, step)
+        return rows.select(["place", "token"]).filter(pa.array(step == last[word]))
 
 
 def _slices(pattern: regex.Pattern, text: str) -> Iterator[list[str]]:
@@ -173,10 +180,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, words: str = WORDS) -> DataF
                         pieces = []
                         for part in _slices(pattern, text):
                             encoder.learn(set(part))
-                            pieces.append(np.fromiter(chain.from_iterable(map(encoder.known.__getitem__, part)), np.int32))
+                            pieces.append(encoder.tokens(part))
                         rows.append(np.concatenate(pieces))
                     else:
-                        rows.append(np.fromiter(chain.from_iterable(map(encoder.known.__getitem__, f)), np.int32))
+                        rows.append(encoder.tokens(f))
                 bounds = np.cumsum([0, *map(len, rows)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(rows)))
                 yield pa.RecordBatch.from_arrays([ids.slice(start, at - start), tokens], names=["doc_id", "tokens"])
