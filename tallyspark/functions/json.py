@@ -73,8 +73,10 @@ class JsonObjects:
         x = df.withColumn("_jtext", utf8_text(F.col(value)))
         schema = ", ".join("`" + n.replace("`", "``") + "`: variant" for n in self.names) or "_none: variant"
         # Wrapped in an array, the text must be one complete value: anything after the
-        # object, be it another object or junk, breaks the array or makes it longer.
-        whole = F.ltrim("_jtext", F.lit(_JSON_SPACE)).startswith("{") & F.rtrim("_jtext", F.lit(_JSON_SPACE)).endswith("}")
+        # object, be it another object or junk, breaks the array or makes it longer. Only
+        # a text that closes the array itself could get around that. It has a bracket and is no value of a field.
+        field = F.json_object_keys(F.concat(F.lit('{"v":'), "_jtext", F.lit("}")))
+        whole = (~F.contains("_jtext", F.lit("]")) | field.isNotNull()) & F.ltrim("_jtext", F.lit(_JSON_SPACE)).startswith("{") & F.rtrim("_jtext", F.lit(_JSON_SPACE)).endswith("}")
         wrapped = F.from_json(F.concat(F.lit('{"v":['), "_jtext", F.lit("]}")), f"v array<struct<{schema}>>", _STRICT)
         x = x.withColumn("_jall", F.when(whole, wrapped["v"]))
         x = x.withColumn("_jrec", F.when(F.size("_jall") == 1, F.get("_jall", F.lit(0))))

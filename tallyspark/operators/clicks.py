@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.money import exact, ratio
+from tallyspark.functions.money import PARTS, amount, ratio, sum_amounts, total
 from tallyspark.functions.times import iso_utc_text
 from tallyspark.operators.ordered import next_values, previous_value, running_max, running_sums
 
@@ -48,10 +48,11 @@ def first_deliveries(clicks: DataFrame, columns: list[str] | None = None) -> Dat
 
 
 def purchase_value(price: Column | None = None, quantity: Column | None = None) -> Column:
-    """price × quantity of a purchase event as an exact decimal, null otherwise."""
+    """price × quantity of a purchase event as an amount in parts, 0 otherwise or when one is null."""
     price = F.col("price") if price is None else price
     quantity = F.col("quantity") if quantity is None else quantity
-    return F.when(F.col("event_type") == "purchase", exact(price) * quantity)
+    bought = (F.col("event_type") == "purchase") & price.isNotNull() & quantity.isNotNull()
+    return amount(F.when(bought, price).otherwise(0.0), F.when(bought, quantity).otherwise(0))
 
 
 def enrich_clicks(clicks: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -159,15 +160,14 @@ def user_sessions(clicks: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """
     e = clicks.filter(F.col("user_id").isNotNull())
     parts = e.groupBy("user_id", F.date_trunc("hour", "ts").alias("hour"), F.session_window("ts", gap)).agg(
-        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n"), F.sum(purchase_value()).alias("value"))
+        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n"), sum_amounts(purchase_value()).alias("value"))
     by_time = Window.partitionBy("user_id").orderBy("start")
     joins = F.col("start") <= F.lag("end").over(by_time) + F.expr(f"INTERVAL {gap}")
     parts = parts.withColumn("fresh", F.when(joins, 0).otherwise(1))
     g = parts.withColumn("session_no", F.sum("fresh").over(by_time)).groupBy("user_id", "session_no").agg(
         F.min("start").alias("session_start"), F.max("end").alias("session_end"),
-        F.sum("n").alias("event_count"), F.sum("value").alias("rev"))
-    return g.select("user_id", "session_start", "session_end", "event_count",
-                    F.coalesce(F.col("rev").cast("double"), F.lit(0.0)).alias("revenue"))
+        F.sum("n").alias("event_count"), total(sum_amounts("value")).alias("revenue"))
+    return g.select("user_id", "session_start", "session_end", "event_count", "revenue")
 
 
 def user_state(clicks: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
@@ -185,8 +185,9 @@ def user_state(clicks: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
     e = running_max(e, ["user_id"], order, F.when(restart, F.struct("ts", "event_id")), "_state_key", hour)
     e = e.withColumn("_state_key", F.to_json("_state_key"))
     e = running_sums(e, ["user_id", "_state_key"], order,
-                     {"state_count": F.lit(1).cast("long"), "_spend": F.coalesce(purchase_value(), F.lit(0))}, hour)
-    return e.select("event_id", "user_id", "ts", "state_count", F.col("_spend").cast("double").alias("state_spend"))
+                     {"state_count": F.lit(1).cast("long"), **{f"_{p}": purchase_value()[p] for p in PARTS}}, hour)
+    spend = total(F.struct(*[F.col(f"_{p}").alias(p) for p in PARTS]))
+    return e.select("event_id", "user_id", "ts", "state_count", spend.alias("state_spend"))
 
 
 def cart_abandonment(clicks: DataFrame, horizon_hours: int = 24) -> DataFrame:
@@ -221,9 +222,8 @@ def peak_hours(clicks: DataFrame, zone: str = "UTC") -> DataFrame:
     local = F.from_utc_timestamp(F.col("ts"), zone)
     g = clicks.groupBy((F.weekday(local) + 1).cast("int").alias("weekday"), F.hour(local).cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "purchase").alias("purchases"),
-        F.sum(purchase_value()).alias("rev"))
-    return g.select("weekday", "hour", "events", "purchases",
-                    F.coalesce(F.col("rev").cast("double"), F.lit(0.0)).alias("revenue"))
+        total(sum_amounts(purchase_value())).alias("revenue"))
+    return g.select("weekday", "hour", "events", "purchases", "revenue")
 
 
 def _latency(clicks: DataFrame) -> DataFrame:
@@ -286,16 +286,15 @@ def executive_kpis(clicks: DataFrame, trend_days: int = 7) -> DataFrame:
     per day, so missing days count 0 and no single-partition window is needed.
     """
     daily = clicks.groupBy(F.to_date("ts").alias("day")).agg(
-        F.sum(purchase_value()).alias("_rev"),
+        sum_amounts(purchase_value()).alias("_rev"),
         F.count_if(F.col("event_type") == "purchase").alias("purchases"),
         F.count_if(F.col("event_type") == "product_view").alias("views"))
-    daily = daily.withColumn("_rev", F.coalesce(F.col("_rev"), F.lit(0)))
     spread = daily.select(F.explode(F.sequence(F.col("day"), F.date_add("day", trend_days - 1))).alias("day"), "_rev")
-    trend = spread.groupBy("day").agg(F.sum("_rev").alias("_rev7"))
+    trend = spread.groupBy("day").agg(sum_amounts("_rev").alias("_rev7"))
     return daily.join(trend, "day", "left").select(
-        "day", F.col("_rev").cast("double").alias("revenue"), "purchases", "views",
+        "day", total("_rev").alias("revenue"), "purchases", "views",
         ratio(F.col("purchases"), F.col("views")).alias("conversion_rate"),
-        F.col("_rev7").cast("double").alias("revenue_7d"))
+        total("_rev7").alias("revenue_7d"))
 
 
 def click_documents(enriched: DataFrame, prefix: str = "ecommerce-events-") -> DataFrame:

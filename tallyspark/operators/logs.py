@@ -52,7 +52,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     ts = F.when(head != "", F.try_to_timestamp(F.regexp_extract(rec, RECORD_HEAD, 1), F.lit(LOG_TIME_FORMAT)))
     x = records.select("file", "line_no", rec, ts.alias("event_ts"),
                        F.when(ts.isNotNull(), F.regexp_extract(rec, RECORD_HEAD, 2)).alias("level"),
-                       F.when(ts.isNotNull(), F.substring(rec, F.length(head) + 1, 1 << 30)).otherwise(rec).alias("_body"))
+                       F.when(ts.isNotNull(), F.substring(rec, F.length(head) + 1, F.length(rec))).otherwise(rec).alias("_body"))
     body = F.col("_body")
     first_line = F.substring_index(body, "\n", 1)
     bracket = F.regexp_extract(first_line, r"^\[([^\]]*)\]", 0)
@@ -60,8 +60,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     inner = F.regexp_extract(first_line, r"^\[([^\]]*)\]", 1)
     space = F.instr(inner, " ")
     component = F.when(space > 0, F.substring(inner, 1, space - 1)).otherwise(inner)
-    attrs = F.when(space > 0, F.trim(F.substring(inner, space + 1, 1 << 30)))
-    rest = F.substring(body, F.length(bracket) + 1, 1 << 30)
+    attrs = F.when(space > 0, F.trim(F.substring(inner, space + 1, F.length(inner))))
+    rest = F.substring(body, F.length(bracket) + 1, F.length(body))
     message = F.when(has_bracket, F.regexp_replace(rest, r"^ ", "")).otherwise(body)
     first_record_line = F.substring_index(rec, "\n", 1)
     logger = F.when(first_record_line.rlike(LOGGER_TAIL), F.regexp_extract(first_record_line, LOGGER_TAIL, 1))
@@ -79,7 +79,7 @@ def attribute_map(attributes) -> F.Column:
     """'id=4, epoch=2' → {id: 4, epoch: 2}: split on commas and spaces, drop tokens without '=', last key wins."""
     tokens = F.filter(F.split(attributes, "[, ]+"), lambda t: F.instr(t, "=") > 0)
     entries = F.transform(tokens, lambda t: F.struct(F.substring_index(t, "=", 1).alias("k"),
-                                                     F.substring(t, F.instr(t, "=") + 1, 1 << 30).alias("v")))
+                                                     F.substring(t, F.instr(t, "=") + 1, F.length(t)).alias("v")))
     return F.when(attributes.isNotNull(), map_keep_last(entries))
 
 

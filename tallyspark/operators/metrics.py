@@ -60,15 +60,11 @@ def normalize_metrics(samples: DataFrame, rules: list[tuple[str, str, str]] | No
         F.map_concat(labels, F.coalesce(quantile, F.create_map().cast("map<string,string>"))).alias("labels"))
 
 
-def _clean_series(samples: DataFrame) -> DataFrame:
-    return samples.dropDuplicates(["instance", "bean", "ts"])
-
-
 def metric_rates(samples: DataFrame, bucket: str = "day") -> DataFrame:
     """Per-second rate of each counter series between consecutive samples; a decrease is a reset."""
-    s = (_clean_series(samples.filter(F.col("bean").endswith("><>Count")))
-         .filter(F.col("value").isNotNull() & ~F.isnan("value")))
-    s = previous_value(s, ["instance", "bean"], ["ts"], F.struct("ts", "value"), "_prev", F.date_trunc(bucket, "ts"))
+    s = samples.filter(F.col("bean").endswith("><>Count") & F.col("value").isNotNull() & ~F.isnan("value")).select(
+        "instance", "bean", "ts", "value").distinct()
+    s = previous_value(s, ["instance", "bean"], ["ts", "value"], F.struct("ts", "value"), "_prev", F.date_trunc(bucket, "ts"))
     seconds = (F.unix_micros("ts") - F.unix_micros("_prev.ts")).cast("double") / 1e6
     increase = F.when(F.col("value") < F.col("_prev.value"), F.col("value")).otherwise(F.col("value") - F.col("_prev.value"))
     return s.filter(F.col("_prev").isNotNull()).select(
@@ -84,10 +80,10 @@ def sustained_alerts(samples: DataFrame, bean_contains: str = "name=RequestLaten
     threshold; null, NaN and values at or below it end a run. Runs are
     numbered by a running count of run-ending samples (gaps and islands).
     """
-    s = _clean_series(samples.filter(F.col("bean").contains(bean_contains))).select("instance", "bean", "ts", "value")
+    s = samples.filter(F.col("bean").contains(bean_contains)).select("instance", "bean", "ts", "value").distinct()
     above = F.col("value").isNotNull() & ~F.isnan("value") & (F.col("value") > threshold)
     s = s.withColumn("_above", F.coalesce(above, F.lit(False)))
-    s = running_sum(s, ["instance", "bean"], ["ts"], F.when(F.col("_above"), 0).otherwise(1).cast("long"), "_run",
+    s = running_sum(s, ["instance", "bean"], ["ts", "value"], F.when(F.col("_above"), 0).otherwise(1).cast("long"), "_run",
                     F.date_trunc(bucket, "ts"))
     ups = s.filter("_above")
     runs = ups.groupBy("instance", "bean", "_run").agg(F.min("ts").alias("pending_at"), F.max("value").alias("peak_value"))

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.money import PARTS, total
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     """Join on columns where null equals null, keeping the left copies of the key columns."""
@@ -27,12 +29,19 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], value
                 out: str, bucket: Column) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same keys up to and including this row.
 
-    Null keys form their own groups. ``value`` is summed as given, so pass an
-    exact decimal for money.
+    Null keys form their own groups. ``value`` is summed as given; for money see ``running_total``.
     """
     return _running(df, keys, order, value, out, bucket, F.sum)
 
 
+def running_total(df: DataFrame, keys: list[str], order: list[Column | str], value: Column,
+                  out: str, bucket: Column) -> DataFrame:
+    """Add ``out``: the running sum of money ``value`` (an ``amount`` in parts) as a double."""
+    parts = {f"_{p}": value[p] for p in PARTS}
+    x = running_sums(df, keys, order, parts, bucket)
+    return x.withColumn(out, total(F.struct(*[F.col(f"_{p}").alias(p) for p in PARTS]))).drop(*parts)
+
+
 def running_sums(df: DataFrame, keys: list[str], order: list[Column | str], values: dict[str, Column],
                  bucket: Column) -> DataFrame:
     """Several running sums over the same keys and order in one pass: ``{out: value}``."""

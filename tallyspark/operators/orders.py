@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.money import exact
+from tallyspark.functions.money import amount, combined, exact, sum_amounts, total
 from tallyspark.functions.times import iso_utc_text
 
 ORDER_LINE_COLUMNS = ["order_id", "line_no", "customer_id", "product_id", "quantity", "unit_price", "discount",
@@ -27,43 +27,38 @@ def order_metrics(lines: DataFrame) -> DataFrame:
     Money is summed exactly; cost is null when any line lacks a unit cost.
     """
     d = distinct_lines(lines)
-    gross = exact("unit_price") * F.col("quantity")
-    discount = F.coalesce(exact("discount"), F.lit(0))
-    net = gross - discount
+    price, discount = F.col("unit_price"), F.coalesce("discount", F.lit(0.0))
+    net = exact(price) * F.col("quantity") - exact(discount)
     # Narrower decimals for the product keep its digits (decimal(38,18) × decimal(38,18) keeps only six places).
     # A rate or amount that they can't hold is multiplied as doubles.
     rate = F.col("tax_rate").try_cast("decimal(10,8)")
-    narrow = net.try_cast("decimal(28,10)") * rate
-    tax = F.when(rate.cast("double") == F.col("tax_rate"), narrow)
-    tax = F.coalesce(tax.cast("decimal(38,18)"), exact(net.cast("double") * F.col("tax_rate")))
-    cost = exact("unit_cost") * F.col("quantity")
+    tax = F.when(rate.cast("double") == F.col("tax_rate"), (net.try_cast("decimal(28,10)") * rate).try_cast("decimal(38,18)").cast("double"))
+    tax = F.coalesce(tax, (price * F.col("quantity") - discount) * F.col("tax_rate"))
+    sums = {"_gross": amount(price, "quantity"), "_discount": amount(discount), "_tax": amount(tax),
+            "_shipping": amount("shipping_fee"), "_cost": amount("unit_cost", "quantity")}
     g = d.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("long").alias("item_count"),
-        F.sum(gross).alias("_gross"), F.sum(discount).alias("_discount"), F.sum(tax).alias("_tax"),
-        F.sum(exact("shipping_fee")).alias("_shipping"), F.sum(net).alias("_net"),
-        F.sum(cost).alias("_cost"), F.count_if(F.col("unit_cost").isNull()).alias("_missing_cost"))
-    cost_total = F.when(F.col("_missing_cost") == 0, F.col("_cost"))
-    return g.select("order_id", "line_count", "item_count",
-                    F.col("_gross").cast("double").alias("gross"), F.col("_discount").cast("double").alias("discount"),
-                    F.col("_tax").cast("double").alias("tax"), F.col("_shipping").cast("double").alias("shipping"),
-                    (F.col("_net") + F.col("_tax") + F.col("_shipping")).cast("double").alias("total"),
-                    cost_total.cast("double").alias("cost"),
-                    (F.col("_net") - cost_total).cast("double").alias("margin"))
+        *[sum_amounts(a).alias(name) for name, a in sums.items()], F.count_if(F.col("unit_cost").isNull()).alias("_missing_cost"))
+    gross, discount, tax, shipping, cost = (F.col(c) for c in sums)
+    known = F.col("_missing_cost") == 0
+    return g.select("order_id", "line_count", "item_count", total(gross).alias("gross"), total(discount).alias("discount"),
+                    total(tax).alias("tax"), total(shipping).alias("shipping"),
+                    total(combined([gross, tax, shipping], [discount])).alias("total"), F.when(known, total(cost)).alias("cost"),
+                    F.when(known, total(combined([gross], [discount, cost]))).alias("margin"))
 
 
 def _orders(lines: DataFrame) -> DataFrame:
     """One row per order: its value and its customer (least non-null customer_id among its lines)."""
     d = distinct_lines(lines)
-    value = exact("unit_price") * F.col("quantity") - F.coalesce(exact("discount"), F.lit(0))
-    return d.groupBy("order_id").agg(F.sum(value).alias("value"), F.min("customer_id").alias("customer_id"))
+    value = amount("unit_price", "quantity", less=F.coalesce("discount", F.lit(0.0)))
+    return d.groupBy("order_id").agg(sum_amounts(value).alias("value"), F.min("customer_id").alias("customer_id"))
 
 
 def avg_order_value_by_segment(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Orders, revenue and revenue per order for each customer segment (null is a group)."""
     o = _orders(lines).join(shoppers.select("customer_id", "segment"), "customer_id", "left")
-    g = o.groupBy("segment").agg(F.count(F.lit(1)).alias("orders"), F.sum("value").alias("_rev"))
-    return g.select("segment", "orders", F.col("_rev").cast("double").alias("revenue"),
-                    (F.col("_rev").cast("double") / F.col("orders")).alias("avg_order_value"))
+    g = o.groupBy("segment").agg(F.count(F.lit(1)).alias("orders"), total(sum_amounts("value")).alias("revenue"))
+    return g.select("segment", "orders", "revenue", (F.col("revenue") / F.col("orders")).alias("avg_order_value"))
 
 
 def order_documents(lines: DataFrame, shoppers: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import json as J
-from tallyspark.functions.money import exact, exact_sum
+from tallyspark.functions.money import amount, combined, exact_sum, sum_amounts, total
 
 PAYMENT_COLUMNS = ["transaction_id", "user_id", "merchant_id", "amount", "transaction_time", "transaction_type",
                    "location", "payment_method", "is_international", "currency"]
@@ -113,21 +113,16 @@ def merchant_daily_net(payments: DataFrame) -> DataFrame:
     stay apart, so the figures can be reconciled with a ledger. Messages
     without a time, a type or an amount are counted in ``unusable``.
     """
-    amt = exact("amount")
     kind = F.col("transaction_type")
     usable = F.col("transaction_time").isNotNull() & F.col("amount").isNotNull() & kind.isin("purchase", "refund")
     g = payments.groupBy("merchant_id", "currency", F.to_date("transaction_time").alias("day")).agg(
         F.count_if(usable & (kind == "purchase")).alias("purchases"),
         F.count_if(usable & (kind == "refund")).alias("refunds"),
-        F.sum(F.when(usable & (kind == "purchase"), amt)).alias("_in"),
-        F.sum(F.when(usable & (kind == "refund"), amt)).alias("_out"),
+        *[sum_amounts(amount(F.when(usable & (kind == k), F.col("amount")).otherwise(0.0))).alias(name)
+          for k, name in (("purchase", "_in"), ("refund", "_out"))],
         F.count_if(~F.coalesce(usable, F.lit(False))).alias("unusable"))
-    zero = F.lit(0).cast("decimal(38,18)")
-    return g.select("merchant_id", "currency", "day", "purchases", "refunds",
-                    F.coalesce(F.col("_in"), zero).cast("double").alias("purchase_amount"),
-                    F.coalesce(F.col("_out"), zero).cast("double").alias("refund_amount"),
-                    (F.coalesce(F.col("_in"), zero) - F.coalesce(F.col("_out"), zero)).cast("double").alias("net_amount"),
-                    "unusable")
+    return g.select("merchant_id", "currency", "day", "purchases", "refunds", total("_in").alias("purchase_amount"),
+                    total("_out").alias("refund_amount"), total(combined([F.col("_in")], [F.col("_out")])).alias("net_amount"), "unusable")
 
 
 def transaction_outliers(payments: DataFrame, z: float = 3.0) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.money import exact, ratio
+from tallyspark.functions.money import amount, difference, ratio, sum_amounts, total
 
 
 def daily_target_variance(daily: DataFrame, targets: DataFrame) -> DataFrame:
@@ -18,15 +18,14 @@ def daily_target_variance(daily: DataFrame, targets: DataFrame) -> DataFrame:
     d = daily.select(F.col("transaction_date").alias("day"), F.col("total_sales").alias("actual"))
     x = d.join(t, "day", "full")
     actual = F.coalesce(F.col("actual"), F.lit(0.0))
-    variance = (exact(actual) - exact("target")).cast("double")
-    return x.select("day", actual.alias("actual"), "target", variance.alias("variance"),
+    return x.select("day", actual.alias("actual"), "target", difference(actual, "target").alias("variance"),
                     F.when(F.col("target") != 0, ratio(actual, F.col("target"))).alias("attainment"))
 
 
 def _with_mtd(daily: DataFrame) -> DataFrame:
     month = Window.partitionBy(F.year("transaction_date"), F.month("transaction_date")).orderBy(
         "transaction_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("_mtd", F.sum(exact("total_sales")).over(month))
+    return daily.withColumn("_mtd", total(sum_amounts(amount("total_sales"), month)))
 
 
 def month_to_date(daily: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def month_to_date(daily: DataFrame, budgets: DataFrame) -> DataFrame:
     b = budgets.dropDuplicates(["year", "month"]).select("year", "month", "budget", "forecast")
     x = _with_mtd(daily).withColumn("year", F.year("transaction_date")).withColumn("month", F.month("transaction_date"))
     x = x.join(b, ["year", "month"], "left")
-    mtd = F.col("_mtd").cast("double")
+    mtd = F.col("_mtd")
     return x.select(F.col("transaction_date").alias("day"), mtd.alias("mtd_sales"), "budget", "forecast",
                     F.when(F.col("budget") != 0, ratio(mtd, F.col("budget"))).alias("budget_share"),
                     F.when(F.col("forecast") != 0, ratio(mtd, F.col("forecast"))).alias("forecast_share"))
@@ -55,18 +54,17 @@ def month_end_projection(daily: DataFrame) -> DataFrame:
                  prev_month.alias("month"),
                  F.least(dom, F.dayofmonth(F.last_day(prev_month))).alias("pdom"))
     per_day = daily.select(F.trunc("transaction_date", "month").alias("month"),
-                           F.dayofmonth("transaction_date").alias("pdom"), exact("total_sales").alias("amt"))
+                           F.dayofmonth("transaction_date").alias("pdom"), amount("total_sales").alias("amt"))
     months = per_day.select("month").distinct()
     calendar = months.select("month", F.explode(F.sequence(F.lit(1), F.dayofmonth(F.last_day("month")))).alias("pdom"))
     upto = Window.partitionBy("month").orderBy("pdom").rowsBetween(Window.unboundedPreceding, 0)
     cum = (calendar.join(per_day, ["month", "pdom"], "left")
-           .select("month", "pdom", F.sum(F.coalesce(F.col("amt"), F.lit(0))).over(upto).alias("_upto"),
-                   F.sum(F.coalesce(F.col("amt"), F.lit(0))).over(Window.partitionBy("month")).alias("_ptotal")))
+           .select("month", "pdom", F.coalesce(total(sum_amounts("amt", upto)), F.lit(0.0)).alias("_upto"),
+                   total(sum_amounts("amt", Window.partitionBy("month"))).alias("_ptotal")))
     j = x.join(cum, ["month", "pdom"], "left")
-    # Ratios are taken in double: decimal division would keep only six places.
     prev_share = F.when(F.col("_ptotal").isNotNull() & (F.col("_ptotal") != 0),
-                        F.col("_upto").cast("double") / F.col("_ptotal").cast("double"))
-    mtd = F.col("_mtd").cast("double")
+                        F.col("_upto") / F.col("_ptotal"))
+    mtd = F.col("_mtd")
     run_rate = mtd / F.col("dom") * F.col("days_in_month")
     historical = F.when(prev_share != 0, mtd / prev_share)
     return j.select(F.col("transaction_date").alias("day"), mtd.alias("mtd_sales"),
@@ -87,7 +85,7 @@ def period_comparison(daily: DataFrame) -> DataFrame:
         prior = d.select(F.col("transaction_date").alias(f"_{name}_date"), F.col("total_sales").alias(f"prev_{name}_sales"))
         out = out.withColumn(f"_{name}_date", back).join(prior, f"_{name}_date", "left")
     cols = ["transaction_date", "total_sales", "prev_day_sales", "prev_week_sales", "prev_year_sales"]
-    diffs = [(exact("total_sales") - exact(f"prev_{n}_sales")).cast("double").alias(f"{n}_diff")
+    diffs = [difference("total_sales", f"prev_{n}_sales").alias(f"{n}_diff")
              for n in ("day", "week", "year")]
     ratios = [F.when(F.col(f"prev_{n}_sales") != 0, ratio(F.col("total_sales"), F.col(f"prev_{n}_sales"))).alias(f"{n}_ratio")
               for n in ("day", "week", "year")]

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import json as J
-from tallyspark.functions.money import exact, exact_sum
+from tallyspark.functions.money import amount, difference, exact_sum, ratio, sum_amounts, total
 from tallyspark.functions.times import iso_utc_text, parse_hour_prefix, parse_iso_instant
-from tallyspark.operators.ordered import running_sum
+from tallyspark.operators.ordered import running_total
 
 # The twelve fields of a sale message: JSON name, column name, allowed JSON type.
 SALE_FIELDS = [
@@ -138,10 +138,10 @@ def sales_per_category_cumulative(sales: DataFrame) -> DataFrame:
     """
     c = counted_sales(sales)
     daily = (c.groupBy(F.col("sale_date").alias("transaction_date"), F.col("product_category").alias("category"))
-             .agg(F.sum(exact("total_amount")).alias("day_total")))
+             .agg(sum_amounts(amount("total_amount")).alias("day_total")))
     to_date = Window.partitionBy("category").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("transaction_date", "category",
-                        F.sum("day_total").over(to_date).cast("double").alias("cumulative_sales"))
+                        total(sum_amounts("day_total", to_date)).alias("cumulative_sales"))
 
 
 def category_running_total(sales: DataFrame) -> DataFrame:
@@ -152,10 +152,9 @@ def category_running_total(sales: DataFrame) -> DataFrame:
     """
     c = counted_sales(sales).select("partition", "offset", F.col("product_category").alias("category"),
                                     "transaction_date", "total_amount")
-    out = running_sum(c, ["category"], ["transaction_date", "partition", "offset"], exact("total_amount"),
-                      "running_total", F.date_trunc("hour", "transaction_date"))
-    return out.select("partition", "offset", "category", "transaction_date", "total_amount",
-                      F.col("running_total").cast("double").alias("running_total"))
+    out = running_total(c, ["category"], ["transaction_date", "partition", "offset"], amount("total_amount"),
+                        "running_total", F.date_trunc("hour", "transaction_date"))
+    return out.select("partition", "offset", "category", "transaction_date", "total_amount", "running_total")
 
 
 def sales_totals_by_grain(sales: DataFrame) -> DataFrame:
@@ -166,10 +165,10 @@ def sales_totals_by_grain(sales: DataFrame) -> DataFrame:
     c = counted_sales(sales).select(F.col("sale_date").alias("transaction_date"),
                                     F.col("product_category").alias("category"),
                                     F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
-                                    exact("total_amount").alias("amount"))
+                                    amount("total_amount").alias("amount"))
     g = c.groupingSets([["transaction_date", "category"], ["transaction_date"], ["year", "month"]],
                        "transaction_date", "category", "year", "month").agg(
-        F.sum("amount").cast("double").alias("total_sales"),
+        total(sum_amounts("amount")).alias("total_sales"),
         F.grouping_id("transaction_date", "category", "year", "month").alias("_gid"))
     # grouping_id bits: transaction_date, category, year, month (1 = not grouped).
     grain = (F.when(F.col("_gid") == 0b0011, F.lit("category_day"))
@@ -211,7 +210,7 @@ def sale_rules() -> list[tuple[str, Column]]:
         ("time_present", F.col("transaction_date").isNotNull()),
         ("quantity_positive", F.col("product_quantity") > 0),
         ("price_non_negative", F.col("product_price") >= 0),
-        ("total_matches", F.abs(exact("total_amount") - exact("product_price") * F.col("product_quantity")) <= 0.005),
+        ("total_matches", F.abs(difference("total_amount", total(amount("product_price", "product_quantity")))) <= 0.005),
     ]
 
 
@@ -224,13 +223,13 @@ def validate_sales(sales: DataFrame, rules: list[tuple[str, Column]] | None = No
 
 
 def _per_customer(sales: DataFrame, keys: list[str]) -> DataFrame:
-    """Counted sales pre-aggregated per (keys, customer): exact amount and count.
+    """Counted sales pre-aggregated per (keys, customer): amount in parts and count.
 
     Summing before the join to shoppers turns a customer with a huge share of
     sales into one row per group, so the join never meets a hot key.
     """
     c = counted_sales(sales)
-    return c.groupBy(*keys, "customer_id").agg(F.sum(exact("total_amount")).alias("amount"),
+    return c.groupBy(*keys, "customer_id").agg(sum_amounts(amount("total_amount")).alias("amount"),
                                                F.count(F.lit(1)).alias("n"))
 
 
@@ -241,7 +240,7 @@ def daily_sales_by_dimension(sales: DataFrame, shoppers: DataFrame) -> DataFrame
     x = c.join(people, "customer_id", "left")
     g = x.groupingSets([["sale_date", "product_category"], ["sale_date", "region"], ["sale_date", "segment"]],
                        "sale_date", "product_category", "region", "segment").agg(
-        F.sum("amount").cast("double").alias("total_sales"), F.sum("n").alias("sales_count"),
+        total(sum_amounts("amount")).alias("total_sales"), F.sum("n").alias("sales_count"),
         F.grouping("product_category").alias("_gc"), F.grouping("region").alias("_gr"))
     dimension = (F.when(F.col("_gc") == 0, F.lit("category"))
                  .when(F.col("_gr") == 0, F.lit("region")).otherwise(F.lit("segment")))
@@ -255,10 +254,10 @@ def fiscal_sales(sales: DataFrame, start_month: int = 4) -> DataFrame:
     """Totals per fiscal year, quarter and period; a fiscal year is named for the year it starts in."""
     shifted = F.add_months(F.col("sale_date"), -(start_month - 1))
     c = counted_sales(sales).select(F.year(shifted).alias("fiscal_year"), F.month(shifted).alias("fiscal_period"),
-                                    exact("total_amount").alias("amount"))
+                                    "total_amount")
     quarter = (F.floor((F.col("fiscal_period") - 1) / 3) + 1).cast("int")
     return (c.groupBy("fiscal_year", quarter.alias("fiscal_quarter"), "fiscal_period")
-            .agg(F.sum("amount").cast("double").alias("total_sales"), F.count(F.lit(1)).alias("sales_count"))
+            .agg(exact_sum("total_amount").alias("total_sales"), F.count(F.lit(1)).alias("sales_count"))
             .select(F.col("fiscal_year").cast("int"), "fiscal_quarter", F.col("fiscal_period").cast("int"),
                     "total_sales", "sales_count"))
 
@@ -275,7 +274,7 @@ def sales_hierarchy(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
                         ["year", "month", "region"],
                         ["year", "month", "region", "nation"]],
                        "year", "month", *dims).agg(
-        F.sum("amount").cast("double").alias("total_sales"),
+        total(sum_amounts("amount")).alias("total_sales"),
         F.grouping_id().alias("_gid"))
     # grouping_id bits: year, month, category, brand, region, nation (1 = not grouped);
     # year and month are always grouped, so only the low four bits vary.
@@ -294,34 +293,30 @@ def regional_performance(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Revenue, sale count, share of region and rank per nation within its region."""
     c = _per_customer(sales, [])
     x = c.join(shoppers.select("customer_id", "region", "nation"), "customer_id", "left")
-    per_nation = x.groupBy("region", "nation").agg(F.sum("amount").alias("revenue_exact"),
-                                                   F.sum("n").alias("sales_count"))
+    per_nation = x.groupBy("region", "nation").agg(sum_amounts("amount").alias("amount"), F.sum("n").alias("sales_count"))
     region = Window.partitionBy("region")
-    region_total = F.sum("revenue_exact").over(region)
-    share = F.round(F.try_divide(F.col("revenue_exact").cast("double"), region_total.cast("double")), 6)
-    return per_nation.select(
-        "region", "nation", F.col("revenue_exact").cast("double").alias("revenue"), "sales_count",
-        F.when(region_total != 0, share).alias("share"),
-        F.rank().over(region.orderBy(F.col("revenue_exact").desc())).cast("int").alias("rank"))
+    sums = per_nation.select("region", "nation", total("amount").alias("revenue"), "sales_count",
+                             total(sum_amounts("amount", region)).alias("region_total"))
+    return sums.select("region", "nation", "revenue", "sales_count", ratio(F.col("revenue"), F.col("region_total")).alias("share"),
+                       F.rank().over(region.orderBy(F.col("revenue").desc())).cast("int").alias("rank"))
 
 
 def business_day_sales(sales: DataFrame, zone: str = "America/New_York", day_start: int = 6) -> DataFrame:
     """Daily totals where a day is a business day in ``zone`` starting at local hour ``day_start``."""
     local = F.from_utc_timestamp(F.col("transaction_date"), zone)
     day = F.to_date(local - F.make_dt_interval(F.lit(0), F.lit(day_start)))
-    c = counted_sales(sales).select(day.alias("business_day"), exact("total_amount").alias("amount"))
-    return c.groupBy("business_day").agg(F.sum("amount").cast("double").alias("total_sales"),
+    c = counted_sales(sales).select(day.alias("business_day"), "total_amount")
+    return c.groupBy("business_day").agg(exact_sum("total_amount").alias("total_sales"),
                                          F.count(F.lit(1)).alias("sales_count"))
 
 
 def sliding_window_metrics(sales: DataFrame, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Count, sum and mean of sale amounts per sliding event-time window."""
-    c = counted_sales(sales).select("transaction_date", exact("total_amount").alias("amount"))
+    c = counted_sales(sales).select("transaction_date", "total_amount")
     g = c.groupBy(F.window("transaction_date", size, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("sales_count"), F.sum("amount").alias("total"))
+        F.count(F.lit(1)).alias("sales_count"), exact_sum("total_amount").alias("total_amount"))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sales_count",
-                    F.col("total").cast("double").alias("total_amount"),
-                    (F.col("total").cast("double") / F.col("sales_count")).alias("mean_amount"))
+                    "total_amount", (F.col("total_amount") / F.col("sales_count")).alias("mean_amount"))
 
 
 def _winning_promotions(promotions: DataFrame) -> DataFrame:

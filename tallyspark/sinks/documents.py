@@ -25,9 +25,12 @@ def write_daily_index(docs: DataFrame, path: str, batch_id: int = 0, index_col:
 
 def read_daily_index(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
                      index_col: str = "index_name") -> DataFrame:
-    """The documents of all indexes in ``path``: within an index, the last batch's document of each id in ``keys``."""
+    """The documents of all indexes in ``path``: the last batch's document of each id in ``keys``.
+
+    A document that a later batch writes to another index leaves the earlier one.
+    """
     log = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
-    latest = log.groupBy(index_col, *keys).agg(F.max_by(F.struct(*schema.names), "batch").alias("doc"))
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), F.struct("batch", index_col)).alias("doc"))
     return latest.select(*[F.col("doc")[c].alias(c) for c in schema.names])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tallyspark.functions.money import sum_amounts, total
 from tallyspark.operators import clicks as C
 
 
@@ -30,10 +31,9 @@ def sessions_stream(clicks: DataFrame, gap: str = "30 minutes", lateness: str |
     if lateness:
         e = e.withWatermark("ts", lateness)
     g = e.groupBy("user_id", F.session_window("ts", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("event_count"), F.sum(C.purchase_value()).alias("rev"))
+        F.count(F.lit(1)).alias("event_count"), total(sum_amounts(C.purchase_value())).alias("revenue"))
     return g.select("user_id", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_window_end"), "event_count",
-                    F.coalesce(F.col("rev").cast("double"), F.lit(0.0)).alias("revenue"))
+                    F.col("s.end").alias("session_window_end"), "event_count", "revenue")
 
 
 def dedupe_stream(clicks: DataFrame, lateness: str | None = "1 day", time_col: str = "ingest_ts") -> DataFrame:

@@ -7,7 +7,8 @@ from tallyspark.functions.json import JsonObjects, epoch_to_timestamp
 
 # Made-up messages.
 GOOD = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1, "b": {"a": [2]}}\r\n\t']
-BAD = ["{'a': 1}", '{"a": NaN}', '{"a": 1}{"a": 1}', '{"a": 1},{"a": 1}', '{"a": 1}],[{"a": 1}', '{"a": 1} junk }', '[{"a": 1}]',
+BAD = ['{"a": 1}],"v":[{"a": 1}', '{"a": 1},"v":{"a": 1}', '{"a": 1}]} {"v": [{"a": 1}',
+       "{'a': 1}", '{"a": NaN}', '{"a": 1}{"a": 1}', '{"a": 1},{"a": 1}', '{"a": 1}],[{"a": 1}', '{"a": 1} junk }', '[{"a": 1}]',
        '{"a": 1', "null", "", None]
 
 

@@ -12,13 +12,13 @@ from tallyspark.sinks.documents import read_daily_index, write_daily_index
 DOC = "index_name string, doc_id string, document string"
 
 
-def test_a_repeated_id_replaces_the_document_of_its_day(spark):
+def test_a_repeated_id_replaces_the_earlier_document(spark):
     path = tempfile.mkdtemp(prefix="daily-") + "/index"
-    first = spark.createDataFrame([("d1", "a", "old"), ("d1", "b", "kept"), ("d2", "a", "other day"), (None, "a", "no day")], DOC)
+    first = spark.createDataFrame([("d1", "a", "old"), ("d1", "b", "kept"), ("d2", "c", "moves"), (None, "d", "no day")], DOC)
     write_daily_index(first, path, 0)
-    write_daily_index(spark.createDataFrame([("d1", "a", "new")], DOC), path, 1)
+    write_daily_index(spark.createDataFrame([("d1", "a", "new"), ("d1", "c", "moved")], DOC), path, 1)
     got = {tuple(r) for r in read_daily_index(spark, path, first.schema, ["doc_id"]).collect()}
-    assert got == {("d1", "a", "new"), ("d1", "b", "kept"), ("d2", "a", "other day"), (None, "a", "no day")}
+    assert got == {("d1", "a", "new"), ("d1", "b", "kept"), ("d1", "c", "moved"), (None, "d", "no day")}
 
 
 def test_snapshot_replaces_the_history(spark):
