@@ -73,15 +73,16 @@ def _flag(js: J.JsonObjects, name: str) -> Column:
     return F.coalesce(js.boolean(name), F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False)))
 
 
-def normalize_payments(envelope: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def normalize_payments(envelope: DataFrame, columns: list[str] | None = None,
+                       keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """All three spellings into one typed schema; the first non-null alias wins.
 
     ``columns`` limits the decoded columns, so a report reads only the aliases
-    it needs.
+    it needs, and ``keep`` names the envelope columns that are carried.
     """
     columns = PAYMENT_COLUMNS if columns is None else [c for c in PAYMENT_COLUMNS if c in columns]
     a = PAYMENT_ALIASES
-    js = J.JsonObjects(envelope.select("partition", "offset", "value"), "value", [n for c in columns for n in a[c]])
+    js = J.JsonObjects(envelope.select(*keep, "value"), "value", [n for c in columns for n in a[c]])
     cols = {c: F.coalesce(*[js.text(n) for n in a[c]]) for c in columns
             if c not in ("amount", "transaction_time", "is_international")}
     if "amount" in columns:
@@ -91,7 +92,7 @@ def normalize_payments(envelope: DataFrame, columns: list[str] | None = None) ->
         cols["transaction_time"] = J.epoch_to_timestamp(epoch, epoch >= EPOCH_SECONDS_LIMIT)
     if "is_international" in columns:
         cols["is_international"] = F.coalesce(*[_flag(js, n) for n in a["is_international"]])
-    return J.settle(js.df.select("partition", "offset", *[cols[c].alias(c) for c in columns]))
+    return J.settle(js.df.select(*keep, *[cols[c].alias(c) for c in columns]))
 
 
 def merchant_totals(payments: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -222,6 +222,30 @@ def validate_sales(sales: DataFrame, rules: list[tuple[str, Column]] | None = No
     return sales.withColumn("failed_rules", failed).withColumn("valid", F.size("failed_rules") == 0)
 
 
+def sale_line_totals(sales: DataFrame) -> DataFrame:
+    """Price times quantity of each sale, not rounded to cents; null when one is missing."""
+    return sales.select("partition", "offset", "transaction_id",
+                        (F.col("product_price") * F.col("product_quantity")).alias("line_total"), "total_amount")
+
+
+def sales_reconciliation(sales: DataFrame) -> DataFrame:
+    """Per date of counted sales: their total, and its shares in three kinds of sales.
+
+    A sale is in the transactions table, repeated (a later message has its id,
+    whatever that one's date), or has no id. Ids are reduced to their latest message before they are joined.
+    """
+    order = F.struct("timestamp", "offset", "partition")
+    latest = sales.where("transaction_id IS NOT NULL").groupBy("transaction_id").agg(F.max(order).alias("latest"))
+    counted = counted_sales(sales).withColumn("at", order)
+    known = counted.where("transaction_id IS NOT NULL").join(latest, "transaction_id").select(
+        "sale_date", "total_amount", F.when(F.col("at") == F.col("latest"), "table").otherwise("repeated").alias("share"))
+    judged = known.unionByName(counted.where("transaction_id IS NULL").select("sale_date", "total_amount", F.lit("unidentified").alias("share")))
+    part = lambda name: exact_sum(F.when(F.col("share") == name, F.col("total_amount")).otherwise(0.0)).alias(f"{name}_sales")
+    return judged.groupBy(F.col("sale_date").alias("transaction_date")).agg(
+        exact_sum("total_amount").alias("total_sales"), *[part(n) for n in ("table", "repeated", "unidentified")],
+        F.count_if(F.col("share") == "repeated").alias("repeated_count"))
+
+
 def _per_customer(sales: DataFrame, keys: list[str]) -> DataFrame:
     """Counted sales pre-aggregated per (keys, customer): amount in parts and count.
 

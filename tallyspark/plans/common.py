@@ -23,9 +23,10 @@ def sales(spark: SparkSession, tables_dir: str, columns: list[str] | None = None
     return S.decoded_sales(spread(table(spark, tables_dir, "sale_messages")), columns, keep)
 
 
-def payments(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Payment messages in all three spellings, normalized to the named columns (all by default)."""
-    return P.normalize_payments(spread(table(spark, tables_dir, "payment_messages")), columns)
+def payments(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
+             keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Payment messages in all three spellings, normalized to the named columns (all by default), and envelope columns."""
+    return P.normalize_payments(spread(table(spark, tables_dir, "payment_messages")), columns, keep)
 
 
 def clicks(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import orders as O
+from tallyspark.operators import recommendations
 from tallyspark.plans.common import table
 from tallyspark.session import new_state_dir
 from tallyspark.sinks.documents import index_table
@@ -33,3 +34,8 @@ def order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_extract(spark: SparkSession, tables_dir: str, after: str = DEFAULT_EXTRACT_CURSOR) -> DataFrame:
     """Order lines newer than the cursor ``after``, with the new high-water mark."""
     return O.incremental_extract(table(spark, tables_dir, "order_lines"), after)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per customer the ``k`` products not bought yet that most often share orders with bought ones."""
+    return recommendations.product_recommendations(table(spark, tables_dir, "order_lines"), k)

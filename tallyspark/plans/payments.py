@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import payments as P
+from tallyspark.operators.payment_history import first_payments, payment_risk_features as risk_features
 from tallyspark.plans.common import payments, table
 from tallyspark.session import new_state_dir
+from tallyspark.sinks.stored import stored
 from tallyspark.sinks.topics import TopicSink
 from tallyspark.sources.tables import spread
 
@@ -62,6 +64,13 @@ def payment_anomaly_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("v.amount").alias("amount"), F.col("v.zScore").alias("z_score"))
 
 
+def payment_risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payment: the user's payments, amount and merchants in 24 hours, the time since the last one, and whether the place is new."""
+    cols = ["transaction_id", "user_id", "merchant_id", "amount", "transaction_time", "location"]
+    first = first_payments(payments(spark, tables_dir, cols, ("partition", "offset", "timestamp")))
+    return risk_features(stored(first, "first-payments"))
+
+
 def topic_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest message per key of the payments topic, as compaction keeps it."""
     return P.compact_topic(table(spark, tables_dir, "payment_messages"))

@@ -506,6 +506,86 @@ SELECT merchant_id, currency, day,
 FROM p GROUP BY 1, 2, 3
 """
 
+SALE_LINE_TOTALS = DECODED_SALES + """
+SELECT "partition", "offset", transaction_id, product_price * product_quantity AS line_total, total_amount FROM sales
+"""
+
+SALES_RECONCILIATION = DECODED_SALES + """
+, ranked AS (
+  SELECT "partition", "offset", row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) AS nth
+  FROM sales WHERE transaction_id IS NOT NULL
+), shares AS (
+  SELECT sale_date, total_amount::VARCHAR::DECIMAL(38,18) AS amount, nth FROM counted LEFT JOIN ranked USING ("partition", "offset")
+)
+SELECT sale_date AS transaction_date, sum(amount)::VARCHAR::DOUBLE AS total_sales,
+       coalesce(sum(amount) FILTER (WHERE nth = 1), 0)::VARCHAR::DOUBLE AS table_sales,
+       coalesce(sum(amount) FILTER (WHERE nth > 1), 0)::VARCHAR::DOUBLE AS repeated_sales,
+       coalesce(sum(amount) FILTER (WHERE nth IS NULL), 0)::VARCHAR::DOUBLE AS unidentified_sales,
+       count(*) FILTER (WHERE nth > 1) AS repeated_count
+FROM shares GROUP BY 1
+"""
+
+PRODUCT_RECOMMENDATIONS = """
+WITH items AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+owners AS (SELECT order_id, min(customer_id) AS customer_id FROM order_lines GROUP BY 1),
+bought AS (SELECT DISTINCT customer_id, product_id FROM items JOIN owners USING (order_id) WHERE customer_id IS NOT NULL),
+together AS (
+  SELECT a.product_id AS bought, b.product_id, count(*) AS n
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2
+), scores AS (
+  SELECT customer_id, t.product_id, sum(n)::BIGINT AS score
+  FROM bought b JOIN together t ON t.bought = b.product_id
+  WHERE NOT EXISTS (FROM bought o WHERE o.customer_id = b.customer_id AND o.product_id = t.product_id) GROUP BY 1, 2
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)::INTEGER AS rank, product_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+# Payments with all fields that say something about a user's habits.
+PAYMENTS_OF_USERS = r"""
+WITH raw AS (
+  SELECT "partition", "offset", "timestamp", try(decode(value)) AS text FROM payment_messages
+), obj AS (
+  SELECT *, CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' AND rtrim(text) LIKE '%}' THEN text END AS t FROM raw
+), fields AS (
+  SELECT "partition", "offset", "timestamp",
+    [json_extract_string(t, p) FOR p IN ['$.transactionId', '$.transaction_id'] IF json_type(t, p) = 'VARCHAR'][1] AS transaction_id,
+    [json_extract_string(t, p) FOR p IN ['$.userId', '$.user_id'] IF json_type(t, p) = 'VARCHAR'][1] AS user_id,
+    [json_extract_string(t, p) FOR p IN ['$.merchantId', '$.merchant_id'] IF json_type(t, p) = 'VARCHAR'][1] AS merchant_id,
+    [json_extract(t, p)::VARCHAR::DOUBLE FOR p IN ['$.transactionTime', '$.transaction_time'] IF json_type(t, p) IN ('DOUBLE', 'UBIGINT', 'BIGINT')][1] AS epoch,
+    CASE WHEN json_type(t, '$.location') = 'VARCHAR' THEN json_extract_string(t, '$.location') END AS location,
+    CASE WHEN json_type(t, '$.amount') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(t, '$.amount')::VARCHAR::DOUBLE END AS amount
+  FROM obj
+)
+"""
+
+PAYMENT_RISK_FEATURES = PAYMENTS_OF_USERS + """
+, p AS (
+  SELECT *, make_timestamp((epoch * CASE WHEN epoch >= 100000000000 THEN 1000 ELSE 1000000 END)::BIGINT)::TIMESTAMPTZ AS transaction_time
+  FROM fields WHERE transaction_id IS NOT NULL AND user_id IS NOT NULL AND epoch IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp", "partition", "offset") = 1
+)
+SELECT a.transaction_id, a.user_id, a.transaction_time,
+       count(*) FILTER (WHERE recent) AS payments_24h,
+       coalesce(sum(b.amount::VARCHAR::DECIMAL(38,18)) FILTER (WHERE recent), 0)::VARCHAR::DOUBLE AS amount_24h,
+       count(DISTINCT b.merchant_id) FILTER (WHERE recent) AS merchants_24h,
+       (epoch_us(a.transaction_time) - epoch_us(max(b.transaction_time) FILTER (WHERE earlier))) / 1e6 AS seconds_since_previous,
+       any_value(a.location) IS NOT NULL AND count(*) FILTER (WHERE earlier AND b.location = a.location) = 0 AS new_location
+FROM p a JOIN (SELECT * FROM p) b ON a.user_id = b.user_id AND b.transaction_time <= a.transaction_time,
+     LATERAL (SELECT b.transaction_time > a.transaction_time - INTERVAL 24 HOURS AS recent, b.transaction_time < a.transaction_time AS earlier)
+GROUP BY 1, 2, 3
+"""
+
+PAYMENT_ANOMALY_STREAM = PAYMENTS_OF_USERS + """
+, baseline AS (
+  SELECT merchant_id, (sum(amount::VARCHAR::DECIMAL(38,18)) / count(*))::DOUBLE AS mean_amount, stddev_samp(amount) AS stddev_amount
+  FROM fields WHERE merchant_id IS NOT NULL AND amount IS NOT NULL AND "timestamp" < '2024-01-01 00:00:00+00'
+  GROUP BY 1 HAVING min(amount) < max(amount)
+)
+SELECT "partition", "offset", transaction_id, merchant_id, amount, mean_amount, stddev_amount, (amount - mean_amount) / stddev_amount AS z_score
+FROM fields JOIN baseline USING (merchant_id) WHERE "timestamp" >= '2024-01-01 00:00:00+00' AND abs((amount - mean_amount) / stddev_amount) > 3
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Reference SQL by report name."""
@@ -549,4 +629,9 @@ def all_sql() -> dict[str, str]:
         "processing_latency": PROCESSING_LATENCY,
         "transaction_outliers": TRANSACTION_OUTLIERS,
         "merchant_daily_net": MERCHANT_DAILY_NET,
+        "sale_line_totals": SALE_LINE_TOTALS,
+        "sales_reconciliation": SALES_RECONCILIATION,
+        "product_recommendations": PRODUCT_RECOMMENDATIONS,
+        "payment_risk_features": PAYMENT_RISK_FEATURES,
+        "payment_anomaly_stream": PAYMENT_ANOMALY_STREAM,
     }

@@ -47,6 +47,17 @@ def sale_time_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      ("partition", "offset")))
 
 
+def sale_line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale's total made anew from its price and quantity, beside the total that was sent."""
+    fields = ["transaction_id", "product_price", "product_quantity", "total_amount"]
+    return S.sale_line_totals(sales(spark, tables_dir, fields, ("partition", "offset")))
+
+
+def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how the sales total divides into the transactions table, repeated messages and sales without an id."""
+    return S.sales_reconciliation(sales(spark, tables_dir, ["transaction_id", "total_amount", "transaction_date"]))
+
+
 def sales_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales per UTC calendar day of the sale's event time."""
     return S.sales_per_day(sales(spark, tables_dir, TOTALS, ()))
