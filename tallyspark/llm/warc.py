@@ -43,7 +43,7 @@ def write_archives(pages: DataFrame, path: str, captures_per_file: int = 2000) -
     rows = staged(pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("string").alias("page_id"),
                                F.struct(F.col("page_id").isNull(), "page_id").alias("order"),
                                F.regexp_replace(F.coalesce("url", F.lit("")), _NOT_IN_HEADERS, "").alias("url"),
-                               html.alias("html"), digest(html).alias("digest")), "archive-pages")
+                               html.alias("html"), digest(html).alias("digest")), "archive-pages", "zstd")
     first = rows.groupBy("digest").agg(F.min(F.struct("order", "row")).alias("first")).select("digest", F.col("first.row").alias("original"))
     run = uuid.uuid4().hex
     name = lambda row, kind: F.regexp_replace(F.md5(F.concat_ws("-", F.lit(run), row, F.lit(kind))),
@@ -149,20 +149,22 @@ def _records(content: bytes) -> Iterator[dict]:
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: ``record_id, target, response, request, metadata``.
+    """One nested row per capture: ``record_id, target, response, requests, metadata``.
 
     ``response`` is the response or revisit record with the remaining columns of
     ``records``; drop the payload from those to leave it behind. Requests and
-    metadata meet it under the id they are concurrent to; a missing one is null,
-    and of several the one with the smallest id is taken. All records are read once.
+    metadata meet it under the id they are concurrent to, as arrays in the order
+    of their ids, which are empty if there are none. All records are read once.
     """
     main = F.col("type").isin("response", "revisit")
     rest = [c for c in records.columns if c not in ("record_id", "concurrent_to", "target")]
     one = lambda wanted, value: F.min_by(F.when(wanted, value), F.when(wanted, F.col("record_id")))
-    side = lambda kind: one(F.col("type") == kind, F.struct("record_id", "fields")).alias(kind)
+    # Maps can't be sorted, so their entries are.
+    side = lambda kind: F.transform(F.sort_array(F.collect_list(F.when(F.col("type") == kind, F.struct(
+        "record_id", F.map_entries("fields").alias("fields"))))), lambda r: F.struct(r["record_id"], F.map_from_entries(r["fields"]).alias("fields")))
     capture = F.when(main, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("capture")
     return records.groupBy(capture).agg(
-        one(main, F.col("target")).alias("target"), one(main, F.struct(*rest)).alias("response"), side("request"), side("metadata")
+        one(main, F.col("target")).alias("target"), one(main, F.struct(*rest)).alias("response"), side("request").alias("requests"), side("metadata").alias("metadata")
     ).where("response IS NOT NULL").withColumnRenamed("capture", "record_id")
 
 
@@ -172,7 +174,8 @@ def capture_digests(captures: DataFrame) -> DataFrame:
     The size and digest of a stored payload are those of its bytes, a revisit names both in its headers.
     """
     stored = F.col("response.type") == "response"
-    page_id = F.when(F.col("metadata.fields")["page-id"] != "", F.col("metadata.fields")["page-id"]).cast("long")
+    named = F.get("metadata", F.lit(0))["fields"]["page-id"]
+    page_id = F.when(named != "", named).cast("long")
     thin = captures.select(
         "record_id", page_id.alias("page_id"), F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("to"),
         F.when(stored, F.col("response.payload_bytes")).otherwise(F.col("response.fields")["content-length"]).cast("long").alias("payload_bytes"),

@@ -4,7 +4,7 @@ import base64
 import hashlib
 
 from tallyspark.llm.chat import chat_windows, conversation_digests, escape, unescape
-from tallyspark.llm.warc import assemble_captures, capture_digests, read_archives, write_archives
+from tallyspark.llm.warc import RECORD, assemble_captures, capture_digests, read_archives, write_archives
 
 
 def test_archived_pages_come_back(spark, tmp_path):
@@ -14,7 +14,7 @@ def test_archived_pages_come_back(spark, tmp_path):
     write_archives(spark.createDataFrame([(*r, "z") for r in rows], "page_id long, url string, html string, digest string"),
                    str(tmp_path / "w"), captures_per_file=2)
     captures = assemble_captures(read_archives(spark, str(tmp_path / "w")))
-    assert captures.where("request IS NULL OR metadata IS NULL").count() == 0
+    assert captures.where("size(requests) != 1 OR size(metadata) != 1").count() == 0
     got = capture_digests(captures).collect()
     data = lambda html: (html or "").encode()
     sha = lambda html: base64.b32encode(hashlib.sha1(data(html)).digest()).decode()
@@ -26,6 +26,14 @@ def test_archived_pages_come_back(spark, tmp_path):
     assert stored == {h or "" for _, _, h in rows}
 
 
+def test_all_requests_of_a_capture_are_kept(spark):
+    row = lambda name, kind, near=None: (name, kind, near, None, None, None, {"k": name}, None, 0, None)
+    records = [row("a", "response"), row("r2", "request", "a"), row("r1", "request", "a"), row("m", "metadata", "a"), row("lost", "request", "b"), row("c", "revisit")]
+    got = {r.record_id: r for r in assemble_captures(spark.createDataFrame(records, RECORD)).collect()}
+    assert set(got) == {"a", "c"} and got["c"].requests == [] == got["c"].metadata
+    assert [(r.record_id, r.fields) for r in got["a"].requests] == [("r1", {"k": "r1"}), ("r2", {"k": "r2"})]
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "w"))
     assert capture_digests(assemble_captures(read_archives(spark, str(tmp_path / "w")))).count() == 0
