@@ -10,26 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import decontaminate, exact_dedup, mixing, ngram_join, toxicity
-from tallyspark.llm.stage import staged
+from tallyspark.llm.stage import numbered, staged
 from tallyspark.plans.common import table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score below one half for toxicity. The labels beside the documents train the model."""
     model = toxicity.fit(docs.select("doc_id", "text"), table(spark, tables_dir, "labels"))
-    return toxicity.score(docs, model).where("score < 0.5").select(docs.columns)
+    scored = toxicity.score(docs.select(F.struct(*docs.columns).alias("doc"), "text"), model)
+    return scored.where("score < 0.5").select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    docs = _numbered(docs)
-    return _without(docs, exact_dedup.exact_duplicates(docs, row="_row").where("NOT kept"))
+    docs = numbered(docs, "row")
+    return _without(docs, exact_dedup.exact_duplicates(docs, row="row").where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group of near copies; texts without words stay."""
-    docs = _numbered(docs)
-    groups = ngram_join.shared_ngrams(docs, percent=80, size=5, row="_row")
+    docs = numbered(docs, "row")
+    groups = ngram_join.shared_ngrams(docs, percent=80, size=5, row="row")
     first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     later = groups.join(first, "component").where("row != first.row")
     return _without(docs, later)
@@ -37,25 +38,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    docs = _numbered(docs)
-    return _without(docs, decontaminate.find_leaks(docs, table(spark, tables_dir, "benchmark"), row="_row"))
+    docs = numbered(docs, "row")
+    return _without(docs, decontaminate.find_leaks(docs, table(spark, tables_dir, "benchmark"), row="row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training mixture in shards of word blocks, with the document behind each piece of text."""
-    docs = _numbered(docs)
-    _, pieces = mixing.mix(docs, row="_row")
-    return mixing.mixed_text(docs, pieces, row="_row")
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a number for each row, by which later steps find the row again."""
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+    docs = numbered(docs, "row")
+    _, pieces = mixing.mix(docs, row="row")
+    return mixing.mixed_text(docs, pieces, row="row")
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Numbered ``docs`` without the rows whose numbers are listed, and without the numbers."""
-    return docs.join(rows.select(F.col("row").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
+    """Numbered ``docs`` without the rows whose numbers are listed.
+
+    The list is stored, so that Spark knows its size: a short one is sent to the texts, for a long one both are sorted.
+    """
+    return docs.join(staged(rows.select("row").distinct(), "corpus-dropped"), "row", "left_anti").select("doc.*")
 
 
 STAGES = [
