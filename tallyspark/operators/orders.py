@@ -61,15 +61,20 @@ def avg_order_value_by_segment(lines: DataFrame, shoppers: DataFrame) -> DataFra
     return g.select("segment", "orders", "revenue", (F.col("revenue") / F.col("orders")).alias("avg_order_value"))
 
 
-def order_documents(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """One JSON document per order with its customer and its lines sorted by line number.
+def order_documents(lines: DataFrame, shoppers: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """``order_id, document``: one JSON document per order with its customer and its lines sorted by line number.
 
-    Lines of one order are few, so collecting them per order is bounded.
+    With ``products``, each line also has its product's category and brand. Lines of one order are few, so
+    collecting them per order is bounded. ``order_ts`` is the time of the first line.
     """
     d = distinct_lines(lines)
+    about = []
+    if products is not None:
+        d = d.join(products.select("product_id", "category", "brand"), "product_id", "left")
+        about = ["category", "brand"]
     line = F.struct(F.col("line_no").alias("lineNo"), F.col("product_id").alias("productId"),
                     F.col("quantity").alias("quantity"), F.col("unit_price").alias("unitPrice"),
-                    F.col("discount").alias("discount"))
+                    F.col("discount").alias("discount"), *about)
     head = F.struct("order_ts", "status", "currency")
     g = d.groupBy("order_id").agg(
         F.min_by(head, F.col("line_no")).alias("h"), F.min("customer_id").alias("customer_id"),
@@ -80,7 +85,7 @@ def order_documents(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
     doc = F.to_json(F.struct(F.col("order_id").alias("orderId"), iso_utc_text(F.col("h.order_ts")).alias("orderTs"),
                              F.col("h.status").alias("status"), F.col("h.currency").alias("currency"),
                              "customer", "lines"), {"ignoreNullFields": "false"})
-    return x.select("order_id", doc.alias("document"))
+    return x.select("order_id", doc.alias("document"), F.col("h.order_ts").alias("order_ts"))
 
 
 def incremental_extract(lines: DataFrame, after) -> DataFrame:

@@ -34,6 +34,13 @@ def read_daily_index(spark: SparkSession, path: str, schema: T.StructType, keys:
     return latest.select(*[F.col("doc")[c].alias(c) for c in schema.names])
 
 
+def moved_documents(docs: DataFrame, places: DataFrame, keys: list[str], index_col: str = "index_name") -> DataFrame:
+    """An empty document for each index that a document of ``docs`` leaves; ``places`` has the index it stood in."""
+    new = docs.select(*keys, F.col(index_col).alias("_index"))
+    left = places.select(*keys, index_col).join(new, keys).where(F.col(index_col) != F.col("_index"))
+    return left.select(*[F.col(f.name) if f.name in [*keys, index_col] else F.lit(None).cast(f.dataType).alias(f.name) for f in docs.schema])
+
+
 def console_tap(df: DataFrame, rows: int = 20) -> None:
     """Print records, as a debugging tap on a pipeline."""
     df.show(rows, truncate=False)
