@@ -586,6 +586,19 @@ SELECT "partition", "offset", transaction_id, merchant_id, amount, mean_amount,
 FROM fields JOIN baseline USING (merchant_id) WHERE "timestamp" >= '2024-01-01 00:00:00+00' AND abs((amount - mean_amount) / stddev_amount) > 3
 """
 
+LIVE_SHOP_METRICS = FIRST_CLICKS + """
+, placed AS (
+  SELECT date_trunc('minute', ts) - to_minutes(back) AS window_start, category, event_type, price::VARCHAR::DECIMAL(38,18) * quantity AS value
+  FROM clicks LEFT JOIN products USING (product_id), range(5) AS r(back) WHERE product_id IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 5 MINUTES AS window_end, category,
+       count(*) FILTER (WHERE event_type = 'product_view') AS views, count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(value) FILTER (WHERE event_type = 'purchase'), 0)::VARCHAR::DOUBLE AS revenue,
+       CASE WHEN views > 0 THEN round(purchases / views, 6) END AS view_to_purchase
+FROM placed GROUP BY 1, 2, 3
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Reference SQL by report name."""
@@ -633,5 +646,6 @@ def all_sql() -> dict[str, str]:
         "sales_reconciliation": SALES_RECONCILIATION,
         "product_recommendations": PRODUCT_RECOMMENDATIONS,
         "payment_risk_features": PAYMENT_RISK_FEATURES,
+        "live_shop_metrics": LIVE_SHOP_METRICS,
         "payment_anomaly_stream": PAYMENT_ANOMALY_STREAM,
     }
