@@ -132,7 +132,8 @@ def _slots(recipe: DataFrame, block_words: int, shards: int, seed: int) -> DataF
     slots = slots.selectExpr("*", "slot % blocks AS place", "cast(slot div blocks AS int) AS pass")
     return slots.selectExpr(
         "source_no", "shard", "slot",
-        "CASE WHEN place < full THEN (steps[pass] * place + shifts[pass]) % full ELSE full END AS block",
+        # The product outgrows a long when a source has some billion blocks.
+        "CASE WHEN place < full THEN CAST((CAST(steps[pass] AS DECIMAL(19,0)) * place + shifts[pass]) % full AS LONG) ELSE full END AS block",
         f"CASE WHEN slot = total - 1 AND last > 0 THEN last WHEN place < full THEN {block_words} ELSE tail END AS take")
 
 
