@@ -71,6 +71,11 @@ def metric_rates(samples: DataFrame, bucket: str = "day") -> DataFrame:
         "instance", "bean", "ts", F.when(seconds != 0, increase / seconds).alias("rate"))
 
 
+def is_above(threshold: float) -> Column:
+    """Whether a sample's value is above the threshold; null and NaN are not."""
+    return F.coalesce(~F.isnan("value") & (F.col("value") > threshold), F.lit(False))
+
+
 def sustained_alerts(samples: DataFrame, bean_contains: str = "name=RequestLatencyMs", threshold: float = 100.0,
                      hold_seconds: int = 60, alert_name: str = "HighRequestLatency", severity: str = "warning",
                      bucket: str = "hour") -> DataFrame:
@@ -81,8 +86,7 @@ def sustained_alerts(samples: DataFrame, bean_contains: str = "name=RequestLaten
     numbered by a running count of run-ending samples (gaps and islands).
     """
     s = samples.filter(F.col("bean").contains(bean_contains)).select("instance", "bean", "ts", "value").distinct()
-    above = F.col("value").isNotNull() & ~F.isnan("value") & (F.col("value") > threshold)
-    s = s.withColumn("_above", F.coalesce(above, F.lit(False)))
+    s = s.withColumn("_above", is_above(threshold))
     s = running_sum(s, ["instance", "bean"], ["ts", "value"], F.when(F.col("_above"), 0).otherwise(1).cast("long"), "_run",
                     F.date_trunc(bucket, "ts"))
     ups = s.filter("_above")
@@ -96,3 +100,20 @@ def sustained_alerts(samples: DataFrame, bean_contains: str = "name=RequestLaten
     out = runs.join(fired, ["instance", "bean", "_run"]).join(enders, ["instance", "bean", "_run"], "left")
     return out.select("instance", "bean", "pending_at", "fired_at", "resolved_at", "peak_value",
                       F.lit(alert_name).alias("alert_name"), F.lit(severity).alias("severity"))
+
+
+def alert_transitions(samples: DataFrame, bean_contains: str = "name=RequestLatencyMs", threshold: float = 100.0,
+                      hold_seconds: int = 60) -> DataFrame:
+    """One row each time a sustained alert starts firing or resolves, with the value of the sample that did it.
+
+    Of unequal samples at that moment the least value counts, null first.
+    """
+    alerts = sustained_alerts(samples, bean_contains, threshold, hold_seconds)
+    state = lambda name, at: F.struct(F.lit(name).alias("state"), F.col(at).alias("ts"))
+    moments = alerts.select("instance", "bean", "pending_at", "alert_name", "severity",
+                            F.inline(F.array(state("firing", "fired_at"), state("resolved", "resolved_at")))).where("ts IS NOT NULL")
+    keys = ["instance", "bean", "pending_at", "state", F.col("ts").alias("transition_at")]
+    causes = moments.join(samples.select("instance", "bean", "ts", "value"), ["instance", "bean", "ts"]).where(
+        (F.col("state") == "firing") == is_above(threshold))
+    return causes.groupBy(*keys, "alert_name", "severity").agg(F.min_by("value", F.struct("value")).alias("value")).select(
+        "instance", "bean", "pending_at", "state", "transition_at", "value", "alert_name", "severity")

@@ -599,6 +599,26 @@ SELECT window_start, window_start + INTERVAL 5 MINUTES AS window_end, category,
 FROM placed GROUP BY 1, 2, 3
 """
 
+METRIC_ALERT_TRANSITIONS = """
+WITH samples AS (
+  SELECT DISTINCT instance, bean, ts, value, coalesce(NOT isnan(value) AND value > 100, false) AS above
+  FROM metric_samples WHERE contains(bean, 'name=RequestLatencyMs')
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT above) OVER (PARTITION BY instance, bean ORDER BY ts, value NULLS FIRST
+                                                    ROWS UNBOUNDED PRECEDING) AS run FROM samples
+), started AS (
+  SELECT *, min(ts) FILTER (WHERE above) OVER (PARTITION BY instance, bean, run) AS pending_at FROM numbered
+), fired AS (
+  SELECT instance, bean, run, pending_at, min(ts) AS transition_at, arg_min(value, ts) AS value
+  FROM started WHERE above AND ts >= pending_at + INTERVAL 1 MINUTE GROUP BY ALL
+), resolved AS (
+  SELECT f.instance, f.bean, f.run, f.pending_at, n.ts AS transition_at, n.value
+  FROM fired f JOIN numbered n ON n.instance = f.instance AND n.bean = f.bean AND n.run = f.run + 1 AND NOT n.above
+)
+SELECT instance, bean, pending_at, state, transition_at, value, 'HighRequestLatency' AS alert_name, 'warning' AS severity
+FROM (SELECT *, 'firing' AS state FROM fired UNION ALL SELECT *, 'resolved' AS state FROM resolved)
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Reference SQL by report name."""
@@ -648,4 +668,5 @@ def all_sql() -> dict[str, str]:
         "payment_risk_features": PAYMENT_RISK_FEATURES,
         "live_shop_metrics": LIVE_SHOP_METRICS,
         "payment_anomaly_stream": PAYMENT_ANOMALY_STREAM,
+        "metric_alert_transitions": METRIC_ALERT_TRANSITIONS,
     }
