@@ -65,21 +65,22 @@ DECODED_EXTRA = ("time_flagged", "raw_time")
 
 
 def decode_sales(envelope: DataFrame, columns: list[str] | None = None,
-                 keep: tuple[str, ...] = ENVELOPE_KEEP) -> DataFrame:
+                 keep: tuple[str, ...] = ENVELOPE_KEEP, allow_unknown: bool = False) -> DataFrame:
     """All messages with their decoded fields and ``reject_reason`` (null when decodable).
 
     Decodable means UTF-8 text holding one JSON object whose keys are all sale
     fields, each of an allowed JSON type. ``columns`` limits which sale columns
     (and time_flagged, raw_time) are extracted and ``keep`` which envelope
     columns are carried: later projections cannot prune through the decoder,
-    so callers name what they use.
+    so callers name what they use. With ``allow_unknown``, fields that no sale
+    has are ignored.
     """
     wanted = set(columns) if columns is not None else set(SALE_COLUMNS) | set(DECODED_EXTRA)
     keep = tuple(c for c in keep if c != "value") + (("value",) if "value" in keep else ())
     js = J.JsonObjects(envelope.select(*dict.fromkeys(keep + ("value",))), "value",
                        [n for n, _, _ in SALE_FIELDS], with_keys=True)
     allowed = F.array(*[F.lit(n) for n, _, _ in SALE_FIELDS])
-    unknown = F.size(F.array_except(js.keys, allowed)) > 0
+    unknown = F.lit(False) if allow_unknown else F.size(F.array_except(js.keys, allowed)) > 0
     types_ok = F.lit(True)
     for name, _, kind in SALE_FIELDS:
         types_ok = types_ok & js.allows(name, kind)
@@ -157,8 +158,8 @@ def category_running_total(sales: DataFrame) -> DataFrame:
     return out.select("partition", "offset", "category", "transaction_date", "total_amount", "running_total")
 
 
-def sales_totals_by_grain(sales: DataFrame) -> DataFrame:
-    """The three keyed total tables in one aggregation: grain category_day, day and month.
+def sales_amounts_by_grain(sales: DataFrame) -> DataFrame:
+    """Sums in parts for the three keyed total tables in one aggregation: grain category_day, day and month.
 
     One grouping-sets pass computes all three, so the sales are shuffled once.
     """
@@ -168,7 +169,7 @@ def sales_totals_by_grain(sales: DataFrame) -> DataFrame:
                                     amount("total_amount").alias("amount"))
     g = c.groupingSets([["transaction_date", "category"], ["transaction_date"], ["year", "month"]],
                        "transaction_date", "category", "year", "month").agg(
-        total(sum_amounts("amount")).alias("total_sales"),
+        sum_amounts("amount").alias("amount"),
         F.grouping_id("transaction_date", "category", "year", "month").alias("_gid"))
     # grouping_id bits: transaction_date, category, year, month (1 = not grouped).
     grain = (F.when(F.col("_gid") == 0b0011, F.lit("category_day"))
@@ -176,7 +177,12 @@ def sales_totals_by_grain(sales: DataFrame) -> DataFrame:
              .when(F.col("_gid") == 0b1100, F.lit("month")))
     return g.select(grain.alias("grain"), "transaction_date", "category",
                     F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
-                    "total_sales")
+                    "amount")
+
+
+def sales_totals_by_grain(sales: DataFrame) -> DataFrame:
+    """The three keyed total tables: grain, keys and complete total."""
+    return sales_amounts_by_grain(sales).withColumn("amount", total("amount")).withColumnRenamed("amount", "total_sales")
 
 
 def sales_per_day_by_arrival(sales: DataFrame) -> DataFrame:

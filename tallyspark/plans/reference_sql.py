@@ -619,6 +619,39 @@ SELECT instance, bean, pending_at, state, transition_at, value, 'HighRequestLate
 FROM (SELECT *, 'firing' AS state FROM fired UNION ALL SELECT *, 'resolved' AS state FROM resolved)
 """
 
+# Texts of the sale that the decoding above leaves out.
+SALE_TEXTS = DECODED_SALES.replace("""    CASE WHEN j_cat =""", """    CASE WHEN j_pid = 'VARCHAR' THEN json_extract_string(t, '$.productId') END AS product_id,
+    CASE WHEN j_pname = 'VARCHAR' THEN json_extract_string(t, '$.productName') END AS product_name,
+    CASE WHEN j_cur = 'VARCHAR' THEN json_extract_string(t, '$.currency') END AS currency,
+    CASE WHEN j_pay = 'VARCHAR' THEN json_extract_string(t, '$.paymentMethod') END AS payment_method,
+    CASE WHEN j_cat =""", 1)
+
+SALES_TABLE_SNAPSHOT = SALE_TEXTS + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) AS nth,
+         min("timestamp") OVER (PARTITION BY transaction_id) AS first_seen
+  FROM sales WHERE transaction_id IS NOT NULL
+)
+SELECT transaction_id, product_id, product_name, product_category, product_price, product_quantity, product_brand, total_amount,
+       currency, customer_id, transaction_date, payment_method,
+       CASE WHEN first_seen >= TIMESTAMP '2024-11-25' THEN 'inserted' WHEN "timestamp" >= TIMESTAMP '2024-11-25' THEN 'updated'
+            ELSE 'kept' END AS change
+FROM ranked WHERE nth = 1
+"""
+
+# The same decoding, but no message is refused for unknown fields.
+LENIENT_SALES = DECODED_SALES.replace("> 0 THEN 'unknown_field'", "< 0 THEN 'unknown_field'")
+
+SALES_QUARANTINE_REPLAY = f"""
+WITH refused AS ({SALES_QUARANTINE}), readable AS ({LENIENT_SALES} SELECT * FROM sales), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) AS nth
+  FROM readable
+)
+SELECT q."partition", q."offset", q.reason, r.nth IS NOT NULL AS recovered, r.transaction_id, r.transaction_date, r.total_amount,
+       coalesce(r.nth = 1 AND r.transaction_id IS NOT NULL, false) AS is_current
+FROM refused q LEFT JOIN ranked r ON r."partition" = q."partition" AND r."offset" = q."offset"
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Reference SQL by report name."""
@@ -668,5 +701,7 @@ def all_sql() -> dict[str, str]:
         "payment_risk_features": PAYMENT_RISK_FEATURES,
         "live_shop_metrics": LIVE_SHOP_METRICS,
         "payment_anomaly_stream": PAYMENT_ANOMALY_STREAM,
+        "sales_table_snapshot": SALES_TABLE_SNAPSHOT,
+        "sales_quarantine_replay": SALES_QUARANTINE_REPLAY,
         "metric_alert_transitions": METRIC_ALERT_TRANSITIONS,
     }

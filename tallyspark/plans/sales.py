@@ -12,6 +12,7 @@ from tallyspark.session import new_state_dir
 from tallyspark.sinks.documents import index_table
 from tallyspark.sources.tables import spread
 from tallyspark.streaming import sales_job
+from tallyspark.streaming.sales_ledger import SalesLedger
 from tallyspark.streaming.sales_job import SalesTables, write_totals
 
 # The sale fields that the totals read.
@@ -155,6 +156,25 @@ def transactions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.latest_transactions(sales(spark, tables_dir, S.SALE_COLUMNS))
 
 
+def sales_table_snapshot(spark: SparkSession, tables_dir: str, snapshot_at: str = "2024-11-25 00:00:00") -> DataFrame:
+    """The transactions table after a snapshot and later messages, and what changed since the snapshot."""
+    messages = spread(table(spark, tables_dir, "sale_messages"))
+    ledger = SalesLedger(new_state_dir(spark, "sales-snapshot"))
+    earlier = F.col("timestamp") < F.lit(snapshot_at).cast("timestamp")
+    ledger.book(messages.where(earlier), "before the snapshot")
+    ledger.snapshot(spark)
+    ledger.book(messages.where(~earlier), "after the snapshot")
+    return ledger.transactions(spark)
+
+
+def sales_quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined sales booked once unknown fields are allowed, and what became of each refused message."""
+    ledger = SalesLedger(new_state_dir(spark, "sales-replay"))
+    ledger.book(spread(table(spark, tables_dir, "sale_messages")), "all messages")
+    ledger.replay(spark)
+    return ledger.replayed(spark)
+
+
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sales_per_day(sales(spark, tables_dir, TOTALS, ()))
 
