@@ -46,7 +46,7 @@ def merchant_daily_net(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_outliers(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
     """Payments more than ``z`` sample deviations from their merchant's mean."""
-    return P.transaction_outliers(payments(spark, tables_dir, OUTLIER_COLUMNS), z)
+    return P.transaction_outliers(stored(payments(spark, tables_dir, OUTLIER_COLUMNS), "judged-payments"), z)
 
 
 def payment_anomaly_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def payment_anomaly_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns what was published, read back from the topic.
     """
-    a = P.anomaly_messages(P.transaction_outliers(payments(spark, tables_dir, OUTLIER_COLUMNS)))
+    a = P.anomaly_messages(transaction_outliers(spark, tables_dir))
     sink = TopicSink({"format": "files", "path": f"{new_state_dir(spark, 'anomalies')}/topics",
                       "topic": "transaction_anomalies"})
     sink.write(a.select("key", "value"), 0)

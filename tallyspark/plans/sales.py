@@ -10,6 +10,7 @@ from tallyspark.operators import sales as S
 from tallyspark.plans.common import sales, table
 from tallyspark.session import new_state_dir
 from tallyspark.sinks.documents import index_table
+from tallyspark.sinks.stored import stored
 from tallyspark.sources.tables import spread
 from tallyspark.streaming import sales_job
 from tallyspark.streaming.sales_ledger import SalesLedger
@@ -81,7 +82,7 @@ def sales_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sale, its category's running total in event-time order."""
-    return S.category_running_total(sales(spark, tables_dir, TOTALS, ("partition", "offset")))
+    return S.category_running_total(stored(sales(spark, tables_dir, TOTALS, ("partition", "offset")), "running-sales"))
 
 
 def sales_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
