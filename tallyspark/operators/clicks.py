@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.money import PARTS, amount, ratio, sum_amounts, total
+from tallyspark.functions.money import PARTS, amount, combined, ratio, sum_amounts, total
 from tallyspark.functions.times import iso_utc_text
 from tallyspark.operators.ordered import next_values, previous_value, running_max, running_sums
 
@@ -171,7 +171,12 @@ def user_sessions(clicks: DataFrame, gap: str = "30 minutes") -> DataFrame:
 
 
 def user_state(clicks: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
-    """Per event: the user's running event count and spend since the state last expired.
+    """Per event: the user's running event count and spend since the state last expired."""
+    return running_states(clicks, ttl_seconds).select("event_id", "user_id", "ts", "state_count", total("spend").alias("state_spend"))
+
+
+def running_states(clicks: DataFrame, ttl_seconds: int, carried: DataFrame | None = None) -> DataFrame:
+    """``event_id, user_id, ts, last_ts, state_count, spend`` (in parts), from nothing or from one ``carried`` row per user.
 
     State expires when an event comes more than ``ttl_seconds`` after the
     user's previous one. Previous-event lookups and running totals are
@@ -181,13 +186,20 @@ def user_state(clicks: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
     hour = F.date_trunc("hour", "ts")
     e = clicks.filter(F.col("user_id").isNotNull()).select("event_id", "user_id", "event_type", "ts", "price", "quantity")
     e = previous_value(e, ["user_id"], order, F.col("ts"), "_prev_ts", hour)
+    if carried is not None:
+        e = e.join(carried.select("user_id", F.struct("last_ts", "state_count", "spend").alias("_from")), "user_id", "left")
+        e = e.withColumn("_prev_ts", F.coalesce("_prev_ts", "_from.last_ts"))
     restart = F.col("_prev_ts").isNull() | (F.unix_micros("ts") - F.unix_micros("_prev_ts") > ttl_seconds * 1000000)
     e = running_max(e, ["user_id"], order, F.when(restart, F.struct("ts", "event_id")), "_state_key", hour)
     e = e.withColumn("_state_key", F.to_json("_state_key"))
     e = running_sums(e, ["user_id", "_state_key"], order,
                      {"state_count": F.lit(1).cast("long"), **{f"_{p}": purchase_value()[p] for p in PARTS}}, hour)
-    spend = total(F.struct(*[F.col(f"_{p}").alias(p) for p in PARTS]))
-    return e.select("event_id", "user_id", "ts", "state_count", spend.alias("state_spend"))
+    last, count, spend = F.col("ts"), F.col("state_count"), F.struct(*[F.col(f"_{p}").alias(p) for p in PARTS])
+    if carried is not None:  # events before the first restart go on from there
+        goes_on, start = F.col("_state_key").isNull(), F.col("_from")
+        last, count = F.greatest("ts", start["last_ts"]), F.when(goes_on, count + start["state_count"]).otherwise(count)
+        spend = F.when(goes_on, combined([spend, start["spend"]])).otherwise(combined([spend]))
+    return e.select("event_id", "user_id", "ts", last.alias("last_ts"), count.alias("state_count"), spend.alias("spend"))
 
 
 def cart_abandonment(clicks: DataFrame, horizon_hours: int = 24) -> DataFrame:

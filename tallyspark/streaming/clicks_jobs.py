@@ -7,11 +7,9 @@ give exactly-once output across restarts.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyspark.functions.money import sum_amounts, total
 from tallyspark.operators import clicks as C
@@ -71,59 +69,6 @@ def abandoned_carts_stream(clicks: DataFrame, horizon_hours: int = 24, lateness:
         F.to_date("cart_ts").alias("cart_date"))
 
 
-USER_STATE_OUTPUT = "event_id long, user_id string, ts timestamp, state_count long, state_spend double"
-USER_STATE_STORE = "count long, spend double, last_ts timestamp"
-
-
-def _user_state_step(ttl_seconds: int):
-    ttl = pd.Timedelta(seconds=ttl_seconds)
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "event_id"], kind="stable", ignore_index=True)
-        count, spend, last = state.get if state.exists else (0, 0.0, None)
-        ts = rows["ts"]
-        prev = ts.shift(1)
-        if last is not None:
-            prev.iloc[0] = pd.Timestamp(last)
-        restart = prev.isna() | ((ts - prev) > ttl)
-        segment = restart.cumsum()
-        value = (rows["price"] * rows["quantity"]).where(rows["event_type"] == "purchase").fillna(0.0)
-        carried = segment == 0
-        n = rows.groupby(segment).cumcount() + 1
-        s = value.groupby(segment).cumsum()
-        out = pd.DataFrame({
-            "event_id": rows["event_id"], "user_id": rows["user_id"], "ts": ts,
-            "state_count": (n + carried * count).astype("int64"),
-            "state_spend": s + carried * spend,
-        })
-        last_row = out.iloc[-1]
-        newest = last_row["ts"] if last is None else max(last_row["ts"], pd.Timestamp(last))  # late rows don't turn time back
-        state.update((int(last_row["state_count"]), float(last_row["state_spend"]), newest.to_pydatetime()))
-        # A timeout must lie after the watermark, which may have passed the expiry of late rows.
-        state.setTimeoutTimestamp(max(int(newest.timestamp() * 1000) + ttl_seconds * 1000, state.getCurrentWatermarkMs() + 1))
-        yield out
-
-    return step
-
-
-def user_state_stream(clicks: DataFrame, ttl_seconds: int = 3600, lateness: str | None = "1 hour") -> DataFrame:
-    """Per-user running count and spend kept in the state store, expiring after event-time inactivity.
-
-    A user's rows arrive in chunks and unsorted, so each call sorts them; the
-    result matches the batch report when micro-batches arrive in event-time order.
-    """
-    e = (clicks.filter(F.col("user_id").isNotNull())
-         .select("event_id", "user_id", "event_type", "ts", "price", "quantity"))
-    if lateness:
-        e = e.withWatermark("ts", lateness)
-    return e.groupBy("user_id").applyInPandasWithState(
-        _user_state_step(ttl_seconds), USER_STATE_OUTPUT, USER_STATE_STORE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
 def run_to_files(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
                  available_now: bool = True) -> StreamingQuery:
     """Write a streaming result to Parquet files with a checkpoint (exactly-once file sink)."""

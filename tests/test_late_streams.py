@@ -1,13 +1,17 @@
 """Stateful streams whose event time jumps between micro-batches. All rows are made up for the test."""
 
 import datetime as dt
+import random
 import tempfile
 
-from tallyspark.streaming.clicks_jobs import run_to_files, user_state_stream
+from tallyspark.operators.clicks import user_state
+from tallyspark.streaming.clicks_jobs import run_to_files
 from tallyspark.streaming.metric_alerts import alert_stream
+from tallyspark.streaming.user_states import UserStates
 
 T0 = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 BEAN = "kafka.network<type=RequestMetrics, name=RequestLatencyMs, request=Fetch><>Mean"
+CLICK = "event_id long, user_id string, event_type string, ts timestamp, price double, quantity int"
 SAMPLE = "ts timestamp, instance string, bean string, value double"
 
 
@@ -21,11 +25,27 @@ def streamed(spark, batches, schema, job):
     return spark.read.parquet(f"{work}/out").collect()
 
 
+def user_states(spark, batches):
+    states = UserStates(tempfile.mkdtemp(prefix="states-"))
+    for number, rows in batches:
+        states.update(spark.createDataFrame(rows, CLICK), number)
+    return {r["event_id"]: (r["state_count"], r["state_spend"]) for r in states.figures(spark).collect()}
+
+
 def test_user_state_survives_a_jump_in_event_time(spark):
-    schema = "event_id long, user_id string, event_type string, ts timestamp, price double, quantity int"
     click = lambda i, day, user="u": (i, user, "purchase", T0 + dt.timedelta(days=day), 2.0, 1)
-    rows = streamed(spark, [[click(1, 1)], [click(2, 10, "v")], [click(3, 5), click(4, 11)]], schema, user_state_stream)
-    assert {r["event_id"]: r["state_count"] for r in rows if r["event_id"] != 3} == {1: 1, 2: 1, 4: 1}
+    got = user_states(spark, [(0, [click(1, 1)]), (1, [click(2, 10, "v")]), (2, [click(3, 5), click(4, 11)])])
+    assert got == {i: (1, 2.0) for i in (1, 2, 3, 4)}
+
+
+def test_user_state_in_batches_equals_the_report(spark):
+    rng = random.Random(9)
+    rows = [(i, rng.choice(["u", "u", "v", None]), rng.choice(["purchase", "search"]), T0 + dt.timedelta(minutes=20 * i * rng.random() + 9 * i),
+             rng.choice([0.1, 1e20, None]), 3) for i in range(60)]
+    rows.sort(key=lambda r: (r[3], r[0]))
+    report = {r["event_id"]: (r["state_count"], r["state_spend"]) for r in user_state(spark.createDataFrame(rows, CLICK)).collect()}
+    assert max(n for n, _ in report.values()) > 3
+    assert user_states(spark, [(0, rows[:20]), (0, rows[:20]), (1, []), (2, rows[20:23]), (3, rows[23:]), (3, rows[23:])]) == report
 
 
 def test_alerts_survive_a_jump_in_event_time(spark):
