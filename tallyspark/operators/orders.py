@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import amount, combined, exact, sum_amounts, total
@@ -98,3 +98,20 @@ def incremental_extract(lines: DataFrame, after) -> DataFrame:
     newer = lines.filter(F.col("order_ts") > F.lit(after).cast("timestamp"))
     mark = newer.select(F.max("order_ts")).scalar()
     return newer.select(*ORDER_LINE_COLUMNS, mark.alias("high_water"))
+
+
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """Per month of customers' first orders, and month since: how many of them order, and their share.
+
+    An order belongs to the least customer id on its lines and to the month of
+    its first line. Orders are reduced to one row per customer and month
+    before customers are compared, however much one of them orders.
+    """
+    orders = lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"), F.min_by("order_ts", "line_no").alias("at"))
+    active = orders.where("customer_id IS NOT NULL").select("customer_id", F.trunc("at", "month").alias("month")).distinct()
+    cohort = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    counts = cohort.groupBy("cohort_month", later).agg(F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("customers", size).select(
+        "cohort_month", "months_later", "customers", "active_customers", (F.col("active_customers") / F.col("customers")).alias("retention"))

@@ -49,3 +49,8 @@ def order_index_sync(spark: SparkSession, tables_dir: str, step: str = "180 days
     while index.poll(*sources, step=step):
         pass
     return index.documents(spark)
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers order again in the months after their first order."""
+    return O.customer_retention(table(spark, tables_dir, "order_lines"))

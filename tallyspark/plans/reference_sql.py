@@ -652,6 +652,16 @@ SELECT q."partition", q."offset", q.reason, r.nth IS NOT NULL AS recovered, r.tr
 FROM refused q LEFT JOIN ranked r ON r."partition" = q."partition" AND r."offset" = q."offset"
 """
 
+CUSTOMER_RETENTION = """
+WITH orders AS (
+  SELECT min(customer_id) AS customer_id, date_trunc('month', arg_min(order_ts, line_no))::DATE AS month FROM order_lines GROUP BY order_id
+), firsts AS (SELECT customer_id, min(month) AS cohort_month FROM orders WHERE customer_id IS NOT NULL GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS customers FROM firsts GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_later, customers,
+       count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / customers AS retention
+FROM orders JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, customers
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Reference SQL by report name."""
@@ -703,5 +713,6 @@ def all_sql() -> dict[str, str]:
         "payment_anomaly_stream": PAYMENT_ANOMALY_STREAM,
         "sales_table_snapshot": SALES_TABLE_SNAPSHOT,
         "sales_quarantine_replay": SALES_QUARANTINE_REPLAY,
+        "customer_retention": CUSTOMER_RETENTION,
         "metric_alert_transitions": METRIC_ALERT_TRANSITIONS,
     }
