@@ -38,6 +38,21 @@ def test_same_as_counting_by_hand(spark, buyers_per_task):
     assert {tuple(r) for r in got.collect()} == by_hand(rows, 5)
 
 
+def test_slices_of_products_give_the_same_ranks(spark):
+    rng = random.Random(5)
+    rows = [(rng.randint(1, 80), rng.choice(["ann", "bob", "eve", None]), f"p{rng.randint(1, 40)}") for _ in range(200)]
+    got = product_recommendations(spark.createDataFrame(rows, LINES), k=3, pairs_per_task=100)
+    assert {tuple(r) for r in got.collect()} == by_hand(rows, 3)
+
+
+def test_purchases_do_not_become_a_row_per_related_product(spark):
+    """Twenty buyers of thirty products that share an order with 270 others: 20 * 30 * 299 sums, of which few rows may be shuffled."""
+    rows = [(0, None, f"p{i}") for i in range(300)] + [(c, f"c{c}", f"p{i}") for c in range(1, 21) for i in range(30)]
+    result = product_recommendations(spark.createDataFrame(rows, LINES))
+    assert result.count() == 200
+    assert "Join" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_large_orders_are_counted_in_blocks(spark):
     from tallyspark.operators.recommendations import bought_together
     items = spark.createDataFrame([(1, f"p{i}") for i in range(30)] + [(2, "p1"), (2, "p2")], "order_id long, product_id string")
