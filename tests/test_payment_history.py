@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from tallyspark.operators.payment_history import first_payments, payment_risk_features
 
 PAYMENTS = ("transaction_id string, user_id string, merchant_id string, amount double, location string, transaction_time timestamp, "
@@ -25,13 +27,14 @@ def by_hand(rows):
     return out
 
 
-def test_same_as_scanning_all_payments(spark):
+@pytest.mark.parametrize("together", [1_000_000, 60])  # with 60, the payments of one user are cut into days
+def test_same_as_scanning_all_payments(spark, together):
     rng = random.Random(8)
     start = dt.datetime(2024, 2, 27)
     # Times on whole hours, so that many payments are exactly a day apart or at the same moment.
     rows = [(rng.choice([f"t{i}", f"t{i}", "t5", None]), rng.choice(["hot", "hot", "u1", None]), rng.choice(["m1", "m2", "m3", None]),
              rng.choice([None, 0.1, 0.2, 10.0, -3.5, 1e20]), rng.choice(["Oslo", "oslo", "Rome", None]),
              rng.choice([None, *[start + dt.timedelta(hours=rng.randint(0, 200))] * 9]), start + dt.timedelta(minutes=i), i % 3, i) for i in range(400)]
-    got = payment_risk_features(first_payments(spark.createDataFrame(rows, PAYMENTS))).collect()
+    got = payment_risk_features(first_payments(spark.createDataFrame(rows, PAYMENTS)), together=together).collect()
     assert len({r.transaction_id for r in got}) == len(got)
     assert {r.transaction_id: (r.payments_24h, round(r.amount_24h, 6), r.merchants_24h, r.seconds_since_previous, r.new_location) for r in got} == by_hand(rows)
